@@ -13,11 +13,11 @@ from importlib import resources
 
 def load(name: str) -> str:
     """The reference SQL of one report."""
-    return resources.files("vectorlab.plans").joinpath("sql", f"{name}.sql").read_text()
+    return resources.files("vectorlab.plans").joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    folder = resources.files("vectorlab.plans").joinpath("sql")
+    folder = resources.files("vectorlab.plans")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
