@@ -169,3 +169,34 @@ def test_score_landed_points_covers_late_half(spark, sf001):
     rows = plans.score_landed_points(spark, sf001).collect()
     n = dataset_inputs(spark, sf001).points.count()
     assert 0 < len(rows) < n
+
+
+def test_local_and_distributed_fits_agree(spark, sf001, monkeypatch):
+    inputs = dataset_inputs(spark, sf001)
+    cfg = run_config(spark, sf001, inputs.dataset)
+    local = km.kmeans_fit(inputs.points, inputs.seeds, cfg.max_iter, cfg.epsilon)
+    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
+    spread = km.kmeans_fit(inputs.points.repartition(6), inputs.seeds, cfg.max_iter, cfg.epsilon)
+    assert np.allclose(local.centers, spread.centers, rtol=1e-12, atol=1e-12)
+    assert local.sizes.tolist() == spread.sizes.tolist()
+    assert (local.iterations, local.converged) == (spread.iterations, spread.converged)
+    assert [s.n_empty for s in local.trace] == [s.n_empty for s in spread.trace]
+
+
+def test_grouped_fit_handles_small_and_large_groups(spark, monkeypatch):
+    rows = [("a", [0.0, 0.0]), ("a", [2.0, 0.0]), ("b", [10.0, 10.0]), ("b", [12.0, 10.0]), ("b", [50.0, 50.0])]
+    df = spark.createDataFrame(rows, "g string, features array<double>")
+    specs = {
+        "a": km.FitSpec(np.array([[0.0, 0.0], [5.0, 5.0]]), 10, 0.0),
+        "b": km.FitSpec(np.array([[10.0, 10.0], [50.0, 50.0]]), 10, 0.0),
+        "c": km.FitSpec(np.array([[1.0, 1.0]]), 10, 0.0),
+    }
+    together = km.fit_groups(df, specs, group_col="g")
+    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
+    apart = km.fit_groups(df, specs, group_col="g")
+    for g in specs:
+        assert together[g].centers.tolist() == apart[g].centers.tolist()
+        assert together[g].sizes.tolist() == apart[g].sizes.tolist()
+    assert together["a"].centers.tolist() == [[1.0, 0.0], [5.0, 5.0]]
+    assert together["b"].centers.tolist() == [[11.0, 10.0], [50.0, 50.0]]
+    assert together["c"].centers.tolist() == [[1.0, 1.0]] and together["c"].sizes.tolist() == [0]

@@ -16,7 +16,7 @@ def test_text_job_equals_fit_and_exports_two_coordinates(spark, sf001):
     root = new_work_dir(spark, "test-export")
     got = jobs.kmeans_text_job(spark, sf001, export_root=root).orderBy("cluster_id").collect()
     fit = clustering.kmeans_fit(spark, sf001).orderBy("cluster_id").collect()
-    assert [r["center"] for r in got] == [r["center"] for r in fit]
+    assert np.allclose([r["center"] for r in got], [r["center"] for r in fit], rtol=1e-12)
     files = []
     for dirpath, _, names in os.walk(root.replace("file:", "")):
         files += [os.path.join(dirpath, n) for n in names if n.endswith(".txt")]

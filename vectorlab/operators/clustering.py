@@ -30,6 +30,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,12 @@ from vectorlab.functions.vectors import (
     nearest_center,
     squared_distance,
 )
-from vectorlab.operators.kernels import ClusterStats, cluster_statistics
+from vectorlab.operators.kernels import (
+    ClusterStats,
+    cluster_statistics,
+    local_statistics,
+    points_matrix,
+)
 
 CENTERS_SCHEMA = T.StructType(
     [
@@ -244,13 +250,20 @@ def fit_groups(
 
     ``specs`` maps a group label (a value of ``group_col``) to its starting
     centers and stopping rules; without a group column every spec is a separate
-    fit over all points, such as one fit per epsilon.  All groups that
-    are still running share one Spark job per iteration, so a hundred small
-    datasets cost as many jobs as the longest fit, and a dataset holding most
-    of the rows is spread over every partition instead of one task.
+    fit over all points, such as one fit per epsilon.
+
+    Groups are measured first (one aggregation).  A group whose points take at
+    most ``LOCAL_FIT_MAX_BYTES`` is fitted whole inside one task, all such
+    groups in parallel in a single job, so a small dataset costs one task
+    instead of one job per iteration.  Larger groups are fitted by distributed
+    iterations: all of them share one Spark job per iteration, and a dataset
+    holding most of the rows is spread over every partition instead of one
+    task.  Both paths apply the same rules and give the same result up to the
+    order of floating-point additions.
 
     ``on_iteration(i, results)`` runs after every completed iteration with the
-    state of the groups that took part in it, for logging or durable records.
+    state of the groups that took part in it, for logging or durable records;
+    giving it, or resuming a fit, selects the distributed path for every group.
     """
     for spec in specs.values():
         check_fit_parameters(spec.max_iter, spec.epsilon)
@@ -260,54 +273,186 @@ def fit_groups(
     data = points.select(*cols)
     if group_col is not None:
         data = data.filter(F.col(group_col).isin(list(specs)))
+    results: dict[str, KMeansResult] = {}
+    remaining = dict(specs)
+    if on_iteration is None and all(s.start_iteration == 0 for s in specs.values()):
+        local = _small_groups(data, specs, group_col, features)
+        if local:
+            results.update(_fit_locally(data, {g: specs[g] for g in local}, group_col, features))
+            remaining = {g: s for g, s in specs.items() if g not in local}
+    if not remaining:
+        return results
+    if group_col is not None and len(remaining) < len(specs):
+        data = data.filter(F.col(group_col).isin(list(remaining)))
     owned = not points.is_cached
     if owned:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        dim = max(int(np.asarray(s.centers).shape[1]) for s in remaining.values())
+        data = _right_sized(data, dim)
     try:
-        return _lloyd_loop(data, specs, group_col, features, on_iteration)
+        results.update(_lloyd_loop(data, remaining, group_col, features, on_iteration))
     finally:
         if owned:
             data.unpersist()
+    return results
+
+
+# Largest point set (estimated bytes) that is fitted whole inside one task.
+LOCAL_FIT_MAX_BYTES = 64 * 1024 * 1024
+
+# Target size of one partition of cached points during a distributed fit.
+TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+
+
+def _point_bytes(rows: int, dim: int) -> int:
+    return rows * (8 * dim + 64)
+
+
+def _small_groups(data, specs, group_col, features) -> set[str]:
+    """Labels whose points are small enough to fit in one task."""
+    if group_col is None:
+        rows = data.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        dim = max(int(np.asarray(s.centers).shape[1]) for s in specs.values())
+        fits = _point_bytes(rows, dim) * max(1, len(specs)) <= LOCAL_FIT_MAX_BYTES
+        return set(specs) if fits else set()
+    sizes = {
+        r["g"]: r["n"]
+        for r in data.groupBy(F.col(group_col).alias("g")).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return {
+        g
+        for g, spec in specs.items()
+        if _point_bytes(sizes.get(g, 0), int(np.asarray(spec.centers).shape[1])) <= LOCAL_FIT_MAX_BYTES
+    }
+
+
+FIT_ROWS_SCHEMA = (
+    "label string, kind string, cluster_id int, center array<double>, size bigint, "
+    "iterations int, converged boolean, cost_before double, max_shift double, n_empty int"
+)
+
+
+def _fit_locally(data, specs, group_col, features) -> dict[str, KMeansResult]:
+    """Fit every small group inside one task of a single grouped job."""
+    fits_for: dict[str, list[tuple[str, FitSpec]]] = {}
+    if group_col is None:
+        fits_for[""] = list(specs.items())
+        grouped = data.withColumn("_grp", F.lit(""))
+    else:
+        for g, spec in specs.items():
+            fits_for[g] = [(g, spec)]
+        grouped = data.filter(F.col(group_col).isin(list(specs))).withColumnRenamed(group_col, "_grp")
+
+    def run(key, pdf):
+        g = key[0]
+        out = []
+        for label, spec in fits_for[g]:
+            centers = np.asarray(spec.centers, dtype=np.float64)
+            res = fit_matrix(points_matrix(pdf[features], centers.shape[1]), spec)
+            for j, c in enumerate(res.centers):
+                out.append((label, "center", j, c.tolist(), int(res.sizes[j]), res.iterations,
+                            res.converged, None, None, None))
+            for st in res.trace:
+                out.append((label, "trace", None, None, None, st.iteration, None,
+                            st.cost_before, st.max_shift, st.n_empty))
+        return pd.DataFrame(out, columns=[f.split(" ")[0] for f in FIT_ROWS_SCHEMA.split(", ")])
+
+    rows = grouped.groupBy("_grp").applyInPandas(run, FIT_ROWS_SCHEMA).collect()
+    results: dict[str, KMeansResult] = {}
+    by_label: dict[str, list] = {}
+    for r in rows:
+        by_label.setdefault(r["label"], []).append(r)
+    for label, spec in specs.items():
+        found = by_label.get(label)
+        if not found:
+            # No points at all: the same rules applied to an empty set.
+            centers = np.asarray(spec.centers, dtype=np.float64)
+            results[label] = fit_matrix(np.zeros((0, centers.shape[1])), spec)
+            continue
+        centers = sorted((r for r in found if r["kind"] == "center"), key=lambda r: r["cluster_id"])
+        trace = sorted((r for r in found if r["kind"] == "trace"), key=lambda r: r["iterations"])
+        results[label] = KMeansResult(
+            np.asarray([r["center"] for r in centers], dtype=np.float64),
+            np.asarray([r["size"] for r in centers], dtype=np.int64),
+            centers[0]["iterations"],
+            bool(centers[0]["converged"]),
+            [TraceStep(t["iterations"], t["cost_before"], t["max_shift"], t["n_empty"]) for t in trace],
+        )
+    return results
+
+
+def fit_matrix(points: np.ndarray, spec: FitSpec) -> KMeansResult:
+    """Fit one in-memory ``n x d`` point matrix with the same rules as the distributed fit."""
+    centers = np.asarray(spec.centers, dtype=np.float64)
+    result = KMeansResult(centers, np.zeros(len(centers), dtype=np.int64), spec.start_iteration, False)
+    if spec.start_iteration >= spec.max_iter:
+        result.sizes = local_statistics(points, centers).counts
+        return result
+    for iteration in range(spec.start_iteration + 1, spec.max_iter + 1):
+        result = _advance(result, local_statistics(points, result.centers), spec, iteration)
+        if result.converged:
+            break
+    return result
+
+
+def _advance(prev: KMeansResult, st: ClusterStats, spec: FitSpec, iteration: int) -> KMeansResult:
+    """One Lloyd update from the statistics of the previous centers."""
+    old = prev.centers
+    counts = st.counts
+    new = np.where(counts[:, None] > 0, st.sums / np.maximum(counts, 1)[:, None], old)
+    diff = new - old
+    sq_shift = (diff * diff).sum(axis=1)
+    step = TraceStep(
+        iteration,
+        float(st.sse.sum()),
+        float(np.sqrt(sq_shift.max())) if len(sq_shift) else 0.0,
+        int((counts == 0).sum()),
+    )
+    converged = bool(np.all(sq_shift <= spec.epsilon**2))
+    return KMeansResult(new, counts, iteration, converged, prev.trace + [step])
+
+
+def _right_sized(data: DataFrame, dim: int) -> DataFrame:
+    """Materialize the cached points and merge partitions that are far below the target size.
+
+    Every iteration launches one task per partition, so a small point set
+    left in many tiny partitions pays scheduling cost for nothing; large
+    point sets keep their partitioning.  Merging reads cached blocks and
+    shuffles nothing.
+    """
+    rows = data.count()
+    parts = data.rdd.getNumPartitions()
+    want = max(1, min(parts, -(-_point_bytes(rows, dim) // TARGET_PARTITION_BYTES)))
+    if want >= parts:
+        return data
+    merged = data.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    merged.count()
+    data.unpersist()
+    return merged
 
 
 def _lloyd_loop(data, specs, group_col, features, on_iteration) -> dict[str, KMeansResult]:
     results: dict[str, KMeansResult] = {}
-    current: dict[str, np.ndarray] = {}
     active: set[str] = set()
     for g, spec in specs.items():
         c = np.asarray(spec.centers, dtype=np.float64)
-        current[g] = c
         results[g] = KMeansResult(c, np.zeros(len(c), dtype=np.int64), spec.start_iteration, False)
         if spec.start_iteration < spec.max_iter:
             active.add(g)
     # Groups that never iterate still report the sizes at their starting centers.
     idle = [g for g in specs if g not in active]
     if idle:
-        stats = _stats(data, {g: current[g] for g in idle}, group_col, features)
+        stats = _stats(data, {g: results[g].centers for g in idle}, group_col, features)
         for g in idle:
             results[g].sizes = stats[g].counts
     iteration = min((specs[g].start_iteration for g in active), default=0)
     while active:
         iteration += 1
         running = {g for g in active if specs[g].start_iteration < iteration}
-        stats = _stats(data, {g: current[g] for g in running}, group_col, features)
+        stats = _stats(data, {g: results[g].centers for g in running}, group_col, features)
         for g in running:
-            spec, st, old = specs[g], stats[g], current[g]
-            counts = st.counts
-            new = np.where(counts[:, None] > 0, st.sums / np.maximum(counts, 1)[:, None], old)
-            diff = new - old
-            sq_shift = (diff * diff).sum(axis=1)
-            step = TraceStep(
-                iteration,
-                float(st.sse.sum()),
-                float(np.sqrt(sq_shift.max())) if len(sq_shift) else 0.0,
-                int((counts == 0).sum()),
-            )
-            converged = bool(np.all(sq_shift <= spec.epsilon**2))
-            prev = results[g]
-            results[g] = KMeansResult(new, counts, iteration, converged, prev.trace + [step])
-            current[g] = new
-            if converged or iteration >= spec.max_iter:
+            results[g] = _advance(results[g], stats[g], specs[g], iteration)
+            if results[g].converged or iteration >= specs[g].max_iter:
                 active.discard(g)
         if on_iteration is not None:
             on_iteration(iteration, {g: results[g] for g in running})

@@ -22,6 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Upper bound on partition count times center values for which the per-partition
+# partial sums are added up on the driver instead of by a Spark aggregation.
+MAX_DIRECT_PARTIAL_VALUES = 2_000_000
+
 STATS_SCHEMA = (
     "grp string, cluster_id int, dim int, total double, n bigint, sse double, max_sq double"
 )
@@ -128,6 +132,28 @@ def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, feat
     return run
 
 
+def points_matrix(values, dim: int) -> np.ndarray:
+    """Stack a column of equal-length vectors into an ``n x dim`` matrix.
+
+    Rows are put in lexicographic order, so sums over them, and so a fit,
+    do not depend on the order in which the shuffle delivered them.
+    """
+    if len(values) == 0:
+        return np.zeros((0, dim))
+    if any(len(v) != dim for v in values):
+        raise ValueError(f"a point's length differs from the center length {dim}")
+    mat = np.stack([np.asarray(v, dtype=np.float64) for v in values])
+    return mat[np.lexsort(mat.T[::-1])]
+
+
+def local_statistics(points: np.ndarray, centers: np.ndarray) -> ClusterStats:
+    """The per-cluster statistics of an in-memory point matrix."""
+    acc = _Accumulator(centers)
+    acc.add(points)
+    max_sq = np.where(acc.counts > 0, acc.max_sq, np.nan)
+    return ClusterStats(acc.sums, acc.counts, acc.sse, max_sq)
+
+
 @dataclass
 class ClusterStats:
     """Per-cluster statistics of one group's points against its centers."""
@@ -159,19 +185,30 @@ def cluster_statistics(
     cols = [features] if group_col is None else [group_col, features]
     kernel = _stats_kernel(dict(centers), group_col, features)
     partial = points.select(*cols).mapInArrow(kernel, STATS_SCHEMA)
-    combined = partial.groupBy("grp", "cluster_id", "dim").agg(
-        F.sum("total").alias("total"),
-        F.sum("n").alias("n"),
-        F.sum("sse").alias("sse"),
-        F.max("max_sq").alias("max_sq"),
-    )
+    values = sum(c.size for c in centers.values())
+    if points.rdd.getNumPartitions() * values <= MAX_DIRECT_PARTIAL_VALUES:
+        # Few partitions: their partial rows are small enough to add up here,
+        # which saves a shuffle stage per iteration.
+        rows = partial.collect()
+    else:
+        rows = (
+            partial.groupBy("grp", "cluster_id", "dim")
+            .agg(
+                F.sum("total").alias("total"),
+                F.sum("n").alias("n"),
+                F.sum("sse").alias("sse"),
+                F.max("max_sq").alias("max_sq"),
+            )
+            .collect()
+        )
     out = {g: ClusterStats.empty(*c.shape) for g, c in centers.items()}
-    for row in combined.collect():
+    for row in rows:
         st = out[row["grp"]]
         j, t = row["cluster_id"], row["dim"]
-        st.sums[j, t] = row["total"]
+        st.sums[j, t] += row["total"]
         if t == 0:
-            st.counts[j] = row["n"]
-            st.sse[j] = row["sse"]
-            st.max_sq[j] = row["max_sq"]
+            st.counts[j] += row["n"]
+            st.sse[j] += row["sse"]
+            prev = st.max_sq[j]
+            st.max_sq[j] = row["max_sq"] if np.isnan(prev) else max(prev, row["max_sq"])
     return out

@@ -67,6 +67,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, hdst = _fs_and_path(spark, dst)
     if fs.exists(hdst):
         return False
+    parent = hdst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
     return bool(fs.rename(hsrc, hdst))
 
 

@@ -84,6 +84,51 @@ def write_centers(
     return write_text_file(center_lines(centers, dims), target, "cluster_id")
 
 
+def write_center_files(
+    spark,
+    exports: Sequence[tuple[Sequence[Sequence[float]], str]],
+    dims: Sequence[int] | None = None,
+) -> list[str]:
+    """Write several centers files in one Spark job; returns the paths written.
+
+    ``exports`` holds ``(centers, path)`` pairs, centers in cluster order.
+    Targets that already exist are skipped, which makes a retried export
+    finish the files a failed attempt did not write.  Each file is staged
+    and renamed into place whole.
+    """
+    pending = [(i, c, p) for i, (c, p) in enumerate(exports) if not path_exists(spark, p)]
+    if not pending:
+        return []
+    rows = [
+        (i, j, [float(v) for v in center])
+        for i, centers, _ in pending
+        for j, center in enumerate(centers)
+    ]
+    frame = spark.createDataFrame(rows, "file int, cluster_id int, center array<double>")
+    staging = f"{pending[0][2]}.__writing-{uuid.uuid4().hex}"
+    vec = F.col("center") if dims is None else project("center", list(dims))
+    (
+        frame.select("file", "cluster_id", tab_joined_doubles(plus_zero(vec)).alias("value"))
+        .repartition("file")
+        .sortWithinPartitions("file", "cluster_id")
+        .select("file", "value")
+        .write.partitionBy("file")
+        .text(staging)
+    )
+    written = []
+    try:
+        for i, _, target in pending:
+            folder = f"{staging}/file={i}"
+            parts = [n for n in list_dir(spark, folder) if n.startswith("part-")]
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+            if rename(spark, f"{folder}/{parts[0]}", target):
+                written.append(target)
+    finally:
+        remove_own(spark, staging)
+    return written
+
+
 def read_text_file(spark, path: str) -> DataFrame:
     """``line_no, value`` of a text file, numbered from 0 in file order."""
     whole = spark.read.text(path, wholetext=True)
