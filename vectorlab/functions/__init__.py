@@ -10,7 +10,9 @@ from vectorlab.functions.parsing import (
     all_finite,
     is_blank_line,
     parse_line,
+    parse_status,
     strip_ascii_whitespace,
+    token_values,
 )
 from vectorlab.functions.vectors import (
     MAX_CENTER_VALUES,
@@ -36,9 +38,11 @@ __all__ = [
     "jvm_double_string",
     "nearest_center",
     "parse_line",
+    "parse_status",
     "plus_zero",
     "project",
     "squared_distance",
     "strip_ascii_whitespace",
     "tab_joined_doubles",
+    "token_values",
 ]

@@ -51,10 +51,13 @@ def is_blank_line(col: Column | str) -> Column:
     return strip_ascii_whitespace(col) == F.lit("")
 
 
-def _token_values(stripped: Column) -> Column:
+def token_values(stripped: Column) -> Column:
+    """The values of a stripped line; a token that is not a plain number gives null.
+
+    Casting a matched token cannot fail, and overflow becomes an infinity that
+    the finiteness test rejects.
+    """
     tokens = F.split(stripped, _SEPARATORS)
-    # A token that is not a plain number maps to null; casting a matched token
-    # cannot fail, and overflow becomes an infinity that the finiteness test rejects.
     return F.transform(
         tokens,
         lambda t: F.when(t.rlike(NUMBER_TOKEN), t.cast("double")),
@@ -69,19 +72,26 @@ def all_finite(values: Column) -> Column:
     )
 
 
+def parse_status(line: Column, stripped: Column, values: Column) -> Column:
+    """``ok``, ``blank``, ``invalid`` or ``null`` from a line, its stripped text and values."""
+    return (
+        F.when(line.isNull(), F.lit(STATUS_NULL))
+        .when(stripped == F.lit(""), F.lit(STATUS_BLANK))
+        .when(all_finite(values), F.lit(STATUS_OK))
+        .otherwise(F.lit(STATUS_INVALID))
+    )
+
+
 def parse_line(col: Column | str) -> Column:
     """Parse a text column into ``struct<status: string, features: array<double>>``.
 
-    ``features`` is null unless ``status`` is ``ok``.
+    ``features`` is null unless ``status`` is ``ok``.  As one expression the
+    token values are evaluated more than once; ``vectorlab.sources.lines.with_parsed``
+    computes them once per row and is the faster choice for whole tables.
     """
     line = _as_col(col)
     stripped = strip_ascii_whitespace(line)
-    values = _token_values(stripped)
-    status = (
-        F.when(line.isNull(), F.lit(STATUS_NULL))
-        .when(stripped == F.lit(""), F.lit(STATUS_BLANK))
-        .when(all_finite(values), F.lit(STATUS_OK))
-        .otherwise(F.lit(STATUS_INVALID))
-    )
+    values = token_values(stripped)
+    status = parse_status(line, stripped, values)
     features = F.when(status == F.lit(STATUS_OK), values)
     return F.struct(status.alias("status"), features.alias("features"))

@@ -1,6 +1,6 @@
 """Ingest and checks of point and seed text lines.
 
-Point lines are parsed by ``vectorlab.functions.parsing.parse_line``.  A line
+Point lines are parsed by ``vectorlab.sources.lines.with_parsed``.  A line
 is identified by ``(file_path, line_no)``; rows repeated by a file that was
 loaded twice count once.  Lines that cannot be parsed go to a quarantine table
 with their reason instead of silently disappearing.

@@ -11,18 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorlab.functions.parsing import STATUS_OK, parse_line, strip_ascii_whitespace
+from vectorlab.functions.parsing import (
+    STATUS_OK,
+    parse_status,
+    strip_ascii_whitespace,
+    token_values,
+)
 
 LINE_KEY = ["file_path", "line_no"]
 
 
 def with_parsed(df: DataFrame, col: str = "line") -> DataFrame:
-    """Add ``status`` and ``features`` columns parsed from a text column."""
-    parsed = parse_line(F.col(col))
-    return df.withColumn("_parsed", parsed).select(
-        *[c for c in df.columns],
-        F.col("_parsed.status").alias("status"),
-        F.col("_parsed.features").alias("features"),
+    """Add ``status`` and ``features`` columns parsed from a text column.
+
+    The stripped text and the token values are computed in their own
+    projections, so each is evaluated once per row even though the status and
+    the vector both read them.
+    """
+    keep = [F.col(c) for c in df.columns]
+    stripped = df.select(*keep, strip_ascii_whitespace(F.col(col)).alias("_s"))
+    valued = stripped.select(*keep, "_s", token_values(F.col("_s")).alias("_v"))
+    status = parse_status(F.col(col), F.col("_s"), F.col("_v"))
+    judged = valued.select(*keep, "_v", status.alias("status"))
+    return judged.select(
+        *keep,
+        "status",
+        F.when(F.col("status") == F.lit(STATUS_OK), F.col("_v")).alias("features"),
     )
 
 
