@@ -32,17 +32,24 @@ def with_parsed(df: DataFrame, col: str = "line") -> DataFrame:
     stripped = df.select(*keep, strip_ascii_whitespace(F.col(col)).alias("_s"))
     valued = stripped.select(*keep, "_s", token_values(F.col("_s")).alias("_v"))
     status = parse_status(F.col(col), F.col("_s"), F.col("_v"))
-    judged = valued.select(*keep, "_v", status.alias("status"))
-    return judged.select(
-        *keep,
-        "status",
-        F.when(F.col("status") == F.lit(STATUS_OK), F.col("_v")).alias("features"),
-    )
+    features = F.when(status == F.lit(STATUS_OK), F.col("_v"))
+    # The result leaves through a one-row generator: a later filter on the
+    # status cannot be pushed below it, where it would parse the line again.
+    one_row = F.array(F.struct(status.alias("status"), features.alias("features")))
+    return valued.select(*keep, F.inline(one_row))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(file_path, line_no)``: repeated loads of a file count once."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per ``(file_path, line_no)``: repeated loads of a file count once.
+
+    Rows that share ``(file_path, line_no)`` are copies of one line, equal in
+    every column, so removing duplicate rows keeps one row per line.  This
+    plans as a hash aggregation on the row with map-side combining, where
+    keeping the first row per key would need a sort-based aggregation.
+    """
+    if not set(LINE_KEY) <= set(df.columns):
+        raise ValueError("lines need file_path and line_no columns")
+    return df.distinct()
 
 
 def default_dataset(point_lines: DataFrame) -> str:
