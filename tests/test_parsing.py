@@ -78,3 +78,17 @@ def test_read_text_lines_numbers_lines_per_file(spark, tmp_path):
     assert [(r["f"], r["line_no"], r["line"]) for r in got] == [
         ("a", 0, "1 2"), ("a", 1, "3 4"), ("a", 2, ""), ("a", 3, "5 6"), ("b", 0, "7 8"),
     ]
+
+
+def test_read_text_lines_across_file_blocks(spark, tmp_path):
+    path = tmp_path / "big.txt"
+    path.write_text("".join(f"{i} {i * 0.5}\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, str(path))
+        assert df.rdd.getNumPartitions() > 1
+        got = df.select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["line_no"], r["line"]) for r in got) == [(i, f"{i} {i * 0.5}") for i in range(5000)]

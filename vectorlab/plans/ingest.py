@@ -140,16 +140,24 @@ def point_lines_ingest(
 
 
 def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landed file: parse-status counts, and whether it was loaded twice or landed late."""
-    pl = read_table(spark, tables_dir, "point_lines")
-    per_file = pl.groupBy("file_path").agg(
-        F.first("dataset").alias("dataset"),
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("n_rows"),
+    """Per landed file: parse-status counts, and whether it was loaded twice or landed late.
+
+    One pass: rows are first counted per line (copies of a line are equal
+    rows), each distinct line is parsed once, and the per-line counts roll up
+    to the file, so the raw rows and the distinct lines need no join.
+    """
+    pl = read_table(spark, tables_dir, "point_lines").select(
+        "dataset", "file_path", "line_no", "line", "landed_at"
+    )
+    per_line = pl.groupBy("dataset", "file_path", "line_no", "line", "landed_at").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
-    parsed = src.with_parsed(src.distinct_lines(pl.select("file_path", "line_no", "line")))
+    parsed = src.with_parsed(per_line)
     status = F.col("status")
-    per_line = parsed.groupBy("file_path").agg(
+    per_file = parsed.groupBy("file_path").agg(
+        F.min("dataset").alias("dataset"),
+        F.min("landed_at").alias("landed_at"),
+        F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(status == F.lit(STATUS_OK)).alias("n_ok"),
         F.count_if(status == F.lit(STATUS_BLANK)).alias("n_blank"),
@@ -160,11 +168,11 @@ def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int")
     )
     has_date = F.col("file_path").rlike(r"dt=\d{4}-\d{2}-\d{2}")
-    return per_file.join(per_line, "file_path").select(
+    return per_file.select(
         "file_path",
         "dataset",
         "landed_at",
-        "n_rows",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
         "n_lines",
         "n_ok",
         "n_blank",
