@@ -273,24 +273,30 @@ def fit_groups(
     data = points.select(*cols)
     if group_col is not None:
         data = data.filter(F.col(group_col).isin(list(specs)))
-    results: dict[str, KMeansResult] = {}
-    remaining = dict(specs)
-    if on_iteration is None and all(s.start_iteration == 0 for s in specs.values()):
-        local = _small_groups(data, specs, group_col, features)
-        if local:
-            results.update(_fit_locally(data, {g: specs[g] for g in local}, group_col, features))
-            remaining = {g: s for g, s in specs.items() if g not in local}
-    if not remaining:
-        return results
-    if group_col is not None and len(remaining) < len(specs):
-        data = data.filter(F.col(group_col).isin(list(remaining)))
+    # The points are read and prepared once: both paths below work from this cache.
     owned = not points.is_cached
     if owned:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        dim = max(int(np.asarray(s.centers).shape[1]) for s in remaining.values())
-        data = _right_sized(data, dim)
+    results: dict[str, KMeansResult] = {}
+    remaining = dict(specs)
     try:
-        results.update(_lloyd_loop(data, remaining, group_col, features, on_iteration))
+        if on_iteration is None and all(s.start_iteration == 0 for s in specs.values()):
+            local = _small_groups(data, specs, group_col, features)
+            if local:
+                results.update(_fit_locally(data, {g: specs[g] for g in local}, group_col, features))
+                remaining = {g: s for g, s in specs.items() if g not in local}
+        if remaining:
+            spread = data
+            if group_col is not None and len(remaining) < len(specs):
+                spread = data.filter(F.col(group_col).isin(list(remaining)))
+            if owned:
+                dim = max(int(np.asarray(s.centers).shape[1]) for s in remaining.values())
+                spread = _right_sized(spread, dim)
+            try:
+                results.update(_lloyd_loop(spread, remaining, group_col, features, on_iteration))
+            finally:
+                if spread is not data:
+                    spread.unpersist()
     finally:
         if owned:
             data.unpersist()
@@ -418,7 +424,8 @@ def _right_sized(data: DataFrame, dim: int) -> DataFrame:
     Every iteration launches one task per partition, so a small point set
     left in many tiny partitions pays scheduling cost for nothing; large
     point sets keep their partitioning.  Merging reads cached blocks and
-    shuffles nothing.
+    shuffles nothing.  Returns ``data`` itself or a new cached frame that the
+    caller releases.
     """
     rows = data.count()
     parts = data.rdd.getNumPartitions()
@@ -427,7 +434,6 @@ def _right_sized(data: DataFrame, dim: int) -> DataFrame:
         return data
     merged = data.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
     merged.count()
-    data.unpersist()
     return merged
 
 
