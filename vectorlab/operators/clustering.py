@@ -63,15 +63,20 @@ def collect_centers(centers: DataFrame | Sequence[Sequence[float]] | np.ndarray)
     is checked before anything is collected.
     """
     if isinstance(centers, DataFrame):
-        size = centers.agg(
-            F.count(F.lit(1)).alias("k"),
-            F.coalesce(F.sum(F.size("center")), F.lit(0)).alias("values"),
-        ).first()
-        if size["values"] > MAX_CENTER_VALUES:
-            raise ValueError(
-                f"{size['k']} centers hold {size['values']} values, more than {MAX_CENTER_VALUES}"
-            )
-        rows = centers.select("cluster_id", "center").orderBy("cluster_id").collect()
+        # Two small actions read the centers; keep them so they are computed once.
+        kept = centers.select("cluster_id", "center").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            size = kept.agg(
+                F.count(F.lit(1)).alias("k"),
+                F.coalesce(F.sum(F.size("center")), F.lit(0)).alias("values"),
+            ).first()
+            if size["values"] > MAX_CENTER_VALUES:
+                raise ValueError(
+                    f"{size['k']} centers hold {size['values']} values, more than {MAX_CENTER_VALUES}"
+                )
+            rows = kept.orderBy("cluster_id").collect()
+        finally:
+            kept.unpersist()
         if [r["cluster_id"] for r in rows] != list(range(len(rows))):
             raise ValueError("cluster ids must run from 0 to k-1")
         values = [list(r["center"]) for r in rows]
