@@ -200,3 +200,13 @@ def test_grouped_fit_handles_small_and_large_groups(spark, monkeypatch):
     assert together["a"].centers.tolist() == [[1.0, 0.0], [5.0, 5.0]]
     assert together["b"].centers.tolist() == [[11.0, 10.0], [50.0, 50.0]]
     assert together["c"].centers.tolist() == [[1.0, 1.0]] and together["c"].sizes.tolist() == [0]
+
+
+def test_arrow_and_native_assignment_agree(spark):
+    rng = np.random.default_rng(11)
+    data = rng.normal(size=(400, 6)).round(1)
+    seeds = np.vstack([data[:30], data[:5]])  # repeated seeds force exact ties
+    df = points(spark, data.tolist()).withColumn("row", F.monotonically_increasing_id())
+    native = km.assign_clusters(df, seeds, method="native").select("row", "cluster_id", "sq_dist")
+    arrow = km.assign_clusters(df.repartition(3), seeds, method="arrow").select("row", "cluster_id", "sq_dist")
+    assert sorted(map(tuple, native.collect())) == sorted(map(tuple, arrow.collect()))

@@ -92,3 +92,23 @@ def test_read_text_lines_across_file_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r["line_no"], r["line"]) for r in got) == [(i, f"{i} {i * 0.5}") for i in range(5000)]
+
+
+def test_read_files_and_parse_modes(spark, tmp_path):
+    from vectorlab.sources.lines import parse_vectors, read_center_file, read_vector_file
+
+    points = tmp_path / "points"
+    points.mkdir()
+    (points / "a.txt").write_text("1 2\n\n3 4\nx 5\n")
+    seeds = tmp_path / "seeds.txt"
+    seeds.write_text("0 0\n\n5 5\n")
+    got = sorted((r["line_no"], r["features"]) for r in read_vector_file(spark, str(points)).collect())
+    assert got == [(0, [1.0, 2.0]), (2, [3.0, 4.0])]
+    centers = sorted((r["cluster_id"], r["center"]) for r in read_center_file(spark, str(seeds)).collect())
+    assert centers == [(0, [0.0, 0.0]), (1, [5.0, 5.0])]
+    df = spark.createDataFrame([("1 2",), ("",), ("x",)], "line string")
+    assert parse_vectors(df, on_error="keep").count() == 3
+    assert parse_vectors(df, on_error="drop").count() == 1
+    with pytest.raises(Exception):
+        parse_vectors(df, on_error="fail").collect()
+    assert parse_vectors(df.limit(2), on_error="fail").count() == 1

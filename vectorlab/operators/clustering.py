@@ -43,6 +43,7 @@ from vectorlab.functions.vectors import (
 )
 from vectorlab.operators.kernels import (
     ClusterStats,
+    assign_batches,
     cluster_statistics,
     local_statistics,
     points_matrix,
@@ -96,19 +97,33 @@ def centers_frame(spark: SparkSession, centers: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, CENTERS_SCHEMA)
 
 
+# Largest k * d assigned with the native expression when the method is "auto";
+# beyond it the Arrow kernel is faster.
+NATIVE_ASSIGN_MAX_VALUES = 4096
+
+
 def assign_clusters(
     points: DataFrame,
     centers: DataFrame | Sequence[Sequence[float]] | np.ndarray,
     features: str = "features",
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``cluster_id`` and ``sq_dist`` of every point's nearest center.
 
     Ties go to the lowest cluster id.  No centers is an error, and a point whose
-    length differs from the centers' fails the query.
+    length differs from the centers' fails the query.  ``method`` is
+    ``native`` (a JVM expression that Catalyst can optimize around),
+    ``arrow`` (a NumPy kernel over Arrow batches) or ``auto``, which picks the
+    native expression unless ``k * d`` exceeds ``NATIVE_ASSIGN_MAX_VALUES``.
+    Both give the same assignment.
     """
     c = collect_centers(centers)
     if len(c) == 0:
         raise ValueError("at least one center is needed to assign points")
+    if method not in ("auto", "native", "arrow"):
+        raise ValueError("method must be auto, native or arrow")
+    if method == "arrow" or (method == "auto" and c.size > NATIVE_ASSIGN_MAX_VALUES):
+        return assign_batches(points, c, features)
     best = nearest_center(F.col(features), c.tolist())
     return points.withColumn("_best", best).select(
         *[x for x in points.columns],

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Upper bound on partition count times center values for which the per-partition
 # partial sums are added up on the driver instead of by a Spark aggregation.
@@ -132,6 +133,36 @@ def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, feat
     return run
 
 
+def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features") -> DataFrame:
+    """Append ``cluster_id`` and ``sq_dist`` of each row's nearest center, batch by batch.
+
+    The same distances and tie rule as the native expression, computed with
+    NumPy over Arrow batches; worth it when ``k * d`` is large, where the
+    native expression evaluates ``k * d`` lambda calls per row.
+    """
+    schema = T.StructType(
+        list(df.schema.fields)
+        + [
+            T.StructField("cluster_id", T.IntegerType(), False),
+            T.StructField("sq_dist", T.DoubleType(), False),
+        ]
+    )
+    dim = centers.shape[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            feats = batch.column(features)
+            if feats.null_count:
+                raise ValueError("points must not be null")
+            best, best_sq = nearest(_matrix(feats, dim), centers)
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(best, pa.int32()), pa.array(best_sq, pa.float64())],
+                names=list(batch.schema.names) + ["cluster_id", "sq_dist"],
+            )
+
+    return df.mapInArrow(run, schema)
+
+
 def points_matrix(values, dim: int) -> np.ndarray:
     """Stack a column of equal-length vectors into an ``n x dim`` matrix.
 

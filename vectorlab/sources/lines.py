@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorlab.functions.parsing import (
+    STATUS_BLANK,
     STATUS_OK,
     parse_status,
     strip_ascii_whitespace,
@@ -118,6 +119,46 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+PARSE_ERROR_MODES = ("keep", "drop", "fail")
+
+
+def parse_vectors(df: DataFrame, col: str = "line", on_error: str = "keep") -> DataFrame:
+    """Parse a text column into ``status`` and ``features`` for every row.
+
+    ``on_error`` decides what happens to rows that are not ``ok``: ``keep``
+    leaves them with their status and a null vector, ``drop`` removes them
+    (blank lines included), and ``fail`` makes the query fail on a null or
+    invalid line while still skipping blank ones.
+    """
+    if on_error not in PARSE_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {PARSE_ERROR_MODES}")
+    parsed = with_parsed(df, col)
+    if on_error == "drop":
+        return parsed.filter(F.col("status") == F.lit(STATUS_OK))
+    if on_error == "fail":
+        bad = ~F.col("status").isin(STATUS_OK, STATUS_BLANK)
+        checked = F.when(
+            bad,
+            F.raise_error(F.concat(F.lit("line cannot be parsed: status "), F.col("status"))),
+        ).otherwise(F.col("status"))
+        return parsed.withColumn("status", checked).filter(F.col("status") == F.lit(STATUS_OK))
+    return parsed
+
+
+def read_vector_file(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Read point text files into ``file_path, line_no, features`` (valid lines only)."""
+    return read_vectors(read_text_lines(spark, path), None, partitions)
+
+
+def read_center_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one seed text file into ``cluster_id, center`` in line order.
+
+    Blank lines are skipped; an invalid line or unequal lengths fail the query.
+    """
+    lines = read_text_lines(spark, path).withColumn("dataset", F.lit(path))
+    return read_centers(lines, path)
+
+
 def _seed_rows(seed_lines: DataFrame) -> DataFrame:
     """Non-blank seed lines numbered in line order within each dataset."""
     kept = seed_lines.filter(
