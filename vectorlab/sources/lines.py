@@ -43,14 +43,11 @@ def with_parsed(df: DataFrame, col: str = "line") -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``: repeated loads of a file count once.
 
-    Rows that share ``(file_path, line_no)`` are copies of one line, equal in
-    every column, so removing duplicate rows keeps one row per line.  This
-    plans as a hash aggregation on the row with map-side combining, where
-    keeping the first row per key would need a sort-based aggregation.
+    Rows that share ``(file_path, line_no)`` are copies of one line, so any one
+    of them stands for the line.  Spark removes copies inside each partition
+    before the shuffle on the key, and parsing runs after it, once per line.
     """
-    if not set(LINE_KEY) <= set(df.columns):
-        raise ValueError("lines need file_path and line_no columns")
-    return df.distinct()
+    return df.dropDuplicates(LINE_KEY)
 
 
 def default_dataset(point_lines: DataFrame) -> str:
