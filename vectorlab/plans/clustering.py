@@ -9,12 +9,13 @@ equals the seeds' length; seeds are its seed file in line order.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vectorlab.functions.vectors import nearest_center
 from vectorlab.operators import clustering as km
+from vectorlab.operators.estimates import estimate_cost
 from vectorlab.plans.common import dataset_inputs, read_table, resolve_dataset, run_config
 from vectorlab.session import new_work_dir
 from vectorlab.sources.sinks import write_table
@@ -96,9 +97,8 @@ def cluster_sizes(spark: SparkSession, tables_dir: str, dataset: str | None = No
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
+def _whole() -> Window:
+    """A window over all rows; used only on one-row-per-cluster results."""
     return Window.partitionBy()
 
 
@@ -223,8 +223,6 @@ def approx_clustering_cost(
 
     See ``vectorlab.operators.estimates.estimate_cost``.
     """
-    from vectorlab.operators.estimates import estimate_cost
-
     inputs = dataset_inputs(spark, tables_dir, dataset)
     return estimate_cost(inputs.points, inputs.seeds, relative_error, sample_fraction, seed)
 
