@@ -41,3 +41,23 @@ def test_wide_payload_gathers_whole(spark):
     df = spark.createDataFrame(rows, "key int, seq int, payload array<int>")
     g = rec.gather_by_key(df, ["key"], ["payload"], ["seq"]).first()
     assert sum(sum(r["payload"]) for r in g["records"]) == 511_968_000
+
+
+def test_chunked_gather_keeps_order_and_bounds_chunks(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [(0, rnd.randint(0, 5000), i) for i in range(3000)]
+    rows += [(1, rnd.randint(0, 50), 10_000 + i) for i in range(40)]
+    rows += [(2, 7, 20_000 + i) for i in range(500)]  # one repeated time: stays in one chunk
+    df = spark.createDataFrame(rows, "key int, time int, id int")
+    out = rec.gather_by_key_chunked(df, ["key"], ["id", "time"], ["time", "id"], records_per_chunk=400)
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["key"], []).append((r["chunk"], r["records"], r["n_records"]))
+    for key in (0, 1, 2):
+        chunks = sorted(got[key], key=lambda c: c[0])
+        flat = [(x["time"], x["id"]) for _, recs, _ in chunks for x in recs]
+        assert flat == sorted((t, i) for k, t, i in rows if k == key)
+    assert max(n for _, _, n in got[0]) <= 600
+    assert len(got[0]) >= 6

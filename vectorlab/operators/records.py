@@ -43,6 +43,72 @@ def gather_by_key(
     )
 
 
+# Largest number of groups whose chunk boundaries are broadcast to every task.
+MAX_BROADCAST_GROUPS = 200_000
+
+
+def gather_by_key_chunked(
+    df: DataFrame,
+    keys: Sequence[str],
+    cols: Sequence[str],
+    order_by: Sequence[str],
+    records_per_chunk: int = 100_000,
+    accuracy: int = 10_000,
+    records_col: str = "records",
+) -> DataFrame:
+    """Gather each group into ordered chunks of about ``records_per_chunk`` records.
+
+    Returns ``keys, chunk, records, n_records``: reading a group's chunks in
+    ``chunk`` order gives its records sorted by ``order_by``.  A group small
+    enough for one chunk is gathered as in ``gather_by_key``.  A larger group
+    is cut into ranges of its first ordering column at approximate quantiles
+    (computed with bounded sketches), so no task ever holds more than about
+    one chunk; records with equal first ordering values stay in one chunk.
+    """
+    keys, order_by = list(keys), list(order_by)
+    if records_per_chunk < 1:
+        raise ValueError("records_per_chunk must be positive")
+    first = order_by[0]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n").alias("m")).first()["m"] or 0
+    pieces = max(1, -(-largest // records_per_chunk))
+    if pieces == 1:
+        gathered = gather_by_key(df, keys, cols, order_by, records_col)
+        return gathered.select(*keys, F.lit(0).alias("chunk"), records_col, "n_records")
+    big = sizes.filter(F.col("_n") > F.lit(records_per_chunk)).select(*keys)
+    # Every large group holds more than records_per_chunk rows, so there are at
+    # most rows / records_per_chunk of them; broadcast them when that is small.
+    few = big.count() <= MAX_BROADCAST_GROUPS
+
+    def small_side(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if few else frame
+
+    grid = [i / pieces for i in range(1, pieces)]
+    bounds = (
+        df.join(small_side(big), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(first, grid, accuracy).alias("_bounds"))
+    )
+    tagged = df.join(small_side(bounds), keys, "left").withColumn(
+        "chunk",
+        F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("_bounds", lambda b: b < F.col(first)))
+        ),
+    )
+    sort_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)]
+    packed = F.struct(*sort_fields, F.struct(*[F.col(c) for c in cols]).alias("_r"))
+    grouped = tagged.groupBy(*keys, "chunk").agg(
+        F.array_sort(F.collect_list(packed)).alias("_sorted"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+    return grouped.select(
+        *keys,
+        F.col("chunk").cast("int").alias("chunk"),
+        F.transform("_sorted", lambda s: s["_r"]).alias(records_col),
+        "n_records",
+    )
+
+
 def last_match_elapsed(
     df: DataFrame,
     keys: Sequence[str],
