@@ -210,3 +210,19 @@ def test_arrow_and_native_assignment_agree(spark):
     native = km.assign_clusters(df, seeds, method="native").select("row", "cluster_id", "sq_dist")
     arrow = km.assign_clusters(df.repartition(3), seeds, method="arrow").select("row", "cluster_id", "sq_dist")
     assert sorted(map(tuple, native.collect())) == sorted(map(tuple, arrow.collect()))
+
+
+def test_epsilon_zero_stops_at_the_same_iteration_on_every_path(spark, monkeypatch):
+    import vectorlab.operators.kernels as kernels
+
+    rng = np.random.default_rng(21)
+    data = rng.normal(size=(600, 12)) * 1e3
+    df = points(spark, data.tolist())
+    seeds = data[:5]
+    local = km.kmeans_fit(df, seeds, 50, 0.0)
+    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
+    monkeypatch.setattr(kernels, "MAX_DIRECT_PARTIAL_VALUES", 0)
+    spread = km.kmeans_fit(df.repartition(7), seeds, 50, 0.0)
+    assert local.converged and spread.converged
+    assert local.iterations == spread.iterations
+    assert local.sizes.tolist() == spread.sizes.tolist()

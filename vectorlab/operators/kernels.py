@@ -199,6 +199,11 @@ class ClusterStats:
         return cls(np.zeros((k, d)), np.zeros(k, dtype=np.int64), np.zeros(k), np.full(k, np.nan))
 
 
+def _ordered_sum(col: str):
+    values = F.array_sort(F.collect_list(F.col(col)))
+    return F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+
 def cluster_statistics(
     points: DataFrame,
     centers: Mapping[str, np.ndarray],
@@ -222,12 +227,16 @@ def cluster_statistics(
         # which saves a shuffle stage per iteration.
         rows = partial.collect()
     else:
+        # Partial sums are added in sorted order, so the same partials always
+        # give the same total whatever order the shuffle delivers them in; an
+        # iteration that keeps every assignment then reproduces its centers
+        # exactly, which the epsilon-zero stopping rule relies on.
         rows = (
             partial.groupBy("grp", "cluster_id", "dim")
             .agg(
-                F.sum("total").alias("total"),
+                _ordered_sum("total").alias("total"),
                 F.sum("n").alias("n"),
-                F.sum("sse").alias("sse"),
+                _ordered_sum("sse").alias("sse"),
                 F.max("max_sq").alias("max_sq"),
             )
             .collect()
