@@ -226,3 +226,10 @@ def test_epsilon_zero_stops_at_the_same_iteration_on_every_path(spark, monkeypat
     assert local.converged and spread.converged
     assert local.iterations == spread.iterations
     assert local.sizes.tolist() == spread.sizes.tolist()
+
+
+def test_sampled_fit_with_everything_sampled_equals_the_fit(spark, sf001):
+    full = plans.kmeans_fit(spark, sf001).orderBy("cluster_id").collect()
+    sampled = plans.sampled_kmeans_fit(spark, sf001, fraction=1.0).orderBy("cluster_id").collect()
+    assert np.allclose([r["center"] for r in full], [r["center"] for r in sampled], rtol=1e-12)
+    assert sampled[0]["n_sampled"] == sum(r["size"] for r in full)

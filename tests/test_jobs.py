@@ -102,3 +102,21 @@ def test_write_centers_file_layout(spark, sf001):
     assert lines == ["11.0\t1.0E-4", "1.0\t1.0"]
     with pytest.raises(FileExistsError):
         write_centers(centers, target, dims=(0, 1), epsilon=1e-4)
+
+
+def test_merge_replaces_only_the_fitted_datasets(spark):
+    import datetime as dt
+
+    from vectorlab.plans.jobs import CENTERS_TABLE_SCHEMA, merge_centers
+
+    t0 = dt.datetime(2026, 1, 1)
+    target = new_work_dir(spark, "test-merge")
+    old = spark.createDataFrame(
+        [("a", 0.1, 0, [1.0], 3, t0), ("a", 0.1, 1, [2.0], 4, t0), ("b", 0.1, 0, [9.0], 1, t0)],
+        CENTERS_TABLE_SCHEMA,
+    )
+    merge_centers(spark, target, old)
+    new = spark.createDataFrame([("a", 0.1, 0, [1.5], 7, t0)], CENTERS_TABLE_SCHEMA)
+    latest = spark.read.parquet(merge_centers(spark, target, new))
+    got = sorted((r["dataset"], r["cluster_id"], r["center"][0], r["size"]) for r in latest.collect())
+    assert got == [("a", 0, 1.5, 7), ("b", 0, 9.0, 1)]

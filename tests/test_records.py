@@ -61,3 +61,29 @@ def test_chunked_gather_keeps_order_and_bounds_chunks(spark):
         assert flat == sorted((t, i) for k, t, i in rows if k == key)
     assert max(n for _, _, n in got[0]) <= 600
     assert len(got[0]) >= 6
+
+
+def test_approximate_reports_meet_their_bounds(spark, sf001):
+    import duckdb
+
+    from vectorlab.plans import records
+
+    path = f"{sf001}/host_records.parquet"
+    con = duckdb.connect()
+    durations = {}
+    for trial, d in con.execute(
+        f"SELECT trial, endtime - time FROM '{path}' WHERE endtime > 0 AND endtime >= time"
+    ).fetchall():
+        durations.setdefault(trial, []).append(d)
+    for r in records.approx_duration_quantiles(spark, sf001).collect():
+        values = sorted(durations[r["trial"]])
+        n = len(values)
+        assert r["n_timed"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+    exact = dict(
+        con.execute(f"SELECT key, count(DISTINCT hostname) FROM '{path}' GROUP BY key").fetchall()
+    )
+    for r in records.approx_distinct_hosts(spark, sf001).collect():
+        assert abs(r["hosts_estimate"] - exact[r["key"]]) <= 0.05 * exact[r["key"]]
