@@ -33,11 +33,12 @@ def with_parsed(df: DataFrame, col: str = "line") -> DataFrame:
     stripped = df.select(*keep, strip_ascii_whitespace(F.col(col)).alias("_s"))
     valued = stripped.select(*keep, "_s", token_values(F.col("_s")).alias("_v"))
     status = parse_status(F.col(col), F.col("_s"), F.col("_v"))
-    features = F.when(status == F.lit(STATUS_OK), F.col("_v"))
+    judged = valued.select(*keep, "_v", status.alias("_status"))
+    features = F.when(F.col("_status") == F.lit(STATUS_OK), F.col("_v"))
     # The result leaves through a one-row generator: a later filter on the
     # status cannot be pushed below it, where it would parse the line again.
-    one_row = F.array(F.struct(status.alias("status"), features.alias("features")))
-    return valued.select(*keep, F.inline(one_row))
+    one_row = F.array(F.struct(F.col("_status").alias("status"), features.alias("features")))
+    return judged.select(*keep, F.inline(one_row))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
