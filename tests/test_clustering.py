@@ -233,3 +233,14 @@ def test_sampled_fit_with_everything_sampled_equals_the_fit(spark, sf001):
     sampled = plans.sampled_kmeans_fit(spark, sf001, fraction=1.0).orderBy("cluster_id").collect()
     assert np.allclose([r["center"] for r in full], [r["center"] for r in sampled], rtol=1e-12)
     assert sampled[0]["n_sampled"] == sum(r["size"] for r in full)
+
+
+def test_length_check_never_sees_rows_the_caller_filtered_out(spark):
+    # A point of the wrong length is filtered out before assignment; a join on
+    # the cluster id must not evaluate the assignment on it anyway.
+    df = points(spark, [(0, 0), (1, 1), (5, 5), (1, 2, 3)])
+    kept = df.filter(F.size("features") == 2)
+    a = km.assign_clusters(kept, [[0, 0], [5, 5]])
+    means = a.groupBy("cluster_id").agg(F.avg("sq_dist").alias("m"))
+    joined = a.join(F.broadcast(means), "cluster_id").filter(F.col("sq_dist") >= 0)
+    assert joined.count() == 3

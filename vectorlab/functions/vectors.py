@@ -56,8 +56,9 @@ def nearest_center(features: Column | str, centers: Sequence[Sequence[float]]) -
     """``struct<sq_dist: double, cluster_id: int>`` of the nearest center.
 
     Ties go to the lowest cluster id: ``array_min`` orders the structs by
-    distance first and id second.  Points whose length differs from the
-    centers' length raise an error instead of producing a null distance.
+    distance first and id second.  A null point gives null; a point whose
+    length differs from the centers' length raises an error instead of
+    producing a null distance.
     """
     if not centers:
         raise ValueError("at least one center is needed to assign points")
@@ -70,7 +71,7 @@ def nearest_center(features: Column | str, centers: Sequence[Sequence[float]]) -
             squared_distance(feats, c).alias("sq_dist"), j.cast("int").alias("cluster_id")
         ),
     )
-    checked = F.when(
+    checked = F.when(feats.isNull(), F.lit(None).cast("struct<sq_dist:double,cluster_id:int>")).when(
         F.size(feats) == F.lit(dim), F.array_min(candidates)
     ).otherwise(
         F.raise_error(

@@ -125,7 +125,12 @@ def assign_clusters(
     if method == "arrow" or (method == "auto" and c.size > NATIVE_ASSIGN_MAX_VALUES):
         return assign_batches(points, c, features)
     best = nearest_center(F.col(features), c.tolist())
-    return points.withColumn("_best", best).select(
+    # The assignment leaves through a one-row generator.  Filters that later
+    # code puts on the cluster id (a join key, for instance) then stay above
+    # it, so the length check only ever sees rows that passed the caller's
+    # own filters.
+    one_row = F.array(F.struct(best.alias("_best")))
+    return points.select(*points.columns, F.inline(one_row)).select(
         *[x for x in points.columns],
         F.col("_best.cluster_id").alias("cluster_id"),
         F.col("_best.sq_dist").alias("sq_dist"),

@@ -156,6 +156,36 @@ def write_assignments(
     return spark.read.parquet(path)
 
 
+def cluster_outliers(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str | None = None,
+    factor: float = 9.0,
+) -> DataFrame:
+    """Points far from their fitted center: squared distance above ``factor`` times the cluster mean.
+
+    Returns ``file_path, line_no, cluster_id, sq_dist, cluster_mean_sq_dist,
+    ratio`` for every such point.  The per-cluster means are one row per
+    cluster and join back to the points on the cluster id.
+    """
+    inputs, _, result = fit_dataset(spark, tables_dir, dataset)
+    assigned = km.assign_clusters(inputs.points, result.centers).select(
+        "file_path", "line_no", "cluster_id", "sq_dist"
+    )
+    means = assigned.groupBy("cluster_id").agg(F.avg("sq_dist").alias("cluster_mean_sq_dist"))
+    # One row per cluster: k rows at most, so broadcasting them is bounded.
+    joined = assigned.join(F.broadcast(means), "cluster_id")
+    far = joined.filter(F.col("sq_dist") > F.lit(float(factor)) * F.col("cluster_mean_sq_dist"))
+    return far.select(
+        "file_path",
+        "line_no",
+        "cluster_id",
+        "sq_dist",
+        "cluster_mean_sq_dist",
+        (F.col("sq_dist") / F.col("cluster_mean_sq_dist")).alias("ratio"),
+    )
+
+
 def assignment_changes(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
     """Points per (nearest seed, nearest fitted center) pair."""
     inputs, _, result = fit_dataset(spark, tables_dir, dataset)
