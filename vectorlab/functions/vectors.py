@@ -87,14 +87,17 @@ def nearest_center(features: Column | str, centers: Sequence[Sequence[float]]) -
 def project(col: Column | str, dims: Sequence[int]) -> Column:
     """Elements of an array at the given 0-based positions, in that order.
 
-    A position at or beyond an array's length raises an error.
+    A null array gives null; a position at or beyond an array's length raises
+    an error.
     """
     c = _as_col(col)
     if not dims:
         return F.array().cast("array<double>")
     top = max(dims)
     picked = F.array(*[F.get(c, i) for i in dims])
-    return F.when(F.size(c) > F.lit(top), picked).otherwise(
+    return F.when(c.isNull(), F.lit(None).cast("array<double>")).when(
+        F.size(c) > F.lit(top), picked
+    ).otherwise(
         F.raise_error(
             F.concat(
                 F.lit(f"coordinate {top} is out of range for a vector of length "),
