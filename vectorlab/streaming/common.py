@@ -12,7 +12,7 @@ after a stop.  The sinks make that replay harmless:
 * ``SnapshotTable`` keeps small state (per-cluster sums, per-group latest
   records) as one complete snapshot per batch.  Batch ``n`` reads the newest
   snapshot older than ``n`` and writes snapshot ``n``, so a replay recomputes
-  the same snapshot.
+  the same snapshot; snapshots it wrote before the previous one are dropped.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorlab.session import list_dir, path_exists
+from vectorlab.session import list_dir, path_exists, remove_own
 
 LINE_KEY = ["file_path", "line_no"]
 
@@ -107,6 +107,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _ids(self) -> list[int]:
         ids = []
@@ -127,4 +128,13 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.path}/batch={ids[-1]}") if ids else None
 
     def write(self, state: DataFrame, batch_id: int) -> None:
+        """Write snapshot ``batch_id`` and drop older ones this object wrote.
+
+        The newest older snapshot is kept, since a replay of this batch starts
+        from it; snapshots from earlier runs are left alone.
+        """
         state.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        older = sorted(i for i in self._written if i < batch_id)
+        for stale in older[:-1]:
+            remove_own(self.spark, f"{self.path}/batch={stale}")
+        self._written = older[-1:] + [batch_id]
