@@ -244,3 +244,15 @@ def test_length_check_never_sees_rows_the_caller_filtered_out(spark):
     means = a.groupBy("cluster_id").agg(F.avg("sq_dist").alias("m"))
     joined = a.join(F.broadcast(means), "cluster_id").filter(F.col("sq_dist") >= 0)
     assert joined.count() == 3
+
+
+def test_requested_partitions_change_no_result(spark, sf001, monkeypatch):
+    inputs = dataset_inputs(spark, sf001)
+    cfg = run_config(spark, sf001, inputs.dataset)
+    spec = {"": km.FitSpec(inputs.seeds, cfg.max_iter, cfg.epsilon)}
+    plain = km.fit_groups(inputs.points, spec)[""]
+    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
+    spread = km.fit_groups(inputs.points, spec, partitions=5)[""]
+    assert np.allclose(plain.centers, spread.centers, rtol=1e-12)
+    assert plain.sizes.tolist() == spread.sizes.tolist()
+    assert plain.iterations == spread.iterations

@@ -270,6 +270,7 @@ def fit_groups(
     group_col: str | None = None,
     features: str = "features",
     on_iteration: IterationHook | None = None,
+    partitions: int | None = None,
 ) -> dict[str, KMeansResult]:
     """Fit k-means for many groups of points at once.
 
@@ -289,6 +290,8 @@ def fit_groups(
     ``on_iteration(i, results)`` runs after every completed iteration with the
     state of the groups that took part in it, for logging or durable records;
     giving it, or resuming a fit, selects the distributed path for every group.
+    ``partitions``, when given, is the parallelism of the distributed
+    iterations; otherwise it follows the measured size of the points.
     """
     for spec in specs.values():
         check_fit_parameters(spec.max_iter, spec.epsilon)
@@ -314,7 +317,11 @@ def fit_groups(
             spread = data
             if group_col is not None and len(remaining) < len(specs):
                 spread = data.filter(F.col(group_col).isin(list(remaining)))
-            if owned:
+            if partitions is not None:
+                if partitions < 1:
+                    raise ValueError("partitions must be positive")
+                spread = spread.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+            elif owned:
                 dim = max(int(np.asarray(s.centers).shape[1]) for s in remaining.values())
                 spread = _right_sized(spread, dim)
             try:
@@ -504,11 +511,13 @@ def kmeans_fit(
     epsilon: float,
     k: int | None = None,
     features: str = "features",
+    partitions: int | None = None,
 ) -> KMeansResult:
     """Fit k-means on ``points`` starting from ``centers``.
 
-    ``k``, when given, must equal the number of centers.  See the module
-    docstring for the rules.
+    ``k``, when given, must equal the number of centers.  ``partitions`` is
+    the parallelism of distributed iterations (see ``fit_groups``).  See the
+    module docstring for the rules.
     """
     check_fit_parameters(max_iter, epsilon)
     c = collect_centers(centers)
@@ -516,4 +525,6 @@ def kmeans_fit(
         raise ValueError("at least one starting center is needed")
     if k is not None and k != len(c):
         raise ValueError(f"k is {k} but {len(c)} starting centers were given")
-    return fit_groups(points, {"": FitSpec(c, max_iter, epsilon)}, None, features)[""]
+    return fit_groups(
+        points, {"": FitSpec(c, max_iter, epsilon)}, None, features, partitions=partitions
+    )[""]
