@@ -120,3 +120,17 @@ def test_merge_replaces_only_the_fitted_datasets(spark):
     latest = spark.read.parquet(merge_centers(spark, target, new))
     got = sorted((r["dataset"], r["cluster_id"], r["center"][0], r["size"]) for r in latest.collect())
     assert got == [("a", 0, 1.5, 7), ("b", 0, 9.0, 1)]
+
+
+def test_many_center_files_in_one_job(spark):
+    from vectorlab.sources.sinks import write_center_files
+
+    root = new_work_dir(spark, "test-many-files")
+    a = f"{root}/x/a_1.0E-4.txt"
+    b = f"{root}/y/deeper/b.txt"
+    written = write_center_files(spark, [([[1.0, 2.0, 3.0], [4.5, 1e-4, 0.0]], a), ([[7.0, 8.0]], b)], dims=(0, 1))
+    assert sorted(written) == sorted([a, b])
+    assert [r["value"] for r in read_text_file(spark, a).orderBy("line_no").collect()] == ["1.0\t2.0", "4.5\t1.0E-4"]
+    assert [r["value"] for r in read_text_file(spark, b).collect()] == ["7.0\t8.0"]
+    assert write_center_files(spark, [([[0.0, 0.0]], a)]) == []
+    assert [r["value"] for r in read_text_file(spark, a).orderBy("line_no").collect()] == ["1.0\t2.0", "4.5\t1.0E-4"]
