@@ -26,8 +26,7 @@ PIECE_BYTES = 8
 #: Longer words are scored in parts of so many bytes, so that no probability underflows.
 WORD_BYTES = 48
 ITERATIONS = 4
-_END = 0xFF  # never part of UTF-8
-_GROUP_BYTES = 4 << 20
+_GROUP_BYTES = 8 << 20
 
 
 def piece_vocabulary(model_file: str) -> list[bytes]:
@@ -40,106 +39,93 @@ def piece_vocabulary(model_file: str) -> list[bytes]:
     model = SentencePieceProcessor(model_file=model_file)
     written = (model.id_to_piece(i) for i in range(model.vocab_size()) if not model.is_control(i))
     pieces = {p.replace("▁", " ").lower().encode() for p in written}
-    single = {bytes([b]) for b in range(_END)}
+    single = {bytes([b]) for b in range(256)}
     return sorted(p for p in pieces | single if 0 < len(p) <= PIECE_BYTES)
 
 
+#: A step of a segmentation: where a piece begins and ends in its word, the words that have
+#: it there, and which piece it is.
+Step = tuple[int, int, np.ndarray, np.ndarray]
+
+
 def piece_tables(pieces: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each piece length, the pieces as sorted integers and their positions in the list."""
+    """For each length, all beginnings of pieces as sorted integers, with the piece or -1."""
+    numbers = {piece: i for i, piece in enumerate(pieces)}
     tables = []
     for size in range(1, PIECE_BYTES + 1):
-        own = [(int.from_bytes(p, "little"), i) for i, p in enumerate(pieces) if len(p) == size]
-        own.sort()
+        begun = {p[:size] for p in pieces if len(p) >= size}
+        own = sorted((int.from_bytes(p, "little"), numbers.get(p, -1)) for p in begun)
         tables.append((np.array([k for k, _ in own], np.uint64), np.array([i for _, i in own], np.int64)))
     return tables
 
 
-def lay_out(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words in one buffer, each after a space and before an end mark, longest first.
+def segmentation_steps(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tables: list) -> tuple[list[Step], np.ndarray]:
+    """All steps through words of a text, in order of where they begin.
 
-    Returns the buffer, the words' offsets and their lengths with the space.
+    Words are given longest first, and each is read with a space before it. Also returns
+    how many words are at least so long, for every length.
     """
-    lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
-    offsets = np.cumsum(lengths + 1) - lengths - 1
-    buffer = np.full(int((lengths + 1).sum()) + PIECE_BYTES, _END, dtype=np.uint8)
-    buffer[offsets] = 0x20
-    if words:
-        at = np.arange(int(lengths.sum() - len(words)))
-        skip = np.repeat(offsets + 1 - np.append(0, np.cumsum(lengths - 1)[:-1]), lengths - 1)
-        buffer[at + skip] = np.concatenate(words)
-    return buffer, offsets, lengths
-
-
-def matches(buffer: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """For each piece length, the piece that begins at every position, or -1."""
-    packed = np.zeros(len(buffer) - PIECE_BYTES, dtype=np.uint64)
-    found = []
-    for size, (keys, numbers) in enumerate(tables, start=1):
-        packed = packed | buffer[size - 1 : size - 1 + len(packed)].astype(np.uint64) << np.uint64(8 * size - 8)
-        if not len(keys):
-            found.append(np.full(len(packed), -1))
-            continue
-        at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
-        found.append(np.where(keys[at] == packed, numbers[at], -1))
-    return found
-
-
-def forward(found: list[np.ndarray], offsets: np.ndarray, lengths: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Probability of each position's prefix of its word, summed over all segmentations.
-
-    ``chance`` has a row for each piece and a last row of zeros for no piece; its columns
-    are languages.
+    reach = np.searchsorted(-sizes - 1, -np.arange(sizes[0] + 2 if len(sizes) else 1), side="right")
+    rows = [np.full(len(sizes), 0x20, np.uint64)]
+    rows += [text[starts[:n] + at].astype(np.uint64) for at, n in enumerate(reach[2:])]
+    steps = []
+    for begin in range(len(rows)):
+        words, packed = np.arange(len(rows[begin])), rows[begin]
+        for size, (keys, numbers) in enumerate(tables, start=1):
+            if size > 1:
+                end = begin + size - 1
+                words = words[: np.searchsorted(words, len(rows[end]))] if end < len(rows) else words[:0]
+                if not len(words):
+                    break
+                packed = packed[: len(words)] | rows[end][words] << np.uint64(8 * size - 8)
+            at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
+            begun = keys[at] == packed
+            words, packed, piece = words[begun], packed[begun], numbers[at[begun]]
+            whole = piece >= 0
+            steps.append((begin, begin + size, words[whole], piece[whole]))
+    return steps, reach
+
+
+def forward(steps: list[Step], reach: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
+    """Probability of every beginning of every word, summed over all its segmentations.
+
+    ``chance`` has a row for each piece and a column for each language.
     """
-    order = np.argsort(-lengths, kind="stable")
-    begins, sizes = offsets[order], lengths[order]
-    total = np.zeros((len(found[0]) + 1, chance.shape[1]))
-    total[offsets] = 1
-    for step in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
-        at = begins[: np.searchsorted(-sizes, -step, side="right")] + step
-        for size in range(1, min(step, PIECE_BYTES) + 1):
-            total[at] += total[at - size] * chance[found[size - 1][at - size]]
+    total = [np.zeros((n, chance.shape[1])) for n in reach]
+    total[0][:] = 1
+    for begin, end, words, piece in steps:
+        total[end][words] += total[begin][words] * chance[piece]
     return total
 
 
-def backward(found: list[np.ndarray], offsets: np.ndarray, lengths: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Probability of what follows each position in its word, summed over all segmentations."""
-    order = np.argsort(-lengths, kind="stable")
-    ends, sizes = (offsets + lengths)[order], lengths[order]
-    total = np.zeros((len(found[0]) + 1, chance.shape[1]))
-    total[offsets + lengths] = 1
-    for step in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
-        at = ends[: np.searchsorted(-sizes, -step, side="right")] - step
-        for size in range(1, min(step, PIECE_BYTES) + 1):
-            total[at] += total[at + size] * chance[found[size - 1][at]]
-    return total
+def whole_words(total: list[np.ndarray], reach: np.ndarray) -> np.ndarray:
+    """The probability of every word: that of its longest beginning."""
+    return np.concatenate([total[n][reach[n + 1] if n + 1 < len(reach) else 0 :] for n in range(len(reach) - 1, 0, -1)])
 
 
 def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     """Piece probabilities that make the counted words likely, by expectation-maximisation."""
-    cut = [(np.frombuffer(w[i : i + WORD_BYTES], np.uint8), n) for w, n in zip(words, counts) for i in range(0, len(w), WORD_BYTES)]
-    buffer, offsets, lengths = lay_out([w for w, _ in cut])
-    weight = np.zeros(len(buffer) - PIECE_BYTES + 1)
-    for start, size, (_, n) in zip(offsets, lengths, cut):
-        weight[start : start + size] = n
-    found = matches(buffer, piece_tables(pieces))
-    chance = np.append(np.full(len(pieces), 1 / len(pieces)), 0)[:, None]
+    cut = [(w[i : i + WORD_BYTES], n) for w, n in zip(words, counts) for i in range(0, len(w), WORD_BYTES)]
+    cut.sort(key=lambda part: -len(part[0]))
+    sizes = np.array([len(w) for w, _ in cut])
+    weight = np.array([n for _, n in cut], dtype=float)
+    text = np.frombuffer(b"".join(w for w, _ in cut), np.uint8)
+    steps, reach = segmentation_steps(text, np.cumsum(sizes) - sizes, sizes, piece_tables(pieces))
+    chance = np.full((len(pieces), 1), 1 / len(pieces))
     for _ in range(ITERATIONS):
-        before = forward(found, offsets, lengths, chance)
-        after = backward(found, offsets, lengths, chance)
-        whole = np.ones(len(before))
-        for_word = np.repeat(after[offsets, 0], lengths)
-        inside = np.repeat(offsets - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
-        whole[inside] = for_word
-        expected = np.zeros(len(pieces) + 1)
-        for size, piece in enumerate(found, start=1):
-            at = np.flatnonzero(piece >= 0)
-            at = at[at + size < len(after)]
-            share = before[at, 0] * chance[piece[at], 0] * after[at + size, 0] / whole[at]
-            expected += np.bincount(piece[at], share * weight[at], len(pieces) + 1)
-        expected[:-1] += 0.05
+        before = forward(steps, reach, chance)
+        share = weight / np.maximum(whole_words(before, reach)[:, 0], 1e-300)
+        # What follows each place in a word, from the end backwards.
+        after = [np.zeros(n) for n in reach]
+        for n in range(1, len(reach)):
+            after[n][reach[n + 1] if n + 1 < len(reach) else 0 :] = 1
+        expected = np.full(len(pieces), 0.05)
+        for begin, end, at, piece in reversed(steps):
+            onward = chance[piece, 0] * after[end][at]
+            after[begin][at] += onward
+            expected += np.bincount(piece, before[begin][at, 0] * onward * share[at], len(pieces))
         chance = (expected / expected.sum())[:, None]
-        chance[-1] = 0
-    return chance[:-1, 0]
+    return chance[:, 0]
 
 
 def fit_languages(labelled: DataFrame, pieces: list[bytes]) -> dict[str, np.ndarray]:
@@ -177,7 +163,7 @@ def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: l
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = piece_tables(pieces)
-        chance = np.vstack([np.array([model[x] for x in languages]).T, np.zeros(len(languages))])
+        chance = np.ascontiguousarray(np.array([model[x] for x in languages]).T)
 
         def totals(group: list[np.ndarray]) -> np.ndarray:
             """Log probability of each text, by language; each distinct word is scored once."""
@@ -194,11 +180,12 @@ def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: l
                 per_text.append(len(a))
                 base += len(text)
             _, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            raw = np.concatenate(group)
-            starts, ends = np.concatenate(starts)[first], np.concatenate(ends)[first]
-            buffer, offsets, lengths = lay_out([raw[a:b] for a, b in zip(starts, ends)])
-            scored = forward(matches(buffer, tables), offsets, lengths, chance)
-            logs = np.log(np.maximum(scored[offsets + lengths], 1e-300))
+            starts = np.concatenate(starts)[first]
+            sizes = np.concatenate(ends)[first] - starts
+            order = np.argsort(-sizes, kind="stable")
+            steps, reach = segmentation_steps(np.concatenate(group), starts[order], sizes[order], tables)
+            logs = np.empty((len(order), len(languages)))
+            logs[order] = np.log(np.maximum(whole_words(forward(steps, reach, chance), reach), 1e-300))
             which = np.repeat(np.arange(len(group)), per_text)
             return np.stack([np.bincount(which, x[back], len(group)) for x in logs.T], axis=1)
 

@@ -1,9 +1,9 @@
 """Byte-level BPE with the tokenizers library, one small encoder per task.
 
 Files of merges or ranks are read where the job is started and travel with the
-task, so executors need no copy of them. Invented and natural text alike repeat
-most of their words, and no token of these vocabularies spans a space that stands
-between two words; each distinct word is therefore encoded once and its ids kept.
+task, so executors need no copy of them. Text repeats most of its words, and no token of
+these vocabularies spans the end of a word; each distinct word is therefore encoded once
+and its ids kept.
 """
 
 from __future__ import annotations
@@ -15,16 +15,19 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
+
 #: How the rank files' vocabulary cuts text before byte pairs are merged.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
 #: Words whose ids an encoder keeps before it starts anew.
-MAX_KNOWN_WORDS = 200_000
+MAX_KNOWN_WORDS = 600_000
 _SLICE = 1 << 20
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_UNEVEN = re.compile(r"\s\s|^\s|\s$|\0|[^\S ]")
+# A stop or comma after anything but a letter or digit, or two white spaces together.
+_UNEVEN = re.compile(r"[.,](?<=[\W_].)|\s(?<=\s\s)|\0")
 
 
 def byte_characters() -> list[str]:
@@ -99,6 +102,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.code = code
         self.known: dict[str, bytes] = {}
+        self.sizes = np.array([len(t) for t in token_bytes(definition)])
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, long ones slice by slice."""
@@ -107,18 +111,41 @@ class WordEncoder:
         return b"".join(map(self._encode, _slices(text)))
 
     def _encode(self, text: str) -> bytes:
-        words = _CUT.split(text) if _UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+        words = _words(text)
         new = set(words).difference(self.known)
         if new:
             if len(self.known) + len(new) > MAX_KNOWN_WORDS:
                 self.known.clear()
                 new = set(words)
-            fresh = list(new)
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            for word, found in zip(fresh, encoded):
-                self.known[word] = array(self.code, found.ids).tobytes()
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; those that no token can join are encoded as one text."""
+        apart = [w for w in words if len(w) > 1 and w[0] == " " and w[1].isalnum() and w[-1].isalnum()]
+        others = list(set(words).difference(apart))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = array(self.code, found.ids).tobytes()
+        if apart:
+            text = "".join(apart)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            sizes = map(len, apart) if text.isascii() else (len(w.encode()) for w in apart)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(sizes))) + 1
+            raw, width = ids.astype(self.code).tobytes(), array(self.code).itemsize
+            start = 0
+            for word, end in zip(apart, (ends * width).tolist()):
+                self.known[word] = raw[start:end]
+                start = end
+
+
+def _words(text: str) -> list[str]:
+    """A text in parts that no token spans: mostly single words, stops and line ends."""
+    if _UNEVEN.search(text):
+        return _CUT.split(text)
+    for mark, cut in ((" ", "\0 "), (",", "\0,"), (".", "\0."), ("\n", "\0\n\0")):
+        text = text.replace(mark, cut)
+    return text.split("\0")
+
 
 def _slices(text: str) -> Iterator[str]:
     """Parts of a long text, cut only where no token can span the cut."""

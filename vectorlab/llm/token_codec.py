@@ -49,10 +49,8 @@ def decode(ids: str | Column, definition: str) -> Column:
     def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(definition)
         for batch in batches:
-            yield pa.array(
-                [b"".join(map(table.__getitem__, x or ())) for x in batch.to_pylist()],
-                pa.binary(),
-            )
+            whole = (b"".join(map(table.__getitem__, ids.as_py() or ())) for ids in batch)
+            yield pa.array(whole, pa.binary())
 
     return raw(ids)
 
