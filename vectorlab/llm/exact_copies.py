@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from vectorlab.session import new_work_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State in RocksDB, on disk; without space set aside for each of its many small stores.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _FINGERPRINT = "row long, doc_id long, file string, digest string"
 
 
@@ -34,8 +38,9 @@ def fold_digests(spark: SparkSession, landing: str, state: str, per_batch: int =
     arrive later are added to the same entries. One row per digest: ``digest, keep``
     (the smallest ``doc_id``, with its row and file) and ``group_size``.
     """
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STORE}
+    for key, value in _STORE.items():
+        spark.conf.set(key, value)
     try:
         arriving = spark.readStream.schema(_FINGERPRINT).option("maxBytesPerTrigger", str(per_batch))
         groups = arriving.parquet(landing).groupBy("digest").agg(
@@ -47,10 +52,8 @@ def fold_digests(spark: SparkSession, landing: str, state: str, per_batch: int =
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_STORE)
-        else:
-            spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     entries = spark.read.format("statestore").load(state)
     columns = entries.schema["value"].dataType.names
     return entries.select(

@@ -7,9 +7,10 @@ whole segment: joining on segment values finds every pair. A second sketch of 51
 bits throws most false pairs out before shingles are compared, since it cannot differ in
 more bits than the sets differ in shingles.
 
-Texts with equal sets are one class from the start. Links are verified in two rounds, and
-the second looks only at pairs that the first has not connected, so a large group of near
-copies does not have all its pairs verified.
+Texts with equal sets are one class from the start. Links are found in two rounds. The first
+compares each set only with the smallest id that shares a segment value, the second all sets
+that share one and are not connected yet. So a large group of near copies is never turned
+into all its pairs.
 """
 
 from __future__ import annotations
@@ -156,36 +157,38 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shared = _shared_keys(keys).checkpoint()
     bits = [f"s{i}" for i in range(SKETCH_BITS // 64)]
     sketches = named.select(F.col("doc_id").alias("id"), "n_shingles", *bits)
-    members = shared.join(sketches.join(shared.select("id").distinct(), "id").dropDuplicates(["id"]), "id")
-    a, b = members.alias("a"), members.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in bits[1:]),
-                 F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))))
-    both = F.col("a.n_shingles") + F.col("b.n_shingles")
-    near = (differ * (100 + percent) <= both * (100 - percent)) & (
-        F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent
-    )
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near)
-    pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint()
-
-    # Whole shingle sets only of texts that are in a pair.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    text = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(paired, "id").dropDuplicates(["id"])
-    sets = text.select("id", shingle_hashes("text", words).alias("shingles")).checkpoint()
-
-    def linked(some: DataFrame) -> DataFrame:
+    sharing = shared.select("id").distinct().checkpoint()
+    members = shared.join(sketches.join(sharing, "id").dropDuplicates(["id"]), "id").checkpoint()
+    texts_of = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(sharing, "id")
+    sets = texts_of.dropDuplicates(["id"]).select("id", shingle_hashes("text", words).alias("shingles")).checkpoint()
+
+    def near(a: str, b: str) -> Column:
+        """Whether sizes and sketches allow the similarity."""
+        differ = F.lit(0)
+        for s in bits:
+            differ += F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")))
+        small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+        return (differ * (100 + percent) <= (small + large) * (100 - percent)) & (small * 100 >= large * percent)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose whole shingle sets are similar enough."""
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         similar = common * 100 >= (F.size("x") + F.size("y") - common) * percent
-        return some.join(left, "a").join(right, "b").where(similar).select("a", "b")
-
-    first = linked(pairs.groupBy("b").agg(F.min("a").alias("a"))).checkpoint()
-    reached = connected_components(first)
-    of = lambda end: reached.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
-        F.coalesce("a_in", "a") != F.coalesce("b_in", "b")
-    )
-    found = connected_components(first.unionByName(linked(apart.select("a", "b"))))
+        return pairs.distinct().join(left, "a").join(right, "b").where(similar).select("a", "b")
+
+    least = members.groupBy("key").agg(F.min(F.struct("id", "n_shingles", *bits)).alias("b"))
+    to_least = members.select("key", F.struct("id", "n_shingles", *bits).alias("a")).join(least, "key")
+    to_least = to_least.where((F.col("a.id") > F.col("b.id")) & near("a", "b"))
+    first = linked(to_least.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))).checkpoint()
+
+    grouped = members.join(connected_components(first), "id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
+    apart = (F.col("a.component") < F.col("b.component")) & near("a", "b")
+    rest = grouped.alias("a").join(grouped.alias("b"), (F.col("a.key") == F.col("b.key")) & apart)
+    second = linked(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+    found = connected_components(first.unionByName(second))
     joined = classes.join(found, "id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

@@ -49,7 +49,9 @@ def decode(ids: str | Column, definition: str) -> Column:
     def raw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(definition)
         for batch in batches:
-            whole = (b"".join(map(table.__getitem__, ids.as_py() or ())) for ids in batch)
+            values = batch.flatten().to_numpy()
+            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
+            whole = [b"".join(map(table.__getitem__, part.tolist())) for part in np.split(values, ends)[:-1]]
             yield pa.array(whole, pa.binary())
 
     return raw(ids)
