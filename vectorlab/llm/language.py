@@ -65,7 +65,7 @@ def segmentation_steps(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     Words are given longest first, and each is read with a space before it. Also returns
     how many words are at least so long, for every length.
     """
-    reach = np.searchsorted(-sizes - 1, -np.arange(sizes[0] + 2 if len(sizes) else 1), side="right")
+    reach = np.searchsorted(-sizes - 1, -np.arange(sizes[0] + 2 if len(sizes) else 2), side="right")
     rows = [np.full(len(sizes), 0x20, np.uint64)]
     rows += [text[starts[:n] + at].astype(np.uint64) for at, n in enumerate(reach[2:])]
     steps = []

@@ -23,7 +23,7 @@ SPLIT_PATTERN = (
 )
 
 #: Words whose ids an encoder keeps before it starts anew.
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 400_000
 _SLICE = 1 << 20
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 # A stop or comma after anything but a letter or digit, or two white spaces together.

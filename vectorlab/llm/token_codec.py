@@ -30,9 +30,11 @@ def encode(text: str | Column, definition: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition)
         for batch in batches:
-            packed = [encoder.encode(t) if t else b"" for t in batch.to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
+            packed, ends = bytearray(), [0]
+            for text in batch:
+                packed += encoder.encode(text.as_py() or "")
+                ends.append(len(packed) // 4)
+            values = pa.array(np.frombuffer(packed, dtype=np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return ids(text)
