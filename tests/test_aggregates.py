@@ -35,6 +35,12 @@ def test_every_row_gets_its_total(spark):
     assert all(r["total"] == [10.0 * r["round"]] * 3 for r in by_round)
 
 
+def test_rows_of_null_groups_and_without_vectors_keep_their_place(spark):
+    df = spark.createDataFrame([(None, [1.0]), (None, [2.0]), (1, None), (2, [5.0])], "k int, features array<double>")
+    rows = agg.with_vector_total(df, ["k"]).collect()
+    assert sorted((r["k"] or 0, r["total"] or []) for r in rows) == [(0, [3.0]), (0, [3.0]), (1, []), (2, [5.0])]
+
+
 def test_ragged_fails_by_default_and_truncates_on_request(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0],), ([10.0, 20.0],)], "features array<double>")
     with pytest.raises(Exception):

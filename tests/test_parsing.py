@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorlab.functions.formatting import jvm_double_string
-from vectorlab.functions.parsing import parse_line
 from vectorlab.operators.aggregates import profile_vectors
-from vectorlab.sources.lines import read_text_lines
+from vectorlab.sources.lines import read_text_lines, with_parsed
 
 # Made-up lines for the test, including deliberately corrupted ones.
 CASES = [
@@ -35,12 +34,16 @@ CASES = [
     ("\u22121", "invalid", None),
     ("\uff11", "invalid", None),
     ("x0 x1", "invalid", None),
+    ("1\r 2", "invalid", None),
+    ("1\n 2", "invalid", None),
+    ("1 2\u0085", "invalid", None),
+    ("1 2\u2028", "invalid", None),
 ]
 
 
 def test_parse_rules(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "i int, line string")
-    got = {r["i"]: r for r in df.select("i", parse_line("line").alias("p")).select("i", "p.*").collect()}
+    got = {r["i"]: r for r in with_parsed(df).collect()}
     for i, (line, status, values) in enumerate(CASES):
         assert got[i]["status"] == status, line
         assert got[i]["features"] == values, line

@@ -22,11 +22,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One number token: optional sign, then digits with an optional fraction or a
-# bare fraction, then an optional exponent.  Anchored so the whole token must match.
-NUMBER_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# bare fraction, then an optional exponent.  The whole token must match; ``$`` would
+# also match before a line end inside the token.
+NUMBER_TOKEN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # ASCII whitespace stripped from both ends of a line: space, tab, LF, VT, FF, CR.
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_EDGE_WHITESPACE = r"\A[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 # Separators between values inside a line: runs of spaces and tabs.
 _SEPARATORS = r"[ \t]+"
@@ -60,7 +61,7 @@ def token_values(stripped: Column) -> Column:
     tokens = F.split(stripped, _SEPARATORS)
     return F.transform(
         tokens,
-        lambda t: F.when(t.rlike(NUMBER_TOKEN), t.cast("double")),
+        lambda t: F.when(t.rlike(NUMBER_TOKEN), t.try_cast("double")),
     )
 
 

@@ -94,7 +94,10 @@ def with_vector_total(
             raise ValueError("the total is too long to attach to every row")
         literal = F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
         return df.withColumn(total_col, literal)
-    return df.join(totals, list(keys))
+    # Null-safe and outer, so that rows of a null group or of one without vectors stay.
+    renamed = totals.select(*[F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)], total_col)
+    same = [df[k].eqNullSafe(renamed[f"_of_{i}"]) for i, k in enumerate(keys)]
+    return df.join(renamed, same, "left").select(*df.columns, total_col)
 
 
 def map_vector_batches(

@@ -162,7 +162,8 @@ def _seed_rows(seed_lines: DataFrame) -> DataFrame:
     kept = seed_lines.filter(
         F.col("line").isNull() | (strip_ascii_whitespace("line") != F.lit(""))
     )
-    order = Window.partitionBy("dataset").orderBy("line_no")
+    position = [c for c in ("file_path", "line_no") if c in kept.columns]
+    order = Window.partitionBy("dataset").orderBy(*position)
     numbered = kept.withColumn("cluster_id", (F.row_number().over(order) - 1).cast("int"))
     return with_parsed(numbered.select("dataset", "cluster_id", "line"))
 
@@ -198,20 +199,11 @@ def read_centers(seed_lines: DataFrame, dataset: str) -> DataFrame:
     separate clusters.
     """
     seeds = ingest_seed_lines(seed_lines.filter(F.col("dataset") == F.lit(dataset)))
-    return seeds.select(
-        F.when(
-            F.col("dataset_ok"),
-            F.col("cluster_id"),
-        )
-        .otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("seed file of dataset "),
-                    F.col("dataset"),
-                    F.lit(" holds an invalid line or seeds of unequal length"),
-                )
-            ).cast("int")
-        )
-        .alias("cluster_id"),
-        F.col("center"),
+    message = F.concat(
+        F.lit("seed file of dataset "),
+        F.col("dataset"),
+        F.lit(" holds an invalid line or seeds of unequal length"),
     )
+    # A filter is evaluated for every row, whichever columns or counts are asked for.
+    checked = F.when(F.col("dataset_ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return seeds.filter(checked).select("cluster_id", "center")

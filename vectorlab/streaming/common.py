@@ -76,7 +76,7 @@ class OncePerKeySink:
             return dated
         earlier = (
             self.spark.read.parquet(self.path)
-            .filter(F.col("file_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
+            .filter(F.col("file_date").cast("string").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
             .select(*LINE_KEY)
         )
         return dated.join(earlier, LINE_KEY, "left_anti")

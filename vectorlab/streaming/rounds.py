@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vectorlab.functions.parsing import all_finite
 from vectorlab.operators.clustering import coordinate_sums
-from vectorlab.session import list_dir, path_exists
+from vectorlab.session import path_exists
 from vectorlab.streaming.common import SnapshotTable, run_to_completion
 
 KEY = ["run_name", "round"]
@@ -163,8 +163,8 @@ def streaming_round_totals(
     """Sum on-time valid contributions per round from a stream; emit each round once.
 
     Returns ``run_name, round, total, n_contrib, n_late`` for every emitted
-    round.  With ``flush`` the rounds still open when the available input is
-    consumed are emitted as final.
+    round.  With ``flush`` the result also has the rounds still open when the available
+    input is consumed, as they stand; they are stored only once they are final.
     """
     spark = stream.sparkSession
     snaps = SnapshotTable(spark, state_path)
@@ -191,19 +191,15 @@ def streaming_round_totals(
             rows.unpersist()
 
     run_to_completion(stream, process, checkpoint)
-    if flush:
-        last = snaps.latest()
-        if last is not None:
-            ids = [int(p.split("=")[1]) for p in _snapshot_names(spark, state_path)]
-            flush_id = max(ids) + 1
-            empty_batch = spark.createDataFrame([], "run_name string, round int, sent_at timestamp, features array<double>")
-            emit, next_state = _step(spark, last, empty_batch, late_after_ms, final_after_ms, flush=True)
-            snaps.write(next_state, flush_id)
-            write_emitted(emit, flush_id)
-    if not path_exists(spark, output_path):
-        return spark.createDataFrame([], OUTPUT_DDL)
-    return spark.read.parquet(output_path).select("run_name", "round", "total", "n_contrib", "n_late")
-
-
-def _snapshot_names(spark: SparkSession, path: str) -> list[str]:
-    return [n for n in list_dir(spark, path) if n.startswith("batch=")]
+    stored = (
+        spark.read.parquet(output_path).select("run_name", "round", "total", "n_contrib", "n_late")
+        if path_exists(spark, output_path)
+        else spark.createDataFrame([], OUTPUT_DDL)
+    )
+    last = snaps.latest() if flush else None
+    if last is None:
+        return stored
+    # Open rounds are computed on read and not stored, so a later run goes on with them.
+    nothing = spark.createDataFrame([], "run_name string, round int, sent_at timestamp, features array<double>")
+    still_open, _ = _step(spark, last, nothing, late_after_ms, final_after_ms, flush=True)
+    return stored.unionByName(still_open)
