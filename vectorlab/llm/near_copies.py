@@ -30,6 +30,8 @@ SKETCH_BITS = 512
 #: Segments beyond D + 1: a set with at most so many empty ones need not be found by them.
 SPARE_SEGMENTS = 1
 _LARGEST = 1 << 31
+#: Ids up to which a list of documents is sent to all executors instead of shuffling texts.
+BROADCAST_IDS = 500_000
 
 
 def shingle_set(text: np.ndarray, words: int) -> np.ndarray:
@@ -91,30 +93,45 @@ def shingle_hashes(text: str | Column, words: int) -> Column:
     return sets(text)
 
 
-def _summaries(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, 128 bits that name the set, its join keys and its sketch."""
-    bands = size_bands(percent)
+def _summaries(documents: DataFrame, words: int) -> DataFrame:
+    """Per document: set size, 128 bits that name the set, and its sketch."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys = [], []
+            rows = []
             for text in texts(batch.column(1)):
                 shingles = shingle_set(text, words)
                 names = [mix(shingles, seed).sum(dtype=np.uint64).view(np.int64) for seed in (101, 102)]
                 rows.append([len(shingles), *names, *parity_sketch(shingles)])
-                keys.append(segment_keys(shingles, bands, percent).view(np.int64))
             table = np.array(rows, dtype=np.int64).reshape(len(rows), 3 + SKETCH_BITS // 64)
-            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-            listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))
             columns = [pa.array(np.ascontiguousarray(column)) for column in table.T]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, listed], names=names_of)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names_of)
 
     bits = [f"s{i}" for i in range(SKETCH_BITS // 64)]
-    names_of = ["doc_id", "n_shingles", "set_a", "set_b", *bits, "keys"]
-    schema = ", ".join(f"{name} long" for name in names_of[:-1]) + ", keys array<long>"
+    names_of = ["doc_id", "n_shingles", "set_a", "set_b", *bits]
+    schema = ", ".join(f"{name} long" for name in names_of)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(summarize, schema)
 
 
+def _keys(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """A row ``key, id`` for every segment value of every document."""
+    bands = size_bands(percent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [segment_keys(shingle_set(t, words), bands, percent).view(np.int64) for t in texts(batch.column(1))]
+            names = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+            if len(names):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(names)], names=["key", "id"])
+
+    return documents.select("id", "text").mapInArrow(deal, "key long, id long")
+
+
+def _sized(ids: DataFrame) -> DataFrame:
+    """Marks checkpointed ids for broadcast when they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _shared_keys(keys: DataFrame) -> DataFrame:
     """The rows ``key, id`` whose key occurs more than once, read in sorted order."""
 
@@ -146,21 +163,24 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "near-copies")
-    _summaries(documents, words, percent).write.parquet(path)
+    _summaries(documents, words).write.parquet(path)
     summaries = spark.read.parquet(path)
     named = summaries.where("n_shingles > 0 and doc_id is not null")
     classes = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id")).checkpoint()
 
     # One text of each class takes part in the join.
-    chosen = named.join(classes.select("id", "set_a", "set_b"), ["set_a", "set_b"]).where("doc_id = id")
-    keys = chosen.select(F.explode("keys").alias("key"), "id")
+    named_texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    others = named.join(classes.select("id", "set_a", "set_b"), ["set_a", "set_b"]).where("doc_id <> id")
+    others = others.select(F.col("doc_id").alias("id")).distinct().checkpoint()
+    others = others.join(classes.select("id"), "id", "left_anti").checkpoint()
+    keys = _keys(named_texts.join(_sized(others), "id", "left_anti"), words, percent)
     shared = _shared_keys(keys).checkpoint()
     bits = [f"s{i}" for i in range(SKETCH_BITS // 64)]
     sketches = named.select(F.col("doc_id").alias("id"), "n_shingles", *bits)
     sharing = shared.select("id").distinct().checkpoint()
     members = shared.join(sketches.join(sharing, "id").dropDuplicates(["id"]), "id").checkpoint()
-    texts_of = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(sharing, "id")
-    sets = texts_of.dropDuplicates(["id"]).select("id", shingle_hashes("text", words).alias("shingles")).checkpoint()
+    texts_of = named_texts.join(_sized(sharing), "id")
+    sets = texts_of.select("id", shingle_hashes("text", words).alias("shingles")).checkpoint()
 
     def near(a: str, b: str) -> Column:
         """Whether sizes and sketches allow the similarity."""
