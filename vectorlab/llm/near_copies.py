@@ -27,6 +27,8 @@ from vectorlab.llm.rolling import LOWER, mix, texts, window_hashes, word_bounds,
 from vectorlab.session import new_work_dir
 
 SKETCH_BITS = 512
+#: Bits of the sketch that pairs of long texts are held against before their shingles.
+WIDE_BITS = 8192
 #: Segments beyond D + 1: a set with at most so many empty ones need not be found by them.
 SPARE_SEGMENTS = 1
 _LARGEST = 1 << 31
@@ -74,9 +76,9 @@ def segment_keys(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.nd
     return np.concatenate(keys)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """512 bits, each the parity of the shingles that fall on it."""
-    falls = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+def parity_sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """So many bits, each the parity of the shingles that fall on it."""
+    falls = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((falls & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -93,6 +95,21 @@ def shingle_hashes(text: str | Column, words: int) -> Column:
     return sets(text)
 
 
+def wide_sketch(shingles: str) -> Column:
+    """A parity sketch of ``WIDE_BITS`` for each shingle set, as ``array<long>``."""
+
+    @F.arrow_udf("array<long>")
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sets = np.split(batch.flatten().to_numpy().view(np.uint64), np.cumsum(batch.value_lengths().to_numpy()))[:-1]
+            found = [parity_sketch(x, WIDE_BITS) for x in sets]
+            ends = np.arange(len(found) + 1) * (WIDE_BITS // 64)
+            values = np.concatenate(found or [np.zeros(0, np.int64)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+    return sketches(shingles)
+
+
 def _summaries(documents: DataFrame, words: int) -> DataFrame:
     """Per document: set size, 128 bits that name the set, and its sketch."""
 
@@ -180,7 +197,8 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sharing = shared.select("id").distinct().checkpoint()
     members = shared.join(sketches.join(sharing, "id").dropDuplicates(["id"]), "id").checkpoint()
     texts_of = named_texts.join(_sized(sharing), "id")
-    sets = texts_of.select("id", shingle_hashes("text", words).alias("shingles")).checkpoint()
+    sets = texts_of.select("id", shingle_hashes("text", words).alias("shingles"))
+    sets = sets.withColumn("wide", wide_sketch("shingles")).withColumn("n", F.size("shingles")).checkpoint()
 
     def near(a: str, b: str) -> Column:
         """Whether sizes and sketches allow the similarity."""
@@ -196,7 +214,12 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
         right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         similar = common * 100 >= (F.size("x") + F.size("y") - common) * percent
-        return pairs.distinct().join(left, "a").join(right, "b").where(similar).select("a", "b")
+        of = lambda end: sets.select(F.col("id").alias(end), F.struct("n", "wide").alias(f"{end}_wide"))
+        bits_apart = F.zip_with("a_wide.wide", "b_wide.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        differ = F.aggregate(bits_apart, F.lit(0), lambda total, n: total + n)
+        allowed = differ * (100 + percent) <= (F.col("a_wide.n") + F.col("b_wide.n")) * (100 - percent)
+        close = pairs.distinct().join(of("a"), "a").join(of("b"), "b").where(allowed).select("a", "b").checkpoint()
+        return close.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
     least = members.groupBy("key").agg(F.min(F.struct("id", "n_shingles", *bits)).alias("b"))
     to_least = members.select("key", F.struct("id", "n_shingles", *bits).alias("a")).join(least, "key")
