@@ -28,7 +28,7 @@ from vectorlab.session import new_work_dir
 
 SKETCH_BITS = 512
 #: Bits of the sketch that pairs of long texts are held against before their shingles.
-WIDE_BITS = 8192
+WIDE_BITS = 4096
 #: Segments beyond D + 1: a set with at most so many empty ones need not be found by them.
 SPARE_SEGMENTS = 1
 _LARGEST = 1 << 31
