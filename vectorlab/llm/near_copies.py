@@ -150,25 +150,31 @@ def _sized(ids: DataFrame) -> DataFrame:
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows ``key, id`` whose key occurs more than once, read in sorted order."""
+    """``key, id, least`` for keys that occur more than once; ``least`` is the key's smallest id."""
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        before = None  # the last key handed on, whose run may go on
+        held = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        going_on = None  # key and smallest id of a run handed on in part
         for batch in batches:
             key = np.append(held[0], batch.column(0).to_numpy())
             name = np.append(held[1], batch.column(1).to_numpy())
             if not len(key):
                 continue
-            same = key[1:] == key[:-1]
-            repeated = np.append(same, False) | np.append(key[0] == before, same)
+            starts = np.append(True, key[1:] != key[:-1])
+            least = name[starts][np.cumsum(starts) - 1]
+            repeated = ~starts | ~np.append(starts[1:], True)
+            if going_on is not None and key[0] == going_on[0]:
+                least[key == key[0]] = going_on[1]
+                repeated[0] = True
             # The last row waits for the next batch unless it is known to be repeated.
             waits = not repeated[-1]
             held = (key[-1:], name[-1:]) if waits else (key[:0], name[:0])
-            before = key[-1] if not waits else (key[-2] if len(key) > 1 else before)
-            yield pa.RecordBatch.from_arrays([pa.array(key[repeated]), pa.array(name[repeated])], names=["key", "id"])
+            going_on = None if waits else (key[-1], least[-1])
+            found = [pa.array(column[repeated]) for column in (key, name, least)]
+            yield pa.RecordBatch.from_arrays(found, names=["key", "id", "least"])
 
-    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(shared, "key long, id long")
+    ordered = keys.repartition("key").sortWithinPartitions("key", "id")
+    return ordered.mapInArrow(shared, "key long, id long, least long")
 
 
 def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,8 +186,8 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "near-copies")
-    _summaries(documents, words).write.parquet(path)
-    summaries = spark.read.parquet(path)
+    _summaries(documents, words).write.parquet(f"{path}/summaries")
+    summaries = spark.read.parquet(f"{path}/summaries")
     named = summaries.where("n_shingles > 0 and doc_id is not null")
     classes = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id")).checkpoint()
 
@@ -191,45 +197,62 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     others = others.select(F.col("doc_id").alias("id")).distinct().checkpoint()
     others = others.join(classes.select("id"), "id", "left_anti").checkpoint()
     keys = _keys(named_texts.join(_sized(others), "id", "left_anti"), words, percent)
-    shared = _shared_keys(keys).checkpoint()
+    # Parquet takes less room than a checkpoint for so many short rows.
+    _shared_keys(keys).write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
     bits = [f"s{i}" for i in range(SKETCH_BITS // 64)]
-    sketches = named.select(F.col("doc_id").alias("id"), "n_shingles", *bits)
     sharing = shared.select("id").distinct().checkpoint()
-    members = shared.join(sketches.join(sharing, "id").dropDuplicates(["id"]), "id").checkpoint()
-    texts_of = named_texts.join(_sized(sharing), "id")
-    sets = texts_of.select("id", shingle_hashes("text", words).alias("shingles"))
-    sets = sets.withColumn("wide", wide_sketch("shingles")).withColumn("n", F.size("shingles")).checkpoint()
-
+    sketches = named.select(F.col("doc_id").alias("id"), F.struct("n_shingles", *bits).alias("sketch"))
+    sketches = sketches.join(sharing, "id").distinct().checkpoint()
     def near(a: str, b: str) -> Column:
         """Whether sizes and sketches allow the similarity."""
         differ = F.lit(0)
         for s in bits:
             differ += F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")))
-        small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
+        sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+        small, large = F.least(*sizes), F.greatest(*sizes)
         return (differ * (100 + percent) <= (small + large) * (100 - percent)) & (small * 100 >= large * percent)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` whose whole shingle sets are similar enough."""
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-        common = F.size(F.array_intersect("x", "y"))
-        similar = common * 100 >= (F.size("x") + F.size("y") - common) * percent
-        of = lambda end: sets.select(F.col("id").alias(end), F.struct("n", "wide").alias(f"{end}_wide"))
-        bits_apart = F.zip_with("a_wide.wide", "b_wide.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        """The pairs ``a, b`` whose whole shingle sets are similar enough.
+
+        Texts are read again for the ids in question, so that no shingle set is stored.
+        """
+        pairs = pairs.distinct().checkpoint()
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+        sets = named_texts.join(_sized(asked), "id").select("id", shingle_hashes("text", words).alias("shingles"))
+        wide = sets.select("id", F.struct(F.size("shingles").alias("n"), wide_sketch("shingles").alias("bits")).alias("wide"))
+        wide = wide.checkpoint()
+        of = lambda end: wide.select(F.col("id").alias(end), F.col("wide").alias(f"{end}_wide"))
+        bits_apart = F.zip_with("a_wide.bits", "b_wide.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         differ = F.aggregate(bits_apart, F.lit(0), lambda total, n: total + n)
         allowed = differ * (100 + percent) <= (F.col("a_wide.n") + F.col("b_wide.n")) * (100 - percent)
-        close = pairs.distinct().join(of("a"), "a").join(of("b"), "b").where(allowed).select("a", "b").checkpoint()
-        return close.join(left, "a").join(right, "b").where(similar).select("a", "b")
-
-    least = members.groupBy("key").agg(F.min(F.struct("id", "n_shingles", *bits)).alias("b"))
-    to_least = members.select("key", F.struct("id", "n_shingles", *bits).alias("a")).join(least, "key")
-    to_least = to_least.where((F.col("a.id") > F.col("b.id")) & near("a", "b"))
-    first = linked(to_least.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))).checkpoint()
-
-    grouped = members.join(connected_components(first), "id", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
-    apart = (F.col("a.component") < F.col("b.component")) & near("a", "b")
-    rest = grouped.alias("a").join(grouped.alias("b"), (F.col("a.key") == F.col("b.key")) & apart)
+        close = pairs.join(of("a"), "a").join(of("b"), "b").where(allowed).select("a", "b").distinct().checkpoint()
+
+        left = named_texts.withColumnRenamed("id", "a").join(_sized(close), "a")
+        right = named_texts.withColumnRenamed("id", "b").join(_sized(close.select("b").distinct()), "b")
+        both = left.select("a", "b", shingle_hashes("text", words).alias("x")).join(
+            right.select("b", shingle_hashes("text", words).alias("y")), "b"
+        )
+        common = F.size(F.array_intersect("x", "y"))
+        return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
+
+    # Sketches are joined to distinct pairs, not to the many keys that a pair shares.
+    to_least = shared.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    for end in ("a", "b"):
+        to_least = to_least.join(sketches.select(F.col("id").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
+    first = linked(to_least.where(near("a_sketch", "b_sketch")).select("a", "b")).checkpoint()
+
+    members = shared.select("key", "id").join(_sized(connected_components(first)), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id"))
+    # The smallest id of a key has met all others, so only keys of three or more documents
+    # that are not all connected yet can add a link.
+    ends = members.groupBy("key").agg(
+        F.count("id").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    left_over = members.join(ends.where("n > 2 and low < high").select("key"), "key").join(sketches, "id")
+    apart = (F.col("a.component") < F.col("b.component")) & near("a.sketch", "b.sketch")
+    rest = left_over.alias("a").join(left_over.alias("b"), (F.col("a.key") == F.col("b.key")) & apart)
     second = linked(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
     found = connected_components(first.unionByName(second))
     joined = classes.join(found, "id", "left").select(
@@ -246,10 +269,14 @@ def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Rows without a ``doc_id`` stay; of rows that share the one that stays, one stays.
     """
     found = find_near_copies(documents, words, percent)
-    gone = found.where("component_id <> doc_id").select("doc_id").distinct()
+    gone = found.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
+    left = documents.join(_sized(gone), "doc_id", "left_anti").select(documents.columns)
+    # Only rows that share a doc_id are shuffled to choose among them.
+    several = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    several = _sized(several.select("doc_id").checkpoint())
     order = Window.partitionBy("doc_id").orderBy("text")
-    left = documents.join(gone, "doc_id", "left_anti").withColumn("_nth", F.row_number().over(order))
-    return left.where("_nth = 1 or doc_id is null").select(documents.columns)
+    chosen = left.join(several, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(order)).where("_nth = 1")
+    return left.join(several, "doc_id", "left_anti").select(documents.columns).unionByName(chosen.select(documents.columns))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
