@@ -95,19 +95,22 @@ def shingle_hashes(text: str | Column, words: int) -> Column:
     return sets(text)
 
 
-def wide_sketch(shingles: str) -> Column:
-    """A parity sketch of ``WIDE_BITS`` for each shingle set, as ``array<long>``."""
+def wide_sketch(text: str | Column, words: int) -> Column:
+    """Set size and a parity sketch of ``WIDE_BITS`` for each text: ``struct<n, bits>``."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<n:long,bits:array<long>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sets = np.split(batch.flatten().to_numpy().view(np.uint64), np.cumsum(batch.value_lengths().to_numpy()))[:-1]
-            found = [parity_sketch(x, WIDE_BITS) for x in sets]
-            ends = np.arange(len(found) + 1) * (WIDE_BITS // 64)
-            values = np.concatenate(found or [np.zeros(0, np.int64)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            sizes, found = [], [np.zeros(0, np.int64)]
+            for whole in texts(batch):
+                shingles = shingle_set(whole, words)
+                sizes.append(len(shingles))
+                found.append(parity_sketch(shingles, WIDE_BITS))
+            ends = np.arange(len(found)) * (WIDE_BITS // 64)
+            bits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), bits], names=["n", "bits"])
 
-    return sketches(shingles)
+    return sketches(text)
 
 
 def _summaries(documents: DataFrame, words: int) -> DataFrame:
@@ -220,9 +223,7 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
         """
         pairs = pairs.distinct().checkpoint()
         asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-        sets = named_texts.join(_sized(asked), "id").select("id", shingle_hashes("text", words).alias("shingles"))
-        wide = sets.select("id", F.struct(F.size("shingles").alias("n"), wide_sketch("shingles").alias("bits")).alias("wide"))
-        wide = wide.checkpoint()
+        wide = named_texts.join(_sized(asked), "id").select("id", wide_sketch("text", words).alias("wide")).checkpoint()
         of = lambda end: wide.select(F.col("id").alias(end), F.col("wide").alias(f"{end}_wide"))
         bits_apart = F.zip_with("a_wide.bits", "b_wide.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         differ = F.aggregate(bits_apart, F.lit(0), lambda total, n: total + n)
