@@ -171,19 +171,31 @@ def test_score_landed_points_covers_late_half(spark, sf001):
     assert 0 < len(rows) < n
 
 
-def test_local_and_distributed_fits_agree(spark, sf001, monkeypatch):
+def lloyd(data, centers, max_iter, epsilon):
+    """The same fit in plain NumPy: centers, sizes and iterations."""
+    for iteration in range(1, max_iter + 1):
+        nearest = ((data[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+        sizes = np.bincount(nearest, minlength=len(centers))
+        new = np.array([data[nearest == j].mean(axis=0) if n else centers[j] for j, n in enumerate(sizes)])
+        moved = np.sqrt(((new - centers) ** 2).sum(axis=1)).max()
+        centers = new
+        if moved <= epsilon:
+            break
+    return centers, sizes.tolist(), iteration
+
+
+def test_fit_matches_plain_numpy_for_any_partitioning(spark, sf001):
     inputs = dataset_inputs(spark, sf001)
     cfg = run_config(spark, sf001, inputs.dataset)
-    local = km.kmeans_fit(inputs.points, inputs.seeds, cfg.max_iter, cfg.epsilon)
-    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
-    spread = km.kmeans_fit(inputs.points.repartition(6), inputs.seeds, cfg.max_iter, cfg.epsilon)
-    assert np.allclose(local.centers, spread.centers, rtol=1e-12, atol=1e-12)
-    assert local.sizes.tolist() == spread.sizes.tolist()
-    assert (local.iterations, local.converged) == (spread.iterations, spread.converged)
-    assert [s.n_empty for s in local.trace] == [s.n_empty for s in spread.trace]
+    data = np.array([r["features"] for r in inputs.points.select("features").collect()])
+    centers, sizes, iterations = lloyd(data, km.collect_centers(inputs.seeds), cfg.max_iter, cfg.epsilon)
+    for frame in (inputs.points, inputs.points.repartition(6)):
+        fit = km.kmeans_fit(frame, inputs.seeds, cfg.max_iter, cfg.epsilon)
+        assert np.allclose(fit.centers, centers, rtol=1e-9, atol=1e-9)
+        assert (fit.sizes.tolist(), fit.iterations) == (sizes, iterations)
 
 
-def test_grouped_fit_handles_small_and_large_groups(spark, monkeypatch):
+def test_grouped_fit_handles_groups_of_any_size(spark):
     rows = [("a", [0.0, 0.0]), ("a", [2.0, 0.0]), ("b", [10.0, 10.0]), ("b", [12.0, 10.0]), ("b", [50.0, 50.0])]
     df = spark.createDataFrame(rows, "g string, features array<double>")
     specs = {
@@ -192,11 +204,6 @@ def test_grouped_fit_handles_small_and_large_groups(spark, monkeypatch):
         "c": km.FitSpec(np.array([[1.0, 1.0]]), 10, 0.0),
     }
     together = km.fit_groups(df, specs, group_col="g")
-    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
-    apart = km.fit_groups(df, specs, group_col="g")
-    for g in specs:
-        assert together[g].centers.tolist() == apart[g].centers.tolist()
-        assert together[g].sizes.tolist() == apart[g].sizes.tolist()
     assert together["a"].centers.tolist() == [[1.0, 0.0], [5.0, 5.0]]
     assert together["b"].centers.tolist() == [[11.0, 10.0], [50.0, 50.0]]
     assert together["c"].centers.tolist() == [[1.0, 1.0]] and together["c"].sizes.tolist() == [0]
@@ -212,20 +219,21 @@ def test_arrow_and_native_assignment_agree(spark):
     assert sorted(map(tuple, native.collect())) == sorted(map(tuple, arrow.collect()))
 
 
-def test_epsilon_zero_stops_at_the_same_iteration_on_every_path(spark, monkeypatch):
-    import vectorlab.operators.kernels as kernels
+def test_null_points_get_no_cluster_by_either_method(spark):
+    df = spark.createDataFrame([(1, [9.0]), (2, None), (3, [1.0])], "row int, features array<double>")
+    for method in ("native", "arrow"):
+        found = km.assign_clusters(df, [[0.0], [10.0]], method=method).select("row", "cluster_id", "sq_dist")
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0), (2, None, None), (3, 0, 1.0)]
 
+
+def test_epsilon_zero_stops_as_soon_as_assignments_settle(spark):
     rng = np.random.default_rng(21)
     data = rng.normal(size=(600, 12)) * 1e3
-    df = points(spark, data.tolist())
     seeds = data[:5]
-    local = km.kmeans_fit(df, seeds, 50, 0.0)
-    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
-    monkeypatch.setattr(kernels, "MAX_DIRECT_PARTIAL_VALUES", 0)
-    spread = km.kmeans_fit(df.repartition(7), seeds, 50, 0.0)
-    assert local.converged and spread.converged
-    assert local.iterations == spread.iterations
-    assert local.sizes.tolist() == spread.sizes.tolist()
+    _, sizes, iterations = lloyd(data, seeds, 50, 0.0)
+    spread = km.kmeans_fit(points(spark, data.tolist()).repartition(7), seeds, 50, 0.0)
+    assert spread.converged
+    assert (spread.sizes.tolist(), spread.iterations) == (sizes, iterations)
 
 
 def test_sampled_fit_with_everything_sampled_equals_the_fit(spark, sf001):
@@ -246,12 +254,11 @@ def test_length_check_never_sees_rows_the_caller_filtered_out(spark):
     assert joined.count() == 3
 
 
-def test_requested_partitions_change_no_result(spark, sf001, monkeypatch):
+def test_requested_partitions_change_no_result(spark, sf001):
     inputs = dataset_inputs(spark, sf001)
     cfg = run_config(spark, sf001, inputs.dataset)
     spec = {"": km.FitSpec(inputs.seeds, cfg.max_iter, cfg.epsilon)}
     plain = km.fit_groups(inputs.points, spec)[""]
-    monkeypatch.setattr(km, "LOCAL_FIT_MAX_BYTES", 0)
     spread = km.fit_groups(inputs.points, spec, partitions=5)[""]
     assert np.allclose(plain.centers, spread.centers, rtol=1e-12)
     assert plain.sizes.tolist() == spread.sizes.tolist()

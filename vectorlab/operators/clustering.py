@@ -30,7 +30,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,8 +44,6 @@ from vectorlab.operators.kernels import (
     ClusterStats,
     assign_batches,
     cluster_statistics,
-    local_statistics,
-    points_matrix,
 )
 
 CENTERS_SCHEMA = T.StructType(
@@ -97,32 +94,26 @@ def centers_frame(spark: SparkSession, centers: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, CENTERS_SCHEMA)
 
 
-# Largest k * d assigned with the native expression when the method is "auto";
-# beyond it the Arrow kernel is faster.
-NATIVE_ASSIGN_MAX_VALUES = 4096
-
-
 def assign_clusters(
     points: DataFrame,
     centers: DataFrame | Sequence[Sequence[float]] | np.ndarray,
     features: str = "features",
-    method: str = "auto",
+    method: str = "native",
 ) -> DataFrame:
     """Add ``cluster_id`` and ``sq_dist`` of every point's nearest center.
 
     Ties go to the lowest cluster id.  No centers is an error, and a point whose
-    length differs from the centers' fails the query.  ``method`` is
-    ``native`` (a JVM expression that Catalyst can optimize around),
-    ``arrow`` (a NumPy kernel over Arrow batches) or ``auto``, which picks the
-    native expression unless ``k * d`` exceeds ``NATIVE_ASSIGN_MAX_VALUES``.
-    Both give the same assignment.
+    length differs from the centers' fails the query; a null point gets a null
+    cluster and distance.  ``method`` is ``native`` (a JVM expression that Catalyst
+    can optimize around) or ``arrow`` (a NumPy kernel over Arrow batches, faster
+    for thousands of center values).  Both give the same assignment.
     """
     c = collect_centers(centers)
     if len(c) == 0:
         raise ValueError("at least one center is needed to assign points")
-    if method not in ("auto", "native", "arrow"):
-        raise ValueError("method must be auto, native or arrow")
-    if method == "arrow" or (method == "auto" and c.size > NATIVE_ASSIGN_MAX_VALUES):
+    if method not in ("native", "arrow"):
+        raise ValueError("method must be native or arrow")
+    if method == "arrow":
         return assign_batches(points, c, features)
     best = nearest_center(F.col(features), c.tolist())
     # The assignment leaves through a one-row generator.  Filters that later
@@ -278,20 +269,14 @@ def fit_groups(
     centers and stopping rules; without a group column every spec is a separate
     fit over all points, such as one fit per epsilon.
 
-    Groups are measured first (one aggregation).  A group whose points take at
-    most ``LOCAL_FIT_MAX_BYTES`` is fitted whole inside one task, all such
-    groups in parallel in a single job, so a small dataset costs one task
-    instead of one job per iteration.  Larger groups are fitted by distributed
-    iterations: all of them share one Spark job per iteration, and a dataset
-    holding most of the rows is spread over every partition instead of one
-    task.  Both paths apply the same rules and give the same result up to the
-    order of floating-point additions.
+    All groups share one Spark job per iteration, whatever their sizes, and a
+    dataset holding most of the rows is spread over every partition.  Only the
+    partial sums of each partition are shuffled.
 
     ``on_iteration(i, results)`` runs after every completed iteration with the
-    state of the groups that took part in it, for logging or durable records;
-    giving it, or resuming a fit, selects the distributed path for every group.
-    ``partitions``, when given, is the parallelism of the distributed
-    iterations; otherwise it follows the measured size of the points.
+    state of the groups that took part in it, for logging or durable records.
+    ``partitions``, when given, is the parallelism of the iterations; otherwise
+    the points keep the partitions they come in.
     """
     for spec in specs.values():
         check_fit_parameters(spec.max_iter, spec.epsilon)
@@ -301,136 +286,19 @@ def fit_groups(
     data = points.select(*cols)
     if group_col is not None:
         data = data.filter(F.col(group_col).isin(list(specs)))
-    # The points are read and prepared once: both paths below work from this cache.
-    owned = not points.is_cached
+    if partitions is not None:
+        if partitions < 1:
+            raise ValueError("partitions must be positive")
+        data = data.repartition(partitions)
+    # Every iteration reads the points, so they are kept once, by the caller or here.
+    owned = partitions is not None or not points.is_cached
     if owned:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    results: dict[str, KMeansResult] = {}
-    remaining = dict(specs)
     try:
-        if on_iteration is None and all(s.start_iteration == 0 for s in specs.values()):
-            local = _small_groups(data, specs, group_col, features)
-            if local:
-                results.update(_fit_locally(data, {g: specs[g] for g in local}, group_col, features))
-                remaining = {g: s for g, s in specs.items() if g not in local}
-        if remaining:
-            spread = data
-            if group_col is not None and len(remaining) < len(specs):
-                spread = data.filter(F.col(group_col).isin(list(remaining)))
-            if partitions is not None:
-                if partitions < 1:
-                    raise ValueError("partitions must be positive")
-                spread = spread.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
-            elif owned:
-                dim = max(int(np.asarray(s.centers).shape[1]) for s in remaining.values())
-                spread = _right_sized(spread, dim)
-            try:
-                results.update(_lloyd_loop(spread, remaining, group_col, features, on_iteration))
-            finally:
-                if spread is not data:
-                    spread.unpersist()
+        return _lloyd_loop(data, specs, group_col, features, on_iteration)
     finally:
         if owned:
             data.unpersist()
-    return results
-
-
-# Largest point set (estimated bytes) that is fitted whole inside one task.
-LOCAL_FIT_MAX_BYTES = 64 * 1024 * 1024
-
-# Target size of one partition of cached points during a distributed fit.
-TARGET_PARTITION_BYTES = 64 * 1024 * 1024
-
-
-def _point_bytes(rows: int, dim: int) -> int:
-    return rows * (8 * dim + 64)
-
-
-def _small_groups(data, specs, group_col, features) -> set[str]:
-    """Labels whose points are small enough to fit in one task."""
-    if group_col is None:
-        rows = data.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        dim = max(int(np.asarray(s.centers).shape[1]) for s in specs.values())
-        fits = _point_bytes(rows, dim) * max(1, len(specs)) <= LOCAL_FIT_MAX_BYTES
-        return set(specs) if fits else set()
-    sizes = {
-        r["g"]: r["n"]
-        for r in data.groupBy(F.col(group_col).alias("g")).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    return {
-        g
-        for g, spec in specs.items()
-        if _point_bytes(sizes.get(g, 0), int(np.asarray(spec.centers).shape[1])) <= LOCAL_FIT_MAX_BYTES
-    }
-
-
-FIT_ROWS_SCHEMA = (
-    "label string, kind string, cluster_id int, center array<double>, size bigint, "
-    "iterations int, converged boolean, cost_before double, max_shift double, n_empty int"
-)
-
-
-def _fit_locally(data, specs, group_col, features) -> dict[str, KMeansResult]:
-    """Fit every small group inside one task of a single grouped job."""
-    fits_for: dict[str, list[tuple[str, FitSpec]]] = {}
-    if group_col is None:
-        fits_for[""] = list(specs.items())
-        grouped = data.withColumn("_grp", F.lit(""))
-    else:
-        for g, spec in specs.items():
-            fits_for[g] = [(g, spec)]
-        grouped = data.filter(F.col(group_col).isin(list(specs))).withColumnRenamed(group_col, "_grp")
-
-    def run(key, pdf):
-        g = key[0]
-        out = []
-        for label, spec in fits_for[g]:
-            centers = np.asarray(spec.centers, dtype=np.float64)
-            res = fit_matrix(points_matrix(pdf[features], centers.shape[1]), spec)
-            for j, c in enumerate(res.centers):
-                out.append((label, "center", j, c.tolist(), int(res.sizes[j]), res.iterations,
-                            res.converged, None, None, None))
-            for st in res.trace:
-                out.append((label, "trace", None, None, None, st.iteration, None,
-                            st.cost_before, st.max_shift, st.n_empty))
-        return pd.DataFrame(out, columns=[f.split(" ")[0] for f in FIT_ROWS_SCHEMA.split(", ")])
-
-    rows = grouped.groupBy("_grp").applyInPandas(run, FIT_ROWS_SCHEMA).collect()
-    results: dict[str, KMeansResult] = {}
-    by_label: dict[str, list] = {}
-    for r in rows:
-        by_label.setdefault(r["label"], []).append(r)
-    for label, spec in specs.items():
-        found = by_label.get(label)
-        if not found:
-            # No points at all: the same rules applied to an empty set.
-            centers = np.asarray(spec.centers, dtype=np.float64)
-            results[label] = fit_matrix(np.zeros((0, centers.shape[1])), spec)
-            continue
-        centers = sorted((r for r in found if r["kind"] == "center"), key=lambda r: r["cluster_id"])
-        trace = sorted((r for r in found if r["kind"] == "trace"), key=lambda r: r["iterations"])
-        results[label] = KMeansResult(
-            np.asarray([r["center"] for r in centers], dtype=np.float64),
-            np.asarray([r["size"] for r in centers], dtype=np.int64),
-            centers[0]["iterations"],
-            bool(centers[0]["converged"]),
-            [TraceStep(t["iterations"], t["cost_before"], t["max_shift"], t["n_empty"]) for t in trace],
-        )
-    return results
-
-
-def fit_matrix(points: np.ndarray, spec: FitSpec) -> KMeansResult:
-    """Fit one in-memory ``n x d`` point matrix with the same rules as the distributed fit."""
-    centers = np.asarray(spec.centers, dtype=np.float64)
-    result = KMeansResult(centers, np.zeros(len(centers), dtype=np.int64), spec.start_iteration, False)
-    if spec.start_iteration >= spec.max_iter:
-        result.sizes = local_statistics(points, centers).counts
-        return result
-    for iteration in range(spec.start_iteration + 1, spec.max_iter + 1):
-        result = _advance(result, local_statistics(points, result.centers), spec, iteration)
-        if result.converged:
-            break
-    return result
 
 
 def _advance(prev: KMeansResult, st: ClusterStats, spec: FitSpec, iteration: int) -> KMeansResult:
@@ -450,25 +318,6 @@ def _advance(prev: KMeansResult, st: ClusterStats, spec: FitSpec, iteration: int
     return KMeansResult(new, counts, iteration, converged, prev.trace + [step])
 
 
-def _right_sized(data: DataFrame, dim: int) -> DataFrame:
-    """Materialize the cached points and merge partitions that are far below the target size.
-
-    Every iteration launches one task per partition, so a small point set
-    left in many tiny partitions pays scheduling cost for nothing; large
-    point sets keep their partitioning.  Merging reads cached blocks and
-    shuffles nothing.  Returns ``data`` itself or a new cached frame that the
-    caller releases.
-    """
-    rows = data.count()
-    parts = data.rdd.getNumPartitions()
-    want = max(1, min(parts, -(-_point_bytes(rows, dim) // TARGET_PARTITION_BYTES)))
-    if want >= parts:
-        return data
-    merged = data.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    merged.count()
-    return merged
-
-
 def _lloyd_loop(data, specs, group_col, features, on_iteration) -> dict[str, KMeansResult]:
     results: dict[str, KMeansResult] = {}
     active: set[str] = set()

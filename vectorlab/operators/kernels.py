@@ -23,10 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on partition count times center values for which the per-partition
-# partial sums are added up on the driver instead of by a Spark aggregation.
-MAX_DIRECT_PARTIAL_VALUES = 2_000_000
-
 STATS_SCHEMA = (
     "grp string, cluster_id int, dim int, total double, n bigint, sse double, max_sq double"
 )
@@ -143,8 +139,8 @@ def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features
     schema = T.StructType(
         list(df.schema.fields)
         + [
-            T.StructField("cluster_id", T.IntegerType(), False),
-            T.StructField("sq_dist", T.DoubleType(), False),
+            T.StructField("cluster_id", T.IntegerType()),
+            T.StructField("sq_dist", T.DoubleType()),
         ]
     )
     dim = centers.shape[1]
@@ -152,39 +148,19 @@ def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             feats = batch.column(features)
-            if feats.null_count:
-                raise ValueError("points must not be null")
-            best, best_sq = nearest(_matrix(feats, dim), centers)
+            # Null points take no part and get a null cluster.
+            known = feats.is_valid()
+            best, best_sq = nearest(_matrix(feats.filter(known), dim), centers)
+            row = pc.if_else(known, pc.subtract(pc.cumulative_sum(known.cast(pa.int64())), 1), None)
+            found = [pa.array(best, pa.int32()).take(row), pa.array(best_sq, pa.float64()).take(row)]
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(best, pa.int32()), pa.array(best_sq, pa.float64())],
+                list(batch.columns) + found,
                 names=list(batch.schema.names) + ["cluster_id", "sq_dist"],
             )
 
     return df.mapInArrow(run, schema)
 
 
-def points_matrix(values, dim: int) -> np.ndarray:
-    """Stack a column of equal-length vectors into an ``n x dim`` matrix.
-
-    Rows are put in lexicographic order, so sums over them, and so a fit,
-    do not depend on the order in which the shuffle delivered them.
-    """
-    if len(values) == 0:
-        return np.zeros((0, dim))
-    if any(len(v) != dim for v in values):
-        raise ValueError(f"a point's length differs from the center length {dim}")
-    mat = np.stack([np.asarray(v, dtype=np.float64) for v in values])
-    return mat[np.lexsort(mat.T[::-1])]
-
-
-def local_statistics(points: np.ndarray, centers: np.ndarray) -> ClusterStats:
-    """The per-cluster statistics of an in-memory point matrix."""
-    acc = _Accumulator(centers)
-    acc.add(points)
-    max_sq = np.where(acc.counts > 0, acc.max_sq, np.nan)
-    return ClusterStats(acc.sums, acc.counts, acc.sse, max_sq)
-
-
 @dataclass
 class ClusterStats:
     """Per-cluster statistics of one group's points against its centers."""
@@ -221,26 +197,20 @@ def cluster_statistics(
     cols = [features] if group_col is None else [group_col, features]
     kernel = _stats_kernel(dict(centers), group_col, features)
     partial = points.select(*cols).mapInArrow(kernel, STATS_SCHEMA)
-    values = sum(c.size for c in centers.values())
-    if points.rdd.getNumPartitions() * values <= MAX_DIRECT_PARTIAL_VALUES:
-        # Few partitions: their partial rows are small enough to add up here,
-        # which saves a shuffle stage per iteration.
-        rows = partial.collect()
-    else:
-        # Partial sums are added in sorted order, so the same partials always
-        # give the same total whatever order the shuffle delivers them in; an
-        # iteration that keeps every assignment then reproduces its centers
-        # exactly, which the epsilon-zero stopping rule relies on.
-        rows = (
-            partial.groupBy("grp", "cluster_id", "dim")
-            .agg(
-                _ordered_sum("total").alias("total"),
-                F.sum("n").alias("n"),
-                _ordered_sum("sse").alias("sse"),
-                F.max("max_sq").alias("max_sq"),
-            )
-            .collect()
+    # Partial sums are added in sorted order, so the same partials always give the
+    # same total whatever order the shuffle delivers them in; an iteration that
+    # keeps every assignment then reproduces its centers exactly, which the
+    # epsilon-zero stopping rule relies on.
+    rows = (
+        partial.groupBy("grp", "cluster_id", "dim")
+        .agg(
+            _ordered_sum("total").alias("total"),
+            F.sum("n").alias("n"),
+            _ordered_sum("sse").alias("sse"),
+            F.max("max_sq").alias("max_sq"),
         )
+        .collect()
+    )
     out = {g: ClusterStats.empty(*c.shape) for g, c in centers.items()}
     for row in rows:
         st = out[row["grp"]]
