@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from vectorlab.plans import clustering, ingest, jobs
-from vectorlab.session import new_work_dir
+from vectorlab.session import make_dirs, new_work_dir
 from vectorlab.sources.sinks import read_text_file
 
 
@@ -116,6 +116,7 @@ def test_merge_replaces_only_the_fitted_datasets(spark):
         CENTERS_TABLE_SCHEMA,
     )
     merge_centers(spark, target, old)
+    make_dirs(spark, f"{target}/v-00000002/_temporary")  # as left by a merge that was stopped
     new = spark.createDataFrame([("a", 0.1, 0, [1.5], 7, t0)], CENTERS_TABLE_SCHEMA)
     latest = spark.read.parquet(merge_centers(spark, target, new))
     got = sorted((r["dataset"], r["cluster_id"], r["center"][0], r["size"]) for r in latest.collect())

@@ -293,7 +293,8 @@ def fit_groups(
     # Every iteration reads the points, so they are kept once, by the caller or here.
     owned = partitions is not None or not points.is_cached
     if owned:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        # In a fixed order, a second run adds the same numbers to the same last digit.
+        data = data.sortWithinPartitions(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _lloyd_loop(data, specs, group_col, features, on_iteration)
     finally:

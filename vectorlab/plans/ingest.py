@@ -78,8 +78,11 @@ def project_dims(
     return vectors.select("file_path", "line_no", project("features", list(dims)).alias("features"))
 
 
-def _distinct_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _distinct_parsed(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
     pl = read_table(spark, tables_dir, "point_lines")
+    if dataset is not None:
+        # Filtered before copies are removed, so that other datasets are neither read nor shuffled.
+        pl = pl.filter(F.col("dataset") == F.lit(dataset))
     lines = src.distinct_lines(pl.select("dataset", "file_path", "line_no", "line", "landed_at"))
     return src.with_parsed(lines)
 
