@@ -117,6 +117,15 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in left.collect()} == {None, 4, 5, 6}
 
 
+def test_short_questions_are_found_inside_texts(spark):
+    asked = ["What is the capital of France?", "¿Cuál es la capital de Francia?", '"Who wrote the first long novel?"']
+    rows = [(i, f"Some words before. {text} And some words after it.") for i, text in enumerate(asked)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = decontamination.find_questions(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, i, 1.0) for i in range(len(asked))}
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block")]
     urls = [

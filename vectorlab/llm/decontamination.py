@@ -27,8 +27,8 @@ _BETWEEN = r"[\s\p{Punct}\u2010-\u2027\u00A1\u00AB\u00BB\u00BF]+"
 
 
 def text_words(text: str | Column) -> Column:
-    """The words and numbers of a text; one empty word at either end is possible."""
-    return F.split(F.coalesce(text, F.lit("")), _BETWEEN)
+    """The words and numbers of a text; punctuation at its ends adds no empty word."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")
 
 
 def template_word(word: Column) -> Column:
