@@ -14,8 +14,8 @@ from vectorlab.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language; texts without a letter go."""
-    return language.with_language(docs).where("lang_pred <> 'und'").select(docs.columns)
+    """Documents whose text is in some language, also an unknown one; texts without a letter go."""
+    return docs.where(language.has_letter("text"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

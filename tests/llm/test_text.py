@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from vectorlab.llm import (
     decontamination,
     language,
@@ -102,6 +103,14 @@ def test_language_of_held_out_texts(spark, sf001):
     assert {r.lang_pred for r in language.with_language(odd.limit(1)).collect()} == {"und"}
 
 
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, sf001):
+    rows = [(1, "Plain words.", None), (2, "Ещё слова", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, documents, sf001)
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_changed_questions_are_found(spark):
     asked = "Tom has 3 apples and gives 2 apples to Joe. How many apples does Tom have after 3 days?"
     rows = [

@@ -150,6 +150,12 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes]) -> dict[str, np.ndar
     return {row.lang: np.array(row.chance) for row in sorted(rows, key=lambda r: r.lang)}
 
 
+def has_letter(text: str | Column) -> Column:
+    """Whether a text has a letter, without which it is in no language; false for null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: list[bytes]) -> Column:
     """``struct<lang_pred string, score double>`` for each whole text.
 
@@ -212,8 +218,7 @@ def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: l
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     if not languages:
         return unknown
-    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(readable, judge(F.lower(text))).otherwise(unknown)
+    return F.when(has_letter(text), judge(F.lower(text))).otherwise(unknown)
 
 
 def held_out() -> Column:
