@@ -135,6 +135,21 @@ def test_short_questions_are_found_inside_texts(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(i, i, 1.0) for i in range(len(asked))}
 
 
+def test_long_passages_of_questions_are_found(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    words[14:18] = ["Tom", "Joe", "Ann", "Ben"]
+    rows = [
+        (1, " ".join(["before", *words[7:52], "after"])),
+        (2, " ".join(w for i in range(0, 59, 10) for w in [*words[i : i + 9], "other"])),
+        (3, " ".join(["before", *words[:8], "after"])),
+        (4, " ".join(["before", *words[7:52], "after"]).replace("Tom Joe Ann Ben", "tom joe ann ben")),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_questions(documents, benchmark).collect()
+    assert {(r.doc_id, r.n_windows, r.n_found) for r in found} == {(1, 55, 39), (4, 55, 41)}
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x/", "block"), ("a.org", "/x/y", "allow"), ("b.a.org", "/", "block")]
     urls = [

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 WINDOW, PLAIN_WORDS = 5, 2
 #: Share of a question's windows that a document must have.
 LEAST_SHARE = 0.8
+#: Windows in a row that are enough whatever their share; together they span 13 words or more.
+LONG_RUN = 9
 #: Rows up to which the smaller side of a join is sent to all executors.
 BROADCAST_ROWS = 500_000
 
@@ -67,27 +69,32 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark questions.
 
     Returns ``doc_id, item_id, n_windows, n_found, share`` for every pair with at least
-    ``LEAST_SHARE`` of the question's windows. A question of fewer than five words, or of
-    little more than slots, has no windows and is not found; null texts count as empty,
-    rows without an id are passed over, and repeated rows count once.
+    ``LEAST_SHARE`` of the question's windows, or with ``LONG_RUN`` of them in a row: a long
+    passage gives a question away even when the rest is missing. A question of fewer than
+    five words, or of little more than slots, has no windows and is not found; null texts
+    count as empty, rows without an id are passed over, and repeated rows count once.
     """
-    asked = benchmark.where("item_id is not null").select("item_id", "text")
+    asked = benchmark.where("item_id is not null").select("item_id", "text", F.lit(True).alias("written"))
     # Copies in small letters show no names; the few questions are put in both forms.
-    asked = asked.unionByName(asked.withColumn("text", F.lower("text")))
-    items = _windows(asked.select("item_id", text_words("text").alias("words")), "item_at").select(
-        "item_id", "item_at", "hash", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words")
+    asked = asked.unionByName(asked.select("item_id", F.lower("text").alias("text"), F.lit(False).alias("written")))
+    items = _windows(asked.select("item_id", "written", text_words("text").alias("words")), "item_at").select(
+        "item_id", "item_at", "written", "hash", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words")
     )
     plain = F.size(F.filter("item_words", lambda w: ~_is_slot(w)))
-    items = items.where(plain >= PLAIN_WORDS).distinct().checkpoint()
+    # A run passes over windows of little more than slots, as no document is compared with those.
+    counted = F.max("written").over(Window.partitionBy("item_id", "item_at"))
+    place = F.dense_rank().over(Window.partitionBy("item_id", "counted").orderBy("item_at"))
+    items = items.where(plain >= PLAIN_WORDS).withColumn("counted", counted)
+    items = items.withColumn("place", F.when(F.col("counted"), place)).drop("written", "counted").distinct().checkpoint()
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     hashes = _windows(texts.select("doc_id", text_words("text").alias("words")), "doc_at").drop("words")
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     met = hashes.join(_sized(items), "hash")
     by_document = (
         met.groupBy("doc_id", "item_id")
-        .agg(F.collect_set(F.struct("doc_at", "item_at", "item_words")).alias("met"), F.countDistinct("item_at").alias("n"))
+        .agg(F.collect_set(F.struct("doc_at", "item_at", "place", "item_words")).alias("met"), F.countDistinct("item_at").alias("n"))
         .join(_sized(sizes.checkpoint()), "item_id")
-        .where(F.col("n") >= LEAST_SHARE * F.col("n_windows"))
+        .where((F.col("n") >= LEAST_SHARE * F.col("n_windows")) | (F.col("n") >= LONG_RUN))
         .drop("n")
         .checkpoint()
     )
@@ -95,7 +102,7 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Only documents that may hold a question are read again, for what fills their slots.
     again = texts.join(_sized(by_document), "doc_id").withColumn("words", text_words("text"))
     window = again.select("doc_id", "item_id", "n_windows", "words", F.explode("met").alias("met")).select(
-        "doc_id", "item_id", "n_windows", "met.item_at", (F.col("met.doc_at") - F.col("met.item_at")).alias("shift"),
+        "doc_id", "item_id", "n_windows", "met.item_at", "met.place", (F.col("met.doc_at") - F.col("met.item_at")).alias("shift"),
         F.arrays_zip(
             F.transform("met.item_words", F.lower).alias("asked"),
             F.transform(F.slice("words", F.col("met.doc_at") + 1, WINDOW), F.lower).alias("given"),
@@ -106,14 +113,22 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = ["doc_id", "item_id", "shift", "slot.asked"]
     times = F.count("*").over(Window.partitionBy(*asked, "slot.given"))
     agreed = slots.withColumn("times", times).withColumn("most", F.max("times").over(Window.partitionBy(*asked)))
-    consistent = agreed.groupBy("doc_id", "item_id", "n_windows", "shift", "item_at").agg(
+    consistent = agreed.groupBy("doc_id", "item_id", "n_windows", "shift", "item_at", "place").agg(
         F.bool_and(F.col("slot").isNull() | (F.col("times") == F.col("most"))).alias("agrees")
     )
-    found = consistent.where("agrees").groupBy("doc_id", "item_id", "n_windows")
+    # Within a run, place and row number grow together.
+    shifted = ["doc_id", "item_id", "shift"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*shifted).orderBy(F.asc_nulls_last("place")))
+    runs = consistent.where("agrees").withColumn("run", F.when(F.col("place").isNotNull(), run))
+    runs = runs.withColumn("in_run", F.count("place").over(Window.partitionBy(*shifted, "run")))
+    found = runs.groupBy("doc_id", "item_id", "n_windows").agg(
+        F.countDistinct("item_at").alias("n_found"), F.max("in_run").alias("longest")
+    )
     share = F.col("n_found") / F.col("n_windows")
     return (
-        found.agg(F.countDistinct("item_at").alias("n_found")).withColumn("share", share)
-        .where(F.col("share") >= LEAST_SHARE)
+        found.withColumn("share", share)
+        .where((F.col("share") >= LEAST_SHARE) | (F.col("longest") >= LONG_RUN))
+        .drop("longest")
     )
 
 
