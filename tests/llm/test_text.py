@@ -87,7 +87,13 @@ def test_personal_data_as_written():
         ("to joe [at] example [dot] com", "joe [at] example [dot] com"),
         ("see joе@example.com", "joе@example.com"),
         ("call plus one two one two five five five oh one two three", "plus one two one two five five five oh one two three"),
+        ("escriba a nombre (arroba) dominio.es hoy", "nombre (arroba) dominio.es"),
+        ("write to joe ( at ) example.com now", "joe ( at ) example.com"),
+        ("ask anna [at] firma [dot] cz today", "anna [at] firma [dot] cz"),
+        ("ask anna at firma dot cz today", "anna at firma dot cz"),
+        ("joe [at] example.com point me there", "joe [at] example.com"),
         ("meet at noon dot the i", None),
+        ("look at example.com, 3 @ 4.50", None),
     ],
 )
 def test_disguised_personal_data(text, hidden):

@@ -52,22 +52,27 @@ _NUMBER_WORD = "|".join(sorted(_DIGIT, key=len, reverse=True))
 _SPELLED_RUN = re.compile(rf"\b(?:(?:{_NUMBER_WORD}|[0-9]+)\b[\s,-]*){{7,}}", re.I)
 _NUMBER = re.compile(rf"(?:{_NUMBER_WORD})\b[\s,]*", re.I)
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
-_DOT_WORD = r"(?:dot|punto|punkt|point)"
+_DOT_WORD, _AT_WORD = r"(?:dot|punto|punkt|point)", r"(?:arroba|arobase)"
 _DOT = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}|\s{_DOT_WORD}\s|\.)"
-_AT = rf"(?:{_OPEN}(?:at|@|arroba|arobase){_CLOSE}|\s(?:at|arroba|arobase)\s|\s?@\s?)"
+_AT = rf"(?:{_OPEN}(?:at|@|{_AT_WORD}){_CLOSE}|\s(?:at|{_AT_WORD})\s|\s?@\s?)"
 _ADDRESS = re.compile(
     rf"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]{{1,64}}(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,4}}"
     rf"{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,8}}",
     re.I,
 )
 _SYMBOL = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
-#: Ends of host names that make a written-out address likely; "dot" alone is a common word.
-_TOP = re.compile(
-    r"(?:com|net|org|edu|gov|mil|int|info|biz|io|ai|app|dev|co|uk|us|eu|de|fr|es|it|nl|ch|at|be"
-    r"|pt|mx|ar|br|ca|au|jp|cn|in|ru|pl|se|no|dk|fi)$",
-    re.I,
+#: Every way to write an at or a dot that is a disguise by itself; " at " alone is a common word.
+_DISGUISE = re.compile(
+    rf"[\[({{<]\s?(?:at|{_AT_WORD}|{_DOT_WORD}|[@.])\s?[\])}}>]|\s(?:{_AT_WORD}|{_DOT_WORD})\s|\s@|@\s", re.I
+)
+_BARE_WORD = re.compile(r"\s[a-z]+\s", re.I)
+#: Ends of host names after bare words, which are common in prose: country codes that are English words are left out.
+_KNOWN_ENDS = frozenset(
+    "com net org edu gov mil int info biz io ai app dev co uk us eu de fr es it nl ch at be pt mx ar br ca au jp cn in "
+    "ru pl se no dk fi ac ae af al ao az ba bd bg bh bo by bz cd cl cm cr cu cy cz dz ec ee eg et ge gh gr gt hk hn hr "
+    "ht hu ie il iq ir jm jo ke kg kh kr kw kz lb li lk lt lu lv ly mc md mg mk ml mm mn mt mu mv mz na ne ng ni np nz "
+    "om pe pg ph pk pr py qa re ro rs rw sa sg si sk sn su sv sy th tn tr tt tv tw tz ua ug uy uz ve vn ye za zm zw".split()
 )
-_HINTS = ("dot", "punto", "punkt", "point", "(at", "[at", "{at", "<at", "[.", "(.", "{.", " @", "@ ", "[@", "(@")
 
 Span = tuple[int, int, str]
 
@@ -147,6 +152,21 @@ def _undo_look_alikes(text: str) -> str:
     return text.translate({ord(c): _plain_character(c) for c in unusual}) if unusual else text
 
 
+def _address_symbols(address: str) -> list[re.Match]:
+    """What stands for ``@`` and ``.`` in a disguised address, up to its last likely ending."""
+    symbols = list(_SYMBOL.finditer(address))
+    at = next(i for i, s in enumerate(symbols) if s["at"])
+    stop = len(address)
+    for last in range(len(symbols) - 1, at, -1):
+        end = address[symbols[last].end() : stop].lower()
+        bare = any(_BARE_WORD.fullmatch(s[0]) for s in symbols[at : last + 1])
+        if end in _KNOWN_ENDS if bare else len(end) > 1 and (end.isalpha() or end.startswith("xn--")):
+            kept = symbols[: last + 1]
+            return kept if any(_DISGUISE.search(s[0]) for s in kept) else []
+        stop = symbols[last].start()
+    return []
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only once disguises are undone, as spans of the source."""
     source = Rewritten(_undo_look_alikes(text))
@@ -160,13 +180,12 @@ def disguised_spans(text: str) -> list[Span]:
             ]
         )
         source.replace([(*m.span(), "+") for m in re.finditer(r"\bplus\s(?=[0-9])", source.text, re.I)])
-    if any(hint in lower for hint in _HINTS):
+    if _DISGUISE.search(source.text):
         source.replace(
             [
                 (m.start() + s.start(), m.start() + s.end(), "@" if s["at"] else ".")
                 for m in _ADDRESS.finditer(source.text)
-                if re.search(rf"{_DOT_WORD}\b|[\[({{<]|\s@|@\s", m[0], re.I) and _TOP.search(m[0])
-                for s in _SYMBOL.finditer(m[0])
+                for s in _address_symbols(m[0])
             ]
         )
     if source.text == text:
