@@ -92,6 +92,13 @@ def test_personal_data_as_written():
         ("ask anna [at] firma [dot] cz today", "anna [at] firma [dot] cz"),
         ("ask anna at firma dot cz today", "anna at firma dot cz"),
         ("joe [at] example.com point me there", "joe [at] example.com"),
+        ("host 192[.]168[.]1[.]10 is down", "192[.]168[.]1[.]10"),
+        ("host 192 dot 168 dot 1 dot 10 is down", "192 dot 168 dot 1 dot 10"),
+        ("host one nine two dot one six eight dot one dot one zero is down", "one nine two dot one six eight dot one dot one zero"),
+        ("use eight dot eight dot eight dot eight now", "eight dot eight dot eight dot eight"),
+        ("call +1 five five five 123 4567 now", "+1 five five five 123 4567"),
+        ("call +1 (five five five) 123 four five six seven now", "+1 (five five five) 123 four five six seven"),
+        ("one of 2 point 5 or 300 dot 1 dot 1 dot 1", None),
         ("meet at noon dot the i", None),
         ("look at example.com, 3 @ 4.50", None),
     ],

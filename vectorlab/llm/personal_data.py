@@ -49,8 +49,6 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBER_WORD = "|".join(sorted(_DIGIT, key=len, reverse=True))
-_SPELLED_RUN = re.compile(rf"\b(?:(?:{_NUMBER_WORD}|[0-9]+)\b[\s,-]*){{7,}}", re.I)
-_NUMBER = re.compile(rf"(?:{_NUMBER_WORD})\b[\s,]*", re.I)
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
 _DOT_WORD, _AT_WORD = r"(?:dot|punto|punkt|point)", r"(?:arroba|arobase)"
 _DOT = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}|\s{_DOT_WORD}\s|\.)"
@@ -60,6 +58,15 @@ _ADDRESS = re.compile(
     rf"{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,8}}",
     re.I,
 )
+# Spelled digits and groups of digits with what may stand between them in a number or an IP address.
+_SPELLED_RUN = re.compile(
+    rf"\b(?:(?:{_NUMBER_WORD}|[0-9]++)\b(?:[\s,().\[\]{{}}<>-]|{_DOT_WORD}\b)*+){{2,}}+", re.I
+)
+_NUMBER = re.compile(rf"\b(?P<word>{_NUMBER_WORD})\b(?:[\s,]+(?=(?:{_NUMBER_WORD}|[0-9]+)\b))?", re.I)
+#: Digits that a spelled run must have; one with the dots of an IP address needs no more than those.
+LEAST_DIGITS = 7
+_HIDDEN_IP = re.compile(rf"(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3}}", re.I)
+_DOTS = re.compile(_DOT, re.I)
 _SYMBOL = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 #: Every way to write an at or a dot that is a disguise by itself; " at " alone is a common word.
 _DISGUISE = re.compile(
@@ -152,6 +159,17 @@ def _undo_look_alikes(text: str) -> str:
     return text.translate({ord(c): _plain_character(c) for c in unusual}) if unusual else text
 
 
+def _spelled_digits(text: str) -> Iterator[tuple[int, int, str]]:
+    """Spelled digits of runs that are long enough for a number or an IP address."""
+    for run in _SPELLED_RUN.finditer(text):
+        words = list(_NUMBER.finditer(run[0]))
+        if words and (
+            len(words) + sum(c.isdigit() for c in run[0]) >= LEAST_DIGITS or len(_DOTS.findall(run[0])) >= 3
+        ):
+            for word in words:
+                yield run.start() + word.start(), run.start() + word.end(), _DIGIT[word["word"].lower()]
+
+
 def _address_symbols(address: str) -> list[re.Match]:
     """What stands for ``@`` and ``.`` in a disguised address, up to its last likely ending."""
     symbols = list(_SYMBOL.finditer(address))
@@ -170,17 +188,17 @@ def _address_symbols(address: str) -> list[re.Match]:
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only once disguises are undone, as spans of the source."""
     source = Rewritten(_undo_look_alikes(text))
-    lower = source.text.lower()
-    if not _DIGIT.keys().isdisjoint(re.split(r"[\s,-]+", lower)):
+    if not _DIGIT.keys().isdisjoint(re.split(r"[\s,().\[\]{}<>-]+", source.text.lower())):
+        source.replace(list(_spelled_digits(source.text)))
+        source.replace([(*m.span(), "+") for m in re.finditer(r"\bplus\s(?=[0-9])", source.text, re.I)])
+    if _DISGUISE.search(source.text):
         source.replace(
             [
-                (m.start() + n.start(), m.start() + n.end(), _DIGIT[n[0].rstrip(", \t\r\n\f\v").lower()])
-                for m in _SPELLED_RUN.finditer(source.text)
-                for n in _NUMBER.finditer(m[0])
+                (m.start() + s.start(), m.start() + s.end(), ".")
+                for m in _HIDDEN_IP.finditer(source.text)
+                for s in _DOTS.finditer(m[0])
             ]
         )
-        source.replace([(*m.span(), "+") for m in re.finditer(r"\bplus\s(?=[0-9])", source.text, re.I)])
-    if _DISGUISE.search(source.text):
         source.replace(
             [
                 (m.start() + s.start(), m.start() + s.end(), "@" if s["at"] else ".")
