@@ -9,6 +9,9 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from hypothesis import given
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from vectorlab.llm import (
@@ -26,7 +29,8 @@ from vectorlab.llm import (
 def texts():
     """Made-up strings that mix letters, marks, numbers, stops and white space."""
     rng = random.Random(2)
-    parts = [*" .,\n\t'-_a1é²٣b", "  ", "中", "́", "'s", " the", "don't", " it", "\r\n", "<|endoftext|>", "😀"]
+    parts = [*" .,\n\t'-_a1é²٣b×÷", "  ", "中", "́", "'s", " the", "don't", " it", "\r\n", "<|endoftext|>", "😀"]
+    parts += ["\n\n", " \n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "é", "ж", "ğ.", "é,"]
     return ["", " ", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)), "long word. " * 150_000]
 
 
@@ -48,11 +52,31 @@ def test_offsets_cover_split_characters():
     assert token_codec.character_spans("aéb", [0, 1, 2, 3], table) == [(0, 1), (1, 2), (1, 2), (2, 3)]
 
 
+def test_token_files_hold_what_the_library_encodes(spark, texts, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    rows = [(3 * i, text) for i, text in enumerate(texts)] + [(7, None), (9, "a second row with this id"), (None, "no id")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    token_files.write_token_files(documents, f"{tmp_path}/ids", definition, end_id=50_256)
+    found = token_files.read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0], r[1] or ""))
+    assert [r.doc_id for r in found] == [i for i, _ in ordered]
+    start = 0
+    for row, (_, text) in zip(found, ordered):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 50_256]
+        assert np.frombuffer(row.ids, "<u4").tolist() == ids
+        assert (row.start, row.n_tokens) == (start, len(ids))
+        start += len(ids)
+    token_files.write_token_files(documents.limit(0), f"{tmp_path}/none", definition)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
 @pytest.mark.parametrize("sizes", [[1], [5, 1, 1, 900], [1] * 700, list(range(1, 600))])
 def test_boundaries(sizes):
     ends = np.cumsum(sizes)
     read = token_files.Boundaries(token_files.pack_boundaries(ends))
-    assert read.all().tolist() == ends.tolist()
     assert [read.select(i) for i in range(len(ends))] == ends.tolist()
 
 
@@ -107,6 +131,21 @@ def test_disguised_personal_data(text, hidden):
     assert [text[a:b] for a, b, _, plain in personal_data.all_spans(text) if not plain] == ([hidden] if hidden else [])
 
 
+@pytest.mark.parametrize("word", ["fıve", "FİVE", "five"])
+def test_other_forms_of_letters_in_spelled_numbers(word):
+    text = f"tel {word} ſix five one two three four five"  # a made-up number
+    assert [text[a:b] for a, b, *_ in personal_data.disguised_spans(text)] == []
+    text = f"tel plus {word} ſix five one two three four five six"
+    assert [text[a:b] for a, b, *_ in personal_data.disguised_spans(text)] == [text[4:]]
+
+
+@given(st.lists(st.sampled_from([*"fıveſİK@.+ [(", "six", " one", " dot ", " at ", "plus ", "1"]) | st.characters(), max_size=40))
+def test_personal_data_in_any_text(parts):
+    text = "".join(parts)
+    for start, stop, *_ in personal_data.all_spans(text):
+        assert 0 <= start < stop <= len(text)
+
+
 def test_language_of_held_out_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     judged = language.with_language(documents).where("held_out").select("lang", "lang_pred").collect()
@@ -124,6 +163,23 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, sf001):
     assert {r.doc_id for r in kept.collect()} == {1, 2}
 
 
+def test_pipeline_runs_to_token_ids(spark, sf001, tmp_path):
+    asked = "Tom has 3 apples and gives 2 apples to Joe. How many apples does Tom have after 3 days?"
+    words = [f"word{i}" for i in range(60)]
+    rows = [
+        (1, " ".join(words), "en", 1), (2, "  ".join(words), "en", 1), (3, " ".join([*words[:58], "x"]), None, 1),
+        (4, "So. " + asked, "en", 1), (5, "12 !", "en", 1), (6, None, None, 1), (7, "Quite another text.", None, 1),
+    ]
+    columns = "doc_id long, text string, lang string, keep_id int"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {1, 7}
+    ranks = subwords.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    same = tiktoken.Encoding("same", pat_str=subwords.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert found[7] == same.encode_ordinary("Quite another text.")
+
+
 def test_changed_questions_are_found(spark):
     asked = "Tom has 3 apples and gives 2 apples to Joe. How many apples does Tom have after 3 days?"
     rows = [

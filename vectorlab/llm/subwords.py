@@ -1,4 +1,4 @@
-"""Byte-level BPE with the tokenizers library, one small encoder per task.
+"""Byte-level BPE with the tokenizers library, one encoder per Python worker.
 
 Files of merges or ranks are read where the job is started and travel with the
 task, so executors need no copy of them. Text repeats most of its words, and no token of
@@ -11,11 +11,14 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
-from array import array
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+
+from vectorlab.llm.rolling import texts
 
 #: How the rank files' vocabulary cuts text before byte pairs are merged.
 SPLIT_PATTERN = (
@@ -24,10 +27,10 @@ SPLIT_PATTERN = (
 
 #: Words whose ids an encoder keeps before it starts anew.
 MAX_KNOWN_WORDS = 400_000
-_SLICE = 1 << 20
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-# A stop or comma after anything but a letter or digit, or two white spaces together.
-_UNEVEN = re.compile(r"[.,](?<=[\W_].)|\s(?<=\s\s)|\0")
+#: Longer words are encoded each time they occur.
+MAX_KNOWN_BYTES = 64
+#: Bytes of text that are cut into words at once.
+_GROUP_BYTES = 4 << 20
 
 
 def byte_characters() -> list[str]:
@@ -91,67 +94,117 @@ def token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+# What a byte says about its character: surely no white space, and surely a letter or digit.
+# Some characters of two or three bytes are white space, so their first bytes leave it open.
+_SOLID = np.array([b > 0x20 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+_ALNUM = np.array([b < 0x80 and chr(b).isalnum() or 0xC3 <= b <= 0xC9 or b in (0xD0, 0xD1) for b in range(256)])
+_NOT_LETTERS = (0x97C3, 0xB7C3)  # the signs for times and divided by, as little-endian pairs
+
+
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """Where UTF-8 text can be cut so that no token spans a cut: mostly before each word.
+
+    Cuts lie before a space, line end, stop or comma, and after a single line end.
+    """
+    solid, alnum = _SOLID[text], _ALNUM[text]
+    if len(text) and text.max() >= 0x80:
+        # Later bytes of a character are what its first byte, the nearest one before them, is.
+        later = (text & 0xC0) == 0x80
+        for step in (3, 2, 1):
+            at = np.flatnonzero(later[step:] & (text[:-step] >= 0xC0)) + step
+            solid[at], alnum[at] = solid[at - step], alnum[at - step]
+        pairs = text[:-1].astype(np.uint16) | text[1:].astype(np.uint16) << 8
+        for sign in _NOT_LETTERS:
+            alnum[np.flatnonzero(pairs == sign) + 1] = False
+    newline = text == 0x0A
+    cut = np.zeros(len(text), dtype=bool)
+    cut[1:] = ((text[1:] == 0x20) | newline[1:]) & solid[:-1]
+    cut[1:] |= ((text[1:] == 0x2C) | (text[1:] == 0x2E)) & alnum[:-1]
+    cut[2:] |= newline[1:-1] & solid[2:] & solid[:-2]
+    cut[:1] = True
+    return cut
+
+
 class WordEncoder:
-    """Encodes texts to ids packed as native integers of one array type code."""
+    """Encodes many texts at once, each distinct word once for as long as it is known."""
 
-    def __init__(self, definition: str, code: str = "i") -> None:
+    def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.code = code
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.sizes = np.array([len(t) for t in token_bytes(definition)])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, long ones slice by slice."""
-        if len(text) <= _SLICE:
-            return self._encode(text)
-        return b"".join(map(self._encode, _slices(text)))
-
-    def _encode(self, text: str) -> bytes:
-        words = _words(text)
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > MAX_KNOWN_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; those that no token can join are encoded as one text."""
-        apart = [w for w in words if len(w) > 1 and w[0] == " " and w[1].isalnum() and w[-1].isalnum()]
-        others = list(set(words).difference(apart))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = array(self.code, found.ids).tobytes()
+    def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a string column, for some texts at a time: all ids, and how many each text has.
+
+        A null text counts as empty.
+        """
+        group, held = [], 0
+        for text in texts(column):
+            group.append(text)
+            held += len(text)
+            if held >= _GROUP_BYTES:
+                yield self._encode(group)
+                group, held = [], 0
+        if group:
+            yield self._encode(group)
+
+    def _encode(self, group: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        text = np.concatenate(group)
+        first = np.cumsum([0, *map(len, group)])
+        if not len(text):
+            return np.zeros(0, np.int32), np.zeros(len(group), np.int64)
+        cut = word_starts(text)
+        cut[first[first < len(text)]] = True
+        starts = np.flatnonzero(cut)
+        offsets = pa.py_buffer(np.append(starts, len(text)))
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(text)])
+        words = words.dictionary_encode()
+        found = self._ids(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), np.int32)
+        # Each word's ids, one after another.
+        which = words.indices.to_numpy()
+        count = sizes[which]
+        ends = np.cumsum(count)
+        shift = (np.cumsum(sizes) - sizes)[which] - (ends - count)
+        total = np.append(0, ends)[np.searchsorted(starts, first)]
+        return ids[np.repeat(shift, count) + np.arange(ends[-1])], np.diff(total)
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        new = [w for w in words if w not in self.known]
+        learned = dict(zip(new, self._learn([w.decode() for w in new])))
+        found = [learned[w] if w in learned else self.known[w] for w in words]
+        if len(self.known) + len(new) > MAX_KNOWN_WORDS:
+            self.known.clear()
+        self.known.update((w, ids) for w, ids in learned.items() if len(w) <= MAX_KNOWN_BYTES)
+        return found
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of new words; those that no token can join are encoded as one text."""
+        joined = [len(w) > 1 and w[0] == " " and w[1].isalnum() and w[-1].isalnum() for w in words]
+        apart = [w for w, j in zip(words, joined) if j]
+        others = [w for w, j in zip(words, joined) if not j]
+        encode = lambda rows: self.tokenizer.encode_batch_fast(rows, add_special_tokens=False)
+        separate = iter([np.array(e.ids, np.int32).tobytes() for e in encode(others)])
         if apart:
-            text = "".join(apart)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-            sizes = map(len, apart) if text.isascii() else (len(w.encode()) for w in apart)
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(sizes))) + 1
-            raw, width = ids.astype(self.code).tobytes(), array(self.code).itemsize
-            start = 0
-            for word, end in zip(apart, (ends * width).tolist()):
-                self.known[word] = raw[start:end]
-                start = end
-
-
-def _words(text: str) -> list[str]:
-    """A text in parts that no token spans: mostly single words, stops and line ends."""
-    if _UNEVEN.search(text):
-        return _CUT.split(text)
-    for mark, cut in ((" ", "\0 "), (",", "\0,"), (".", "\0."), ("\n", "\0\n\0")):
-        text = text.replace(mark, cut)
-    return text.split("\0")
-
-
-def _slices(text: str) -> Iterator[str]:
-    """Parts of a long text, cut only where no token can span the cut."""
-    start = 0
-    while start < len(text):
-        cut = _CUT.search(text, start + _SLICE)
-        end = cut.start() if cut else len(text)
-        yield text[start:end]
-        start = end
+            ids = np.array(encode(["".join(apart)])[0].ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in apart])) + 1
+            raw, ends = ids.tobytes(), [0, *(ends * 4).tolist()]
+            together = iter([raw[a:b] for a, b in zip(ends, ends[1:])])
+        return [next(together if j else separate) for j in joined]
+
+
+def worker_encoder(definition: str) -> WordEncoder:
+    """This Python worker's encoder, which still knows the words of the tasks before.
+
+    Functions reach a worker anew with every task, and so would a variable of this module;
+    what hangs on a module that the worker has by itself stays.
+    """
+    kept = sys.modules.setdefault("vectorlab_worker", ModuleType("vectorlab_worker")).__dict__
+    if kept.get("definition") != definition:
+        kept.update(definition=definition, encoder=WordEncoder(definition))
+    return kept["encoder"]

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlab.llm.subwords import (
-    WordEncoder,
     definition_from_ranks,
     read_ranks,
     token_bytes,
+    worker_encoder,
 )
 
 
@@ -28,13 +28,11 @@ def encode(text: str | Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition)
+        encoder = worker_encoder(definition)
         for batch in batches:
-            packed, ends = bytearray(), [0]
-            for text in batch:
-                packed += encoder.encode(text.as_py() or "")
-                ends.append(len(packed) // 4)
-            values = pa.array(np.frombuffer(packed, dtype=np.int32))
+            found = [(np.zeros(0, np.int32), np.zeros(1, np.int64)), *encoder.encode(batch)]
+            ends = np.cumsum(np.concatenate([sizes for _, sizes in found]))
+            values = pa.array(np.concatenate([ids for ids, _ in found]))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return ids(text)
@@ -76,12 +74,13 @@ def with_offsets(text: str | Column, definition: str) -> Column:
 
     @F.arrow_udf("array<struct<id:int,start:int,stop:int>>")
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, table = WordEncoder(definition), token_bytes(definition)
+        encoder, table = worker_encoder(definition), token_bytes(definition)
         kind = pa.list_(pa.struct([("id", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
         for batch in batches:
             rows = []
-            for text in batch.to_pylist():
-                ids = np.frombuffer(encoder.encode(text or ""), dtype=np.int32).tolist()
+            texts = iter(batch.to_pylist())
+            each = (part for ids, sizes in encoder.encode(batch) for part in np.split(ids, np.cumsum(sizes)[:-1]))
+            for ids, text in zip(map(np.ndarray.tolist, each), texts):
                 rows.append(
                     [
                         {"id": i, "start": a, "stop": b}

@@ -20,11 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorlab.llm.subwords import WordEncoder
+from vectorlab.llm.subwords import worker_encoder
 from vectorlab.session import new_work_dir
 
-#: Ids after which a segment ends with the current document.
-SEGMENT_IDS = 1 << 21
 #: One in so many boundaries has the position of its high bit stored.
 SELECT_STEP = 256
 _HEAD = "<QQB"  # documents, ids, low bits of each end
@@ -60,10 +58,9 @@ class Boundaries:
         self.samples = np.frombuffer(raw[lows : lows + 4 * steps].tobytes(), dtype="<u4")
         self.unary = raw[lows + 4 * steps :]
 
-    def _low(self, first: int, count: int) -> np.ndarray:
-        at = np.arange(first * self.low, (first + count) * self.low)
-        bits = (self.lows[at >> 3] >> (at & 7)) & 1
-        return bits.reshape(count, self.low).astype(np.int64) @ (1 << np.arange(self.low))
+    def _low(self, i: int) -> int:
+        at = np.arange(i * self.low, (i + 1) * self.low)
+        return int(((self.lows[at >> 3] >> (at & 7)) & 1).astype(np.int64) @ (1 << np.arange(self.low)))
 
     def select(self, i: int) -> int:
         """The end of document i, found from the nearest stored position."""
@@ -77,12 +74,7 @@ class Boundaries:
         for _ in range(i - seen):
             word &= word - 1
         high = 8 * byte + (word & -word).bit_length() - 1
-        return (high - i << self.low) + int(self._low(i, 1)[0])
-
-    def all(self) -> np.ndarray:
-        """The ends of all documents."""
-        high = np.flatnonzero(np.unpackbits(self.unary, bitorder="little"))[: self.n]
-        return (high - np.arange(self.n) << self.low) + self._low(0, self.n)
+        return (high - i << self.low) + self._low(i)
 
 
 def write_token_files(documents: DataFrame, path: str, definition: str, end_id: int = 0) -> None:
@@ -94,42 +86,28 @@ def write_token_files(documents: DataFrame, path: str, definition: str, end_id:
     from tokenizers import Tokenizer
 
     wide = max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) > 1 << 16
-    code = "I" if wide else "H"
+    code = "<u4" if wide else "<u2"
+    kind = pa.schema(
+        [
+            ("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()), ("id_bytes", pa.int32()),
+            ("doc_ids", pa.list_(pa.int64())), ("boundaries", pa.binary()), ("ids", pa.binary()),
+        ]
+    )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition, code)
-        size = 4 if wide else 2
-        end = int(end_id).to_bytes(size, "little")
+        encoder = worker_encoder(definition)
         part, first = TaskContext.get().partitionId(), 0
-        names, packed, held = [], [], 0
-
-        def segment() -> pa.RecordBatch:
-            ends = np.cumsum([len(x) // size for x in packed], dtype=np.int64)
-            row = {
-                "part": part, "first_id": first, "n_ids": int(ends[-1]), "id_bytes": size,
-                "doc_ids": list(names), "boundaries": pack_boundaries(ends), "ids": b"".join(packed),
-            }
-            return pa.RecordBatch.from_pylist([row], schema=kind)
-
-        kind = pa.schema(
-            [
-                ("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()),
-                ("id_bytes", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                ("boundaries", pa.binary()), ("ids", pa.binary()),
-            ]
-        )
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packed.append(encoder.encode(text.as_py() or "") + end)
-                names.append(name)
-                held += len(packed[-1]) // size
-                if held >= SEGMENT_IDS:
-                    yield segment()
-                    first, held = first + held, 0
-                    names.clear()
-                    packed.clear()
-        if names:
-            yield segment()
+            done = 0
+            for ids, sizes in encoder.encode(batch.column(1)):
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                row = {
+                    "part": part, "first_id": first, "n_ids": len(ids), "id_bytes": np.dtype(code).itemsize,
+                    "doc_ids": batch.column(0)[done : done + len(sizes)].to_pylist(),
+                    "boundaries": pack_boundaries(np.cumsum(sizes + 1)), "ids": ids.astype(code).tobytes(),
+                }
+                yield pa.RecordBatch.from_pylist([row], schema=kind)
+                first, done = first + len(ids), done + len(sizes)
 
     ordered = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -155,7 +133,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda name: batch.column(name)[row].as_py()
-                ends = Boundaries(get("boundaries")).all()
+                boundaries = Boundaries(get("boundaries"))
+                ends = np.array([boundaries.select(i) for i in range(boundaries.n)])
                 starts = np.append(0, ends[:-1])
                 ids = np.frombuffer(get("ids"), dtype=f"<u{get('id_bytes')}").astype("<u4")
                 yield pa.RecordBatch.from_arrays(
