@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-#: Cyrillic and Greek letters that look like Latin ones.
+#: Cyrillic and Greek letters that look like Latin ones, and other forms of the Latin i and s.
 LOOK_ALIKES = str.maketrans(
-    "авеіјкмнорсѕтухԁԛԝАВЕІЈКМНОРСЅТУХαεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-    "abeijkmhopcstyxdqwABEIJKMHOPCSTYXaeikvoptuxABEZHIKMNOPTYX",
+    "авеіјкмнорсѕтухԁԛԝАВЕІЈКМНОРСЅТУХαεικνορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧıİſ",
+    "abeijkmhopcstyxdqwABEIJKMHOPCSTYXaeikvoptuxABEZHIKMNOPTYXiIs",
 )
 
 #: Digits spelled out in English, Spanish, French and German.
