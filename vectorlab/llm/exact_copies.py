@@ -108,14 +108,16 @@ def find_copies(documents: DataFrame, digest=sha256, work_dir: str | None = None
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts, all columns unchanged."""
-    kept = find_copies(documents).where("kept").select(F.col("doc_id").alias("keep_id"), "digest")
-    marked = documents.withColumn("_digest", sha256(plain_text()))
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("_digest") == F.col("digest"))
-    once = Window.partitionBy("doc_id", "_digest").orderBy("doc_id")
-    return (
-        marked.join(kept, stays, "left_semi").withColumn("_nth", F.row_number().over(once))
-        .where("_nth = 1").select(documents.columns)
+    # The documents travel as one column, so none of theirs can clash with what is joined.
+    whole = documents.select(
+        F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"), sha256(plain_text()).alias("digest"),
     )
+    kept = find_copies(documents).where("kept").select(F.col("doc_id").alias("keep_id"), F.col("digest").alias("kept_digest"))
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("digest") == F.col("kept_digest"))
+    once = Window.partitionBy("doc_id", "digest").orderBy("doc_id")
+    chosen = whole.join(kept, stays, "left_semi").withColumn("nth", F.row_number().over(once)).where("nth = 1")
+    return chosen.select("row.*")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
