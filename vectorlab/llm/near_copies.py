@@ -29,8 +29,9 @@ from vectorlab.session import new_work_dir
 SKETCH_BITS = 512
 #: Bits of the sketch that pairs of long texts are held against before their shingles.
 WIDE_BITS = 4096
-#: Segments beyond D + 1: a set with at most so many empty ones need not be found by them.
-SPARE_SEGMENTS = 1
+#: Segments beyond D + 1, in percent of D and one more: a set with at most so many empty ones need
+#: not be found by them. Empty segments are equal in unlike texts, so few sets may depend on them.
+SPARE_PERCENT = 15
 _LARGEST = 1 << 31
 #: Ids up to which a list of documents is sent to all executors instead of shuffling texts.
 BROADCAST_IDS = 500_000
@@ -64,12 +65,13 @@ def segment_keys(shingles: np.ndarray, bands: np.ndarray, percent: int) -> np.nd
     keys = []
     for meeting in (band, band + 1):
         differ = 2 * int(bands[min(meeting, len(bands) - 1)]) * (100 - percent) // (100 + percent)
-        count = differ + 1 + SPARE_SEGMENTS
+        spare = 1 + differ * SPARE_PERCENT // 100
+        count = differ + 1 + spare
         # Shingles are sorted by hash, so each segment is a range of them.
         segment = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         names, values = segment[starts], np.bitwise_xor.reduceat(shingles, starts)
-        if count - len(starts) > SPARE_SEGMENTS:
+        if count - len(starts) > spare:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), names)
             names, values = np.append(names, empty), np.append(values, np.zeros(len(empty), np.uint64))
         keys.append(mix(values ^ mix(names, meeting)))
@@ -139,10 +141,13 @@ def _keys(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [segment_keys(shingle_set(t, words), bands, percent).view(np.int64) for t in texts(batch.column(1))]
-            names = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-            if len(names):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(names)], names=["key", "id"])
+            # Few documents at a time, since each has hundreds of keys.
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                keys = [segment_keys(shingle_set(t, words), bands, percent).view(np.int64) for t in texts(part.column(1))]
+                names = np.repeat(part.column(0).to_numpy(), [len(k) for k in keys])
+                if len(names):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(names)], names=["key", "id"])
 
     return documents.select("id", "text").mapInArrow(deal, "key long, id long")
 
