@@ -26,7 +26,8 @@ PIECE_BYTES = 8
 #: Longer words are scored in parts of so many bytes, so that no probability underflows.
 WORD_BYTES = 48
 ITERATIONS = 4
-_GROUP_BYTES = 8 << 20
+#: Bytes of text that are scored at once; arrays over them take some fifty times as much memory.
+_GROUP_BYTES = 2 << 20
 
 
 def piece_vocabulary(model_file: str) -> list[bytes]:
@@ -135,6 +136,7 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes]) -> dict[str, np.ndar
     their text. Each language is fitted in its own task.
     """
     usable = labelled.where("lang is not null and text is not null")
+    usable = usable.select("lang", "text")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
     chosen = usable.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n") < TRAINING_DOCUMENTS * 1_000_000
@@ -161,7 +163,7 @@ def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: l
 
     The score is the language's share of the probability of all languages. A text that
     is null or has no letter gets ``und`` and 0, as does every text when no language was
-    learned.
+    learned. Of equally likely languages, the first by name is given.
     """
     text = F.col(text) if isinstance(text, str) else text
     languages = sorted(model)
@@ -227,7 +229,7 @@ def held_out() -> Column:
 
 
 def with_language(documents: DataFrame, labelled: DataFrame | None = None, model_file: str | None = None) -> DataFrame:
-    """The documents with ``held_out``, ``lang_pred`` and ``score``.
+    """The documents with ``held_out``, ``lang_pred`` and ``score``, in place of columns of these names.
 
     Languages are learned from the rows of ``labelled`` (by default the documents) that
     are not held out. ``model_file`` is a SentencePiece file, by default
