@@ -25,8 +25,10 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-#: Words whose ids an encoder keeps before it starts anew.
-MAX_KNOWN_WORDS = 400_000
+#: Words after which an encoder forgets those that it has not met since the last time.
+MAX_KNOWN_WORDS = 100_000
+#: New words that are encoded at once; the library needs some hundred bytes for each token.
+_LEARNED_AT_ONCE = 20_000
 #: Longer words are encoded each time they occur.
 MAX_KNOWN_BYTES = 64
 #: Bytes of text that are cut into words at once.
@@ -135,6 +137,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.sizes = np.array([len(t) for t in token_bytes(definition)])
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,13 +178,16 @@ class WordEncoder:
         return ids[np.repeat(shift, count) + np.arange(ends[-1])], np.diff(total)
 
     def _ids(self, words: list[bytes]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        learned = dict(zip(new, self._learn([w.decode() for w in new])))
-        found = [learned[w] if w in learned else self.known[w] for w in words]
-        if len(self.known) + len(new) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        self.known.update((w, ids) for w, ids in learned.items() if len(w) <= MAX_KNOWN_BYTES)
-        return found
+        found = {w: self.older[w] for w in words if w in self.older}
+        new = [w for w in words if w not in self.known and w not in found]
+        for start in range(0, len(new), _LEARNED_AT_ONCE):
+            some = new[start : start + _LEARNED_AT_ONCE]
+            found.update(zip(some, self._learn([w.decode() for w in some])))
+        ids = [found[w] if w in found else self.known[w] for w in words]
+        self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_KNOWN_BYTES)
+        if len(self.known) > MAX_KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        return ids
 
     def _learn(self, words: list[str]) -> list[bytes]:
         """The ids of new words; those that no token can join are encoded as one text."""
