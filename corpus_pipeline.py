@@ -14,8 +14,14 @@ from vectorlab.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language, also an unknown one; texts without a letter go."""
-    return docs.where(language.has_letter("text"))
+    """Documents in some language; where ``lang`` is null, the predicted language takes its place.
+
+    Texts without a letter are in no language and go. Where no language could be learned,
+    since no document is labelled, texts stay with a null ``lang``.
+    """
+    judged = language.with_language(docs).where(language.has_letter("text"))
+    lang = F.coalesce("lang", F.nullif(F.col("lang_pred"), F.lit("und")))
+    return judged.withColumn("lang", lang).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
