@@ -21,7 +21,7 @@ finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
 def test_printed_double_reads_back_and_parses(x):
     text = jvm_double_string(x)
     assert float(text) == x or (x == 0.0 and float(text) == 0.0)
-    assert re.fullmatch(NUMBER_TOKEN[1:-1], text)
+    assert re.fullmatch(NUMBER_TOKEN[len(r"\A") : -len(r"\z")], text)
     if 1e-3 <= abs(x) < 1e7:
         assert "E" not in text and "." in text
     elif x != 0.0:

@@ -3,7 +3,7 @@
 A Lloyd iteration needs, for every cluster, the count, coordinate sums and
 squared-distance statistics of the points nearest to it.  The kernel computes
 these per partition with NumPy over Arrow batches and emits at most
-``k * d`` small rows per partition, so points never leave their partition and
+one small row per cluster and partition, so points never leave their partition and
 only the per-cluster partial sums are shuffled and combined by Spark.
 
 Distances are sums of squared differences accumulated left to right, which is
@@ -19,12 +19,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STATS_SCHEMA = (
-    "grp string, cluster_id int, dim int, total double, n bigint, sse double, max_sq double"
+    "grp string, cluster_id int, part int, total array<double>, n bigint, sse double, max_sq double"
+)
+_STATS_ARROW = pa.schema(
+    [
+        ("grp", pa.string()),
+        ("cluster_id", pa.int32()),
+        ("part", pa.int32()),
+        ("total", pa.list_(pa.float64())),
+        ("n", pa.int64()),
+        ("sse", pa.float64()),
+        ("max_sq", pa.float64()),
+    ]
 )
 
 
@@ -72,46 +83,38 @@ class _Accumulator:
         for t in range(d):
             self.sums[:, t] += np.bincount(best, weights=points[:, t], minlength=k)
 
-    def rows(self, group: str) -> dict[str, list]:
-        k, d = self.centers.shape
-        out: dict[str, list] = {c: [] for c in ("grp", "cluster_id", "dim", "total", "n", "sse", "max_sq")}
-        for j in np.nonzero(self.counts)[0]:
-            for t in range(d):
-                out["grp"].append(group)
-                out["cluster_id"].append(int(j))
-                out["dim"].append(t)
-                out["total"].append(float(self.sums[j, t]))
-                first = t == 0
-                out["n"].append(int(self.counts[j]) if first else 0)
-                out["sse"].append(float(self.sse[j]) if first else 0.0)
-                out["max_sq"].append(float(self.max_sq[j]) if first else None)
-        return out
+    def rows(self, group: str, part: int) -> list[dict]:
+        """One row for each cluster that has points."""
+        return [
+            {
+                "grp": group,
+                "cluster_id": int(j),
+                "part": part,
+                "total": self.sums[j].tolist(),
+                "n": int(self.counts[j]),
+                "sse": float(self.sse[j]),
+                "max_sq": float(self.max_sq[j]),
+            }
+            for j in np.nonzero(self.counts)[0]
+        ]
 
 
-def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, features: str):
-    arrow_schema = pa.schema(
-        [
-            ("grp", pa.string()),
-            ("cluster_id", pa.int32()),
-            ("dim", pa.int32()),
-            ("total", pa.float64()),
-            ("n", pa.int64()),
-            ("sse", pa.float64()),
-            ("max_sq", pa.float64()),
-        ]
-    )
+def _rows_by_label(labels: pa.Array) -> dict[str, np.ndarray]:
+    """The positions of each label, found by number instead of comparing strings."""
+    coded = labels.dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    order = np.argsort(codes, kind="stable")
+    ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))
+    return dict(zip(coded.dictionary.to_pylist(), np.split(order, ends[:-1])))
 
+
+def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, features: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[str, _Accumulator] = {}
         for batch in batches:
             feats = batch.column(features)
-            if group_col is None:
-                # Without a group column every center set sees every point.
-                groups = {g: None for g in centers}
-            else:
-                labels = batch.column(group_col).to_numpy(zero_copy_only=False)
-                uniq, inverse = np.unique(labels.astype(object), return_inverse=True)
-                groups = {g: np.nonzero(inverse == i)[0] for i, g in enumerate(uniq)}
+            # Without a group column every center set sees every point.
+            groups = dict.fromkeys(centers) if group_col is None else _rows_by_label(batch.column(group_col))
             for g, idx in groups.items():
                 if g not in centers:
                     raise ValueError(f"no centers were given for group {g!r}")
@@ -120,15 +123,32 @@ def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, feat
                 if acc is None:
                     acc = accs[g] = _Accumulator(centers[g])
                 acc.add(_matrix(part, centers[g].shape[1]))
-        cols: dict[str, list] = {name: [] for name in arrow_schema.names}
-        for g, acc in accs.items():
-            for name, values in acc.rows(g).items():
-                cols[name].extend(values)
-        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+        number = TaskContext.get().partitionId()
+        rows = [row for g, acc in accs.items() for row in acc.rows(g, number)]
+        yield pa.RecordBatch.from_pylist(rows, schema=_STATS_ARROW)
 
     return run
 
 
+def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add rows that follow each other and have one group and cluster."""
+    held = None
+    for batch in batches:
+        done = []
+        for row in batch.to_pylist():
+            row["total"] = np.array(row["total"])
+            if held is not None and (held["grp"], held["cluster_id"]) == (row["grp"], row["cluster_id"]):
+                for name in ("total", "n", "sse"):
+                    held[name] = held[name] + row[name]
+                held["max_sq"] = max(held["max_sq"], row["max_sq"])
+            else:
+                done += [held] if held is not None else []
+                held = row
+        yield pa.RecordBatch.from_pylist(done, schema=_STATS_ARROW)
+    if held is not None:
+        yield pa.RecordBatch.from_pylist([held], schema=_STATS_ARROW)
+
+
 def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features") -> DataFrame:
     """Append ``cluster_id`` and ``sq_dist`` of each row's nearest center, batch by batch.
 
@@ -175,11 +195,6 @@ class ClusterStats:
         return cls(np.zeros((k, d)), np.zeros(k, dtype=np.int64), np.zeros(k), np.full(k, np.nan))
 
 
-def _ordered_sum(col: str):
-    values = F.array_sort(F.collect_list(F.col(col)))
-    return F.aggregate(values, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
 def cluster_statistics(
     points: DataFrame,
     centers: Mapping[str, np.ndarray],
@@ -191,34 +206,18 @@ def cluster_statistics(
     ``centers`` maps a group label (a value of ``group_col``) to a ``k x d``
     array.  Without a group column every center set is measured against all
     points, which lets several fits share one pass.  One Spark job: the kernel
-    runs per partition, Spark combines the partial rows by ``(group, cluster,
-    dim)``, and only ``k * d`` rows per group reach the driver.
+    sends one row per partition and cluster, those of a cluster are added as they
+    arrive, and one row per cluster reaches the driver.
     """
     cols = [features] if group_col is None else [group_col, features]
     kernel = _stats_kernel(dict(centers), group_col, features)
     partial = points.select(*cols).mapInArrow(kernel, STATS_SCHEMA)
-    # Partial sums are added in sorted order, so the same partials always give the
-    # same total whatever order the shuffle delivers them in; an iteration that
-    # keeps every assignment then reproduces its centers exactly, which the
-    # epsilon-zero stopping rule relies on.
-    rows = (
-        partial.groupBy("grp", "cluster_id", "dim")
-        .agg(
-            _ordered_sum("total").alias("total"),
-            F.sum("n").alias("n"),
-            _ordered_sum("sse").alias("sse"),
-            F.max("max_sq").alias("max_sq"),
-        )
-        .collect()
-    )
+    # Partial sums are added in the order of their partitions, so the same points always
+    # give the same total; an iteration that keeps every assignment then reproduces its
+    # centers exactly, which the epsilon-zero stopping rule relies on.
+    ordered = partial.repartition("grp", "cluster_id").sortWithinPartitions("grp", "cluster_id", "part")
     out = {g: ClusterStats.empty(*c.shape) for g, c in centers.items()}
-    for row in rows:
-        st = out[row["grp"]]
-        j, t = row["cluster_id"], row["dim"]
-        st.sums[j, t] += row["total"]
-        if t == 0:
-            st.counts[j] += row["n"]
-            st.sse[j] += row["sse"]
-            prev = st.max_sq[j]
-            st.max_sq[j] = row["max_sq"] if np.isnan(prev) else max(prev, row["max_sq"])
+    for row in ordered.mapInArrow(_add_partials, STATS_SCHEMA).collect():
+        st, j = out[row["grp"]], row["cluster_id"]
+        st.sums[j], st.counts[j], st.sse[j], st.max_sq[j] = row["total"], row["n"], row["sse"], row["max_sq"]
     return out
