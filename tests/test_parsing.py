@@ -62,7 +62,7 @@ def test_profile_vectors(spark):
     "value,text",
     [
         (1.0, "1.0"), (1e-4, "1.0E-4"), (2.5e7, "2.5E7"), (0.001, "0.001"), (1e7, "1.0E7"),
-        (0.0, "0.0"), (-0.0, "0.0"), (-150.0, "-150.0"), (0.1 + 0.2, "0.30000000000000004"),
+        (0.0, "0.0"), (-0.0, "-0.0"), (-150.0, "-150.0"), (0.1 + 0.2, "0.30000000000000004"),
         (1e23, "1.0E23"), (123456.789, "123456.789"), (9.9999e-4, "9.9999E-4"),
     ],
 )

@@ -19,7 +19,6 @@ from vectorlab.functions.vectors import (
     centers_literal,
     is_usable_vector,
     nearest_center,
-    plus_zero,
     project,
     squared_distance,
 )
@@ -39,7 +38,6 @@ __all__ = [
     "nearest_center",
     "parse_line",
     "parse_status",
-    "plus_zero",
     "project",
     "squared_distance",
     "strip_ascii_whitespace",

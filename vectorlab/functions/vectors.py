@@ -105,8 +105,3 @@ def project(col: Column | str, dims: Sequence[int]) -> Column:
             )
         ).cast("array<double>")
     )
-
-
-def plus_zero(col: Column | str) -> Column:
-    """Turn ``-0.0`` into ``0.0`` in an array, leaving every other value alone."""
-    return F.transform(_as_col(col), lambda v: v + F.lit(0.0))

@@ -53,7 +53,7 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     return best, best_sq
 
 
-def _matrix(features: pa.Array, dim: int) -> np.ndarray:
+def matrix(features: pa.Array, dim: int) -> np.ndarray:
     lengths = pc.list_value_length(features)
     if len(features) and (
         pc.min(lengths).as_py() != dim or pc.max(lengths).as_py() != dim
@@ -99,7 +99,7 @@ class _Accumulator:
         ]
 
 
-def _rows_by_label(labels: pa.Array) -> dict[str, np.ndarray]:
+def rows_by_label(labels: pa.Array) -> dict[str, np.ndarray]:
     """The positions of each label, found by number instead of comparing strings."""
     coded = labels.dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
@@ -114,7 +114,7 @@ def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, feat
         for batch in batches:
             feats = batch.column(features)
             # Without a group column every center set sees every point.
-            groups = dict.fromkeys(centers) if group_col is None else _rows_by_label(batch.column(group_col))
+            groups = dict.fromkeys(centers) if group_col is None else rows_by_label(batch.column(group_col))
             for g, idx in groups.items():
                 if g not in centers:
                     raise ValueError(f"no centers were given for group {g!r}")
@@ -122,7 +122,7 @@ def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, feat
                 acc = accs.get(g)
                 if acc is None:
                     acc = accs[g] = _Accumulator(centers[g])
-                acc.add(_matrix(part, centers[g].shape[1]))
+                acc.add(matrix(part, centers[g].shape[1]))
         number = TaskContext.get().partitionId()
         rows = [row for g, acc in accs.items() for row in acc.rows(g, number)]
         yield pa.RecordBatch.from_pylist(rows, schema=_STATS_ARROW)
@@ -170,7 +170,7 @@ def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features
             feats = batch.column(features)
             # Null points take no part and get a null cluster.
             known = feats.is_valid()
-            best, best_sq = nearest(_matrix(feats.filter(known), dim), centers)
+            best, best_sq = nearest(matrix(feats.filter(known), dim), centers)
             row = pc.if_else(known, pc.subtract(pc.cumulative_sum(known.cast(pa.int64())), 1), None)
             found = [pa.array(best, pa.int32()).take(row), pa.array(best_sq, pa.float64()).take(row)]
             yield pa.RecordBatch.from_arrays(

@@ -78,7 +78,7 @@ def project_dims(
     return vectors.select("file_path", "line_no", project("features", list(dims)).alias("features"))
 
 
-def _distinct_parsed(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+def distinct_parsed(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
     pl = read_table(spark, tables_dir, "point_lines")
     if dataset is not None:
         # Filtered before copies are removed, so that other datasets are neither read nor shuffled.
@@ -105,7 +105,7 @@ def point_lines_quarantine(
 ) -> DataFrame:
     """Write every distinct point line that cannot be parsed, with its reason, and return it."""
     path = output_path or new_work_dir(spark, "quarantine")
-    write_table(_quarantine_rows(_distinct_parsed(spark, tables_dir)), path)
+    write_table(_quarantine_rows(distinct_parsed(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -124,7 +124,7 @@ def point_lines_ingest(
     root = new_work_dir(spark, "ingest")
     points_path = output_path or f"{root}/points"
     bad_path = quarantine_path or f"{root}/quarantine"
-    parsed = _distinct_parsed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = distinct_parsed(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = parsed.filter(F.col("status") == F.lit(STATUS_OK)).select(
             "dataset",
@@ -310,7 +310,7 @@ def validate_run_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (dataset, vector length): point count, element-wise sum and mean of valid points."""
-    parsed = _distinct_parsed(spark, tables_dir).filter(F.col("status") == F.lit(STATUS_OK))
+    parsed = distinct_parsed(spark, tables_dir).filter(F.col("status") == F.lit(STATUS_OK))
     points = parsed.select("dataset", F.size("features").alias("dim"), "features")
     counts = points.groupBy("dataset", "dim").agg(F.count(F.lit(1)).alias("n_points"))
     sums = coordinate_sums(points, ["dataset", "dim"], "features")

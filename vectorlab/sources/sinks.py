@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorlab.functions.formatting import jvm_double_string, tab_joined_doubles
-from vectorlab.functions.vectors import plus_zero, project
-from vectorlab.session import list_dir, path_exists, remove_own, rename
+from vectorlab.functions.vectors import project
+from vectorlab.session import list_dir, path_exists, remove_own, rename, replace_file
 
 
 def epsilon_path(path: str, epsilon: float | None) -> str:
@@ -38,7 +38,7 @@ def center_lines(centers: DataFrame, dims: Sequence[int] | None = None) -> DataF
     coordinate beyond a center's length is an error.
     """
     vec = F.col("center") if dims is None else project("center", list(dims))
-    return centers.select("cluster_id", tab_joined_doubles(plus_zero(vec)).alias("value"))
+    return centers.select("cluster_id", tab_joined_doubles(vec).alias("value"))
 
 
 def write_text_file(lines: DataFrame, path: str, order_by: str) -> str:
@@ -91,12 +91,10 @@ def write_center_files(
 ) -> list[str]:
     """Write several centers files in one Spark job; returns the paths written.
 
-    ``exports`` holds ``(centers, path)`` pairs, centers in cluster order.
-    Targets that already exist are skipped, which makes a retried export
-    finish the files a failed attempt did not write.  Each file is staged
-    and renamed into place whole.
+    ``exports`` holds ``(centers, path)`` pairs, centers in cluster order.  Each file
+    is staged and then moved to its path whole, in place of an earlier one.
     """
-    pending = [(i, c, p) for i, (c, p) in enumerate(exports) if not path_exists(spark, p)]
+    pending = [(i, c, p) for i, (c, p) in enumerate(exports)]
     if not pending:
         return []
     rows = [
@@ -108,7 +106,7 @@ def write_center_files(
     staging = f"{pending[0][2]}.__writing-{uuid.uuid4().hex}"
     vec = F.col("center") if dims is None else project("center", list(dims))
     (
-        frame.select("file", "cluster_id", tab_joined_doubles(plus_zero(vec)).alias("value"))
+        frame.select("file", "cluster_id", tab_joined_doubles(vec).alias("value"))
         .repartition("file")
         .sortWithinPartitions("file", "cluster_id")
         .select("file", "value")
@@ -122,8 +120,8 @@ def write_center_files(
             parts = [n for n in list_dir(spark, folder) if n.startswith("part-")]
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-            if rename(spark, f"{folder}/{parts[0]}", target):
-                written.append(target)
+            replace_file(spark, f"{folder}/{parts[0]}", target)
+            written.append(target)
     finally:
         remove_own(spark, staging)
     return written
