@@ -21,7 +21,7 @@ from vectorlab.session import new_work_dir
 from vectorlab.sources.sinks import write_table
 
 
-def _checked_config(spark, tables_dir, inputs):
+def checked_config(spark, tables_dir, inputs):
     cfg = run_config(spark, tables_dir, inputs.dataset)
     if cfg.k is not None and cfg.k != inputs.k:
         raise ValueError(
@@ -35,7 +35,7 @@ def _checked_config(spark, tables_dir, inputs):
 def fit_dataset(spark: SparkSession, tables_dir: str, dataset: str | None = None):
     """Inputs, configuration and k-means result of one dataset."""
     inputs = dataset_inputs(spark, tables_dir, dataset)
-    cfg = _checked_config(spark, tables_dir, inputs)
+    cfg = checked_config(spark, tables_dir, inputs)
     result = km.kmeans_fit(inputs.points, inputs.seeds, cfg.max_iter, cfg.epsilon, cfg.k)
     return inputs, cfg, result
 
@@ -220,7 +220,7 @@ def score_landed_points(spark: SparkSession, tables_dir: str, dataset: str | Non
     """
     name = resolve_dataset(spark, tables_dir, dataset)
     inputs = dataset_inputs(spark, tables_dir, name)
-    cfg = _checked_config(spark, tables_dir, inputs)
+    cfg = checked_config(spark, tables_dir, inputs)
     lines = read_table(spark, tables_dir, "point_lines").filter(F.col("dataset") == F.lit(name))
     bounds = lines.agg(
         F.min(F.unix_micros("landed_at")).alias("lo"), F.max(F.unix_micros("landed_at")).alias("hi")
@@ -271,7 +271,7 @@ def sampled_kmeans_fit(
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     inputs = dataset_inputs(spark, tables_dir, dataset)
-    cfg = _checked_config(spark, tables_dir, inputs)
+    cfg = checked_config(spark, tables_dir, inputs)
     sample = inputs.points.select("features").sample(fraction=fraction, seed=seed)
     result = km.kmeans_fit(sample, inputs.seeds, cfg.max_iter, cfg.epsilon, cfg.k)
     n_sampled = int(np.sum(result.sizes))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from vectorlab.functions.parsing import STATUS_INVALID, STATUS_NULL, STATUS_OK
 from vectorlab.functions.vectors import nearest_center
 from vectorlab.operators.clustering import coordinate_sums
+from vectorlab.operators.kernels import cluster_statistics
 from vectorlab.sources.lines import with_parsed
 from vectorlab.streaming.common import LINE_KEY, OncePerKeySink, SnapshotTable, run_to_completion
 
@@ -248,6 +249,71 @@ def streaming_kmeans(
     return final.select("cluster_id", "center", "n_points", "updates")
 
 
+_DECAY_STATE = "cluster_id int, center array<double>, weight double, day int, n long, total array<double>"
+
+
+def _close_day(center: np.ndarray, weight: np.ndarray, n: np.ndarray, total: np.ndarray, keep: float):
+    """Centers and weights after a day's points, older ones counting ``keep`` times as much."""
+    new = keep * weight + n
+    moved = (keep * weight[:, None] * center + total) / np.where(new > 0, new, 1)[:, None]
+    return np.where(n[:, None] > 0, moved, center), new
+
+
+def streaming_kmeans_decay(
+    stream: DataFrame, seeds: np.ndarray, state_path: str, seen_path: str, checkpoint: str, keep: float = 0.5
+) -> DataFrame:
+    """Move centers day by day as points land, with each day's end fading what came before.
+
+    All points that land on one UTC date go to the nearest center as it stood before that date,
+    ties to the lowest id. A center with weight ``w`` that gets ``m`` points then moves to the
+    mean of those and itself, itself counting ``keep * w`` times; without points it stays, and
+    its weight fades all the same. Points arrive in order of landing; one that comes after its
+    date counts for the date that is open. The state holds the open date's sums apart, so a
+    date may be spread over batches and restarts. Returns ``cluster_id, center, weight`` with
+    the open date applied.
+    """
+    if not 0 <= keep <= 1:
+        raise ValueError("keep must lie between 0 and 1")
+    spark, dim = stream.sparkSession, int(seeds.shape[1])
+    state, seen = SnapshotTable(spark, state_path), OncePerKeySink(spark, seen_path, LINE_KEY)
+
+    def read(snapshot: DataFrame | None):
+        if snapshot is None:
+            k = len(seeds)
+            return seeds, np.zeros(k), None, np.zeros(k, dtype=np.int64), np.zeros(seeds.shape)
+        rows = snapshot.orderBy("cluster_id").collect()
+        column = lambda name: np.array([r[name] for r in rows])
+        return column("center"), column("weight"), rows[0].day, column("n"), column("total")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        center, weight, day, n, total = read(state.before(batch_id))
+        parsed = _parse_batch(batch).where((F.col("status") == STATUS_OK) & (F.size("features") == dim))
+        landed = F.floor(F.unix_micros("landed_at") / (86_400 * 1_000_000)).cast("int").alias("day")
+        new = seen.fresh(parsed, batch_id).select(*LINE_KEY, "file_date", "features", landed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for (date,) in new.select("day").distinct().orderBy("day").collect():
+                if day is not None and date > day:
+                    center, weight = _close_day(center, weight, n, total, keep)
+                    n, total = np.zeros_like(n), np.zeros_like(total)
+                day = date if day is None else max(day, date)
+                found = cluster_statistics(new.where(F.col("day") == date), {"": center})[""]
+                n, total = n + found.counts, total + found.sums
+            rows = [
+                (j, center[j].tolist(), float(weight[j]), day, int(n[j]), total[j].tolist()) for j in range(len(center))
+            ]
+            state.write(spark.createDataFrame(rows, _DECAY_STATE), batch_id)
+            seen.write(new.select(*LINE_KEY, "file_date"), batch_id)
+        finally:
+            new.unpersist()
+
+    run_to_completion(stream, process, checkpoint)
+    center, weight, day, n, total = read(state.latest())
+    if day is not None:
+        center, weight = _close_day(center, weight, n, total, keep)
+    rows = [(j, c.tolist(), float(w)) for j, (c, w) in enumerate(zip(center, weight))]
+    return spark.createDataFrame(rows, "cluster_id int, center array<double>, weight double")
+
+
 _POINT_TYPES = "dataset string, file_path string, line_no bigint, landed_at timestamp, features array<double>, dim int"
 _ASSIGN_TYPES = "file_path string, line_no bigint, cluster_id int, sq_dist double"
 
