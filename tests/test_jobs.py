@@ -135,4 +135,3 @@ def test_many_center_files_in_one_job(spark):
     assert [r["value"] for r in read_text_file(spark, b).collect()] == ["7.0\t8.0"]
     assert write_center_files(spark, [([[0.5, -0.0]], a)]) == [a]
     assert [r["value"] for r in read_text_file(spark, a).collect()] == ["0.5\t-0.0"]
-    assert [r["value"] for r in read_text_file(spark, a).orderBy("line_no").collect()] == ["1.0\t2.0", "4.5\t1.0E-4"]
