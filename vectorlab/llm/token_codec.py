@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vectorlab.llm.subwords import (
     definition_from_ranks,
@@ -38,6 +39,27 @@ def encode(text: str | Column, definition: str) -> Column:
     return ids(text)
 
 
+def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
+    """The token ids of every row: ``doc_id, n_tokens, ids``.
+
+    The same ids as ``encode``, handed on for a few texts at a time, so that no task holds those
+    of a whole Arrow batch.
+    """
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(definition)
+        for batch in batches:
+            done = 0
+            for ids, sizes in encoder.encode(batch.column(1)):
+                ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                columns = [batch.column(0).slice(done, len(sizes)), pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(ids))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids"])
+                done += len(sizes)
+
+    rows = documents.select("doc_id", "text")
+    return rows.mapInArrow(encoded, rows.select("doc_id").schema.add("n_tokens", "long").add("ids", T.ArrayType(T.IntegerType())))
+
+
 def decode(ids: str | Column, definition: str) -> Column:
     """The bytes that an ``array<int>`` of token ids stands for.
 
