@@ -41,8 +41,7 @@ def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document: ``doc_id, n_tokens, ids``."""
-    encoded = docs.select("doc_id", token_codec.encode("text", token_codec.rank_definition()).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return token_codec.encode_documents(docs, token_codec.rank_definition())
 
 
 STAGES = [
