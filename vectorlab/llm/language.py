@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,9 @@ from vectorlab.llm.rolling import texts, word_bounds, word_hashes
 
 #: Documents of each language that the piece probabilities are fitted on, in expectation.
 TRAINING_DOCUMENTS = 400
-#: Longest piece in bytes; it fits one 64-bit integer.
-PIECE_BYTES = 8
-#: Longer words are scored in parts of so many bytes, so that no probability underflows.
-WORD_BYTES = 48
 ITERATIONS = 4
+#: Probabilities within a word are scaled up after so many bytes, so that none underflows.
+RESCALE_BYTES = 16
 #: Bytes of text that are scored at once; arrays over them take some fifty times as much memory.
 _GROUP_BYTES = 2 << 20
 
@@ -33,7 +33,7 @@ _GROUP_BYTES = 2 << 20
 def piece_vocabulary(model_file: str) -> list[bytes]:
     """Lower-case pieces of a SentencePiece file, and every single byte.
 
-    A piece that begins a word begins with a space.
+    A piece that begins a word begins with a space. Runs of spaces, which no word has, are left out.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -41,92 +41,121 @@ def piece_vocabulary(model_file: str) -> list[bytes]:
     written = (model.id_to_piece(i) for i in range(model.vocab_size()) if not model.is_control(i))
     pieces = {p.replace("▁", " ").lower().encode() for p in written}
     single = {bytes([b]) for b in range(256)}
-    return sorted(p for p in pieces | single if 0 < len(p) <= PIECE_BYTES)
-
-
-#: A step of a segmentation: where a piece begins and ends in its word, the words that have
-#: it there, and which piece it is.
-Step = tuple[int, int, np.ndarray, np.ndarray]
+    return sorted(p for p in pieces | single if p and b" " not in p[1:])
 
 
 def piece_tables(pieces: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, all beginnings of pieces as sorted integers, with the piece or -1."""
+    """For each length, the beginnings of pieces and which piece each of them is, or -1.
+
+    A beginning is told by the place of its own beginning in the table before, times 256,
+    plus its last byte; so tables are sorted, and pieces may be of any length.
+    """
     numbers = {piece: i for i, piece in enumerate(pieces)}
-    tables = []
-    for size in range(1, PIECE_BYTES + 1):
-        begun = {p[:size] for p in pieces if len(p) >= size}
-        own = sorted((int.from_bytes(p, "little"), numbers.get(p, -1)) for p in begun)
-        tables.append((np.array([k for k, _ in own], np.uint64), np.array([i for _, i in own], np.int64)))
+    tables, before = [], {b"": 0}
+    for size in range(1, max(map(len, pieces)) + 1):
+        begun = sorted({p[:size] for p in pieces if len(p) >= size})
+        keys = np.array([before[p[:-1]] << 8 | p[-1] for p in begun], np.int32)
+        tables.append((keys, np.array([numbers.get(p, -1) for p in begun], np.int32)))
+        before = {p: i for i, p in enumerate(begun)}
     return tables
 
 
-def segmentation_steps(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tables: list) -> tuple[list[Step], np.ndarray]:
-    """All steps through words of a text, in order of where they begin.
+class Lattice(NamedTuple):
+    """All ways to cut words into pieces, as steps between places in their joined text.
 
-    Words are given longest first, and each is read with a space before it. Also returns
-    how many words are at least so long, for every length.
+    Places that no piece spans cut the text into parts, whose segmentations are independent.
+    Steps are sorted by how far from the start of its part they begin; ``bounds`` separates
+    the distances.
     """
-    reach = np.searchsorted(-sizes - 1, -np.arange(sizes[0] + 2 if len(sizes) else 2), side="right")
-    rows = [np.full(len(sizes), 0x20, np.uint64)]
-    rows += [text[starts[:n] + at].astype(np.uint64) for at, n in enumerate(reach[2:])]
-    steps = []
-    for begin in range(len(rows)):
-        words, packed = np.arange(len(rows[begin])), rows[begin]
-        for size, (keys, numbers) in enumerate(tables, start=1):
-            if size > 1:
-                end = begin + size - 1
-                words = words[: np.searchsorted(words, len(rows[end]))] if end < len(rows) else words[:0]
-                if not len(words):
-                    break
-                packed = packed[: len(words)] | rows[end][words] << np.uint64(8 * size - 8)
-            at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
-            begun = keys[at] == packed
-            words, packed, piece = words[begun], packed[begun], numbers[at[begun]]
-            whole = piece >= 0
-            steps.append((begin, begin + size, words[whole], piece[whole]))
-    return steps, reach
-
-
-def forward(steps: list[Step], reach: np.ndarray, chance: np.ndarray) -> list[np.ndarray]:
-    """Probability of every beginning of every word, summed over all its segmentations.
-
-    ``chance`` has a row for each piece and a column for each language.
-    """
-    total = [np.zeros((n, chance.shape[1])) for n in reach]
-    total[0][:] = 1
-    for begin, end, words, piece in steps:
-        total[end][words] += total[begin][words] * chance[piece]
-    return total
-
 
-def whole_words(total: list[np.ndarray], reach: np.ndarray) -> np.ndarray:
-    """The probability of every word: that of its longest beginning."""
-    return np.concatenate([total[n][reach[n + 1] if n + 1 < len(reach) else 0 :] for n in range(len(reach) - 1, 0, -1)])
+    cuts: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    bounds: np.ndarray
+
+
+def build_lattice(text: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> Lattice:
+    """The lattice of words that are joined with a space before each."""
+    padded = np.append(text, np.full(len(tables), 0x20, np.uint8))
+    at, known = np.arange(len(text), dtype=np.int32), np.zeros(len(text), np.int32)
+    found = []
+    for size, (keys, numbers) in enumerate(tables, start=1):
+        packed = known << 8 | padded[at + (size - 1)]
+        known = np.minimum(np.searchsorted(keys, packed), len(keys) - 1).astype(np.int32)
+        begun = keys[known] == packed
+        at, known = at[begun], known[begun]
+        whole = numbers[known] >= 0
+        found.append((at[whole], at[whole] + np.int32(size), numbers[known[whole]]))
+    begins, ends, pieces = (np.concatenate(x) for x in zip(*found))
+    size = len(text) + 1
+    spanned = np.cumsum(np.bincount(begins + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]
+    cuts = np.flatnonzero(spanned == 0)
+    distance = begins - cuts[np.cumsum(spanned == 0)[begins] - 1]
+    order = np.argsort(distance, kind="stable")
+    bounds = np.append(0, np.cumsum(np.bincount(distance)))
+    return Lattice(cuts, begins[order], ends[order], pieces[order], bounds)
+
+
+def forward(lattice: Lattice, chance: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every place, the summed probability of all ways to it from the start of its part.
+
+    ``chance`` has a row for each piece, at most ``reach`` bytes long, and a column for each
+    language. The result is a factor and the logarithm of another.
+    """
+    cuts, begins, ends, pieces, bounds = lattice
+    total = np.zeros((cuts[-1] + 1, chance.shape[1]))
+    scale = np.zeros_like(total)
+    for distance, (low, high) in enumerate(pairwise(bounds)):
+        came = chance[pieces[low:high]]
+        if distance:
+            if distance % RESCALE_BYTES == 0:
+                here = np.unique(begins[low:high])
+                stop = cuts[np.searchsorted(cuts, here)]
+                near = np.minimum(here[:, None] + np.arange(reach + RESCALE_BYTES), stop[:, None])
+                peak = np.maximum(total[near].max(axis=1), 1e-300)
+                total[near] = total[near] / peak[:, None]
+                scale[near] = (scale[here] + np.log(peak))[:, None]
+            came = came * total[begins[low:high]]
+        # Steps of one distance end at different places.
+        total[ends[low:high]] += came
+    return total, scale
+
+
+def word_scores(text: np.ndarray, starts: np.ndarray, tables: list, chance: np.ndarray) -> np.ndarray:
+    """Log probability of each word, by language; words are joined with a space before each."""
+    lattice = build_lattice(text, tables)
+    total, scale = forward(lattice, chance, len(tables))
+    stops = lattice.cuts[1:]
+    logs = np.log(np.maximum(total[stops], 1e-300)) + scale[stops]
+    return np.add.reduceat(logs, np.searchsorted(lattice.cuts, starts), axis=0)
 
 
 def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     """Piece probabilities that make the counted words likely, by expectation-maximisation."""
-    cut = [(w[i : i + WORD_BYTES], n) for w, n in zip(words, counts) for i in range(0, len(w), WORD_BYTES)]
-    cut.sort(key=lambda part: -len(part[0]))
-    sizes = np.array([len(w) for w, _ in cut])
-    weight = np.array([n for _, n in cut], dtype=float)
-    text = np.frombuffer(b"".join(w for w, _ in cut), np.uint8)
-    steps, reach = segmentation_steps(text, np.cumsum(sizes) - sizes, sizes, piece_tables(pieces))
-    chance = np.full((len(pieces), 1), 1 / len(pieces))
+    tables = piece_tables(pieces)
+    lattice = build_lattice(np.frombuffer(b"".join(b" " + w for w in words), np.uint8), tables)
+    cuts, begins, ends, numbers, bounds = lattice
+    word_starts = np.cumsum([0] + [len(w) + 1 for w in words])
+    weight = np.asarray(counts, float)[np.searchsorted(word_starts, cuts[1:]) - 1]
+    chance = np.full(len(pieces), 1 / len(pieces))
     for _ in range(ITERATIONS):
-        before = forward(steps, reach, chance)
-        share = weight / np.maximum(whole_words(before, reach)[:, 0], 1e-300)
-        # What follows each place in a word, from the end backwards.
-        after = [np.zeros(n) for n in reach]
-        for n in range(1, len(reach)):
-            after[n][reach[n + 1] if n + 1 < len(reach) else 0 :] = 1
-        expected = np.full(len(pieces), 0.05)
-        for begin, end, at, piece in reversed(steps):
-            onward = chance[piece, 0] * after[end][at]
-            after[begin][at] += onward
-            expected += np.bincount(piece, before[begin][at, 0] * onward * share[at], len(pieces))
-        chance = (expected / expected.sum())[:, None]
-    return chance[:, 0]
+        total, scale = forward(lattice, chance[:, None], len(tables))
+        logs = np.log(np.maximum(total[:, 0], 1e-300)) + scale[:, 0]
+        into = logs[ends]
+        logs[cuts] = 0
+        # How often each step is taken: its share of all ways into its end, times the visits there.
+        taken = np.exp(logs[begins] + np.log(chance[numbers]) - into)
+        visits = np.zeros(len(logs))
+        visits[cuts[1:]] = weight
+        for distance in range(len(bounds) - 2, -1, -1):
+            step = slice(bounds[distance], bounds[distance + 1])
+            taken[step] *= visits[ends[step]]
+            if distance:
+                np.add.at(visits, begins[step], taken[step])
+        expected = 0.05 + np.bincount(numbers, taken, len(pieces))
+        chance = expected / expected.sum()
+    return chance
 
 
 def fit_languages(labelled: DataFrame, pieces: list[bytes]) -> dict[str, np.ndarray]:
@@ -145,6 +174,7 @@ def fit_languages(labelled: DataFrame, pieces: list[bytes]) -> dict[str, np.ndar
     words = chosen.select("lang", word).where("word <> ''").groupBy("lang", "word").count()
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("word")
         found = fit_pieces([w.encode() for w in group["word"]], group["count"].to_numpy(), pieces)
         return pd.DataFrame({"lang": [group["lang"].iloc[0]], "chance": [found]})
 
@@ -178,22 +208,21 @@ def predict_language(text: str | Column, model: dict[str, np.ndarray], pieces: l
             starts, ends, keys, per_text, base = [], [], [], [], 0
             for text in group:
                 a, b = word_bounds(text)
-                while len(b) and (b - a).max() > WORD_BYTES:
-                    long = b - a > WORD_BYTES
-                    a, b = np.append(a, a[long] + WORD_BYTES), np.append(np.where(long, a + WORD_BYTES, b), b[long])
-                a, b = np.sort(a), np.sort(b)
                 keys.append(word_hashes(text, a, b))
                 starts.append(a + base)
                 ends.append(b + base)
                 per_text.append(len(a))
                 base += len(text)
             _, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-            starts = np.concatenate(starts)[first]
-            sizes = np.concatenate(ends)[first] - starts
-            order = np.argsort(-sizes, kind="stable")
-            steps, reach = segmentation_steps(np.concatenate(group), starts[order], sizes[order], tables)
-            logs = np.empty((len(order), len(languages)))
-            logs[order] = np.log(np.maximum(whole_words(forward(steps, reach, chance), reach), 1e-300))
+            if not len(first):
+                return np.zeros((len(group), len(languages)))
+            # The distinct words, joined with a space before each.
+            sizes = np.concatenate(ends)[first] - np.concatenate(starts)[first] + 1
+            places = np.cumsum(sizes) - sizes
+            source = np.arange(sizes.sum()) + np.repeat(np.concatenate(starts)[first] - 1 - places, sizes)
+            joined = np.concatenate(group)[source]
+            joined[places] = 0x20
+            logs = word_scores(joined, places, tables, chance)
             which = np.repeat(np.arange(len(group)), per_text)
             return np.stack([np.bincount(which, x[back], len(group)) for x in logs.T], axis=1)
 
