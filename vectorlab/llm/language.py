@@ -28,6 +28,8 @@ ITERATIONS = 4
 RESCALE_BYTES = 16
 #: Bytes of text that are scored at once; arrays over them take some fifty times as much memory.
 _GROUP_BYTES = 2 << 20
+#: Bytes of distinct words whose segmentations are held at once; longer words are held whole.
+_BLOCK_BYTES = 1 << 15
 
 
 def piece_vocabulary(model_file: str) -> list[bytes]:
@@ -92,7 +94,8 @@ def build_lattice(text: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]])
     spanned = np.cumsum(np.bincount(begins + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]
     cuts = np.flatnonzero(spanned == 0)
     distance = begins - cuts[np.cumsum(spanned == 0)[begins] - 1]
-    order = np.argsort(distance, kind="stable")
+    # Small integers are sorted much faster.
+    order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
     bounds = np.append(0, np.cumsum(np.bincount(distance)))
     return Lattice(cuts, begins[order], ends[order], pieces[order], bounds)
 
@@ -123,12 +126,20 @@ def forward(lattice: Lattice, chance: np.ndarray, reach: int) -> tuple[np.ndarra
 
 
 def word_scores(text: np.ndarray, starts: np.ndarray, tables: list, chance: np.ndarray) -> np.ndarray:
-    """Log probability of each word, by language; words are joined with a space before each."""
-    lattice = build_lattice(text, tables)
-    total, scale = forward(lattice, chance, len(tables))
-    stops = lattice.cuts[1:]
-    logs = np.log(np.maximum(total[stops], 1e-300)) + scale[stops]
-    return np.add.reduceat(logs, np.searchsorted(lattice.cuts, starts), axis=0)
+    """Log probability of each word, by language; words are joined with a space before each.
+
+    Words are scored some at a time, so that what is known of them stays in the processor's cache.
+    """
+    scores = []
+    firsts = np.unique(np.searchsorted(starts, np.arange(0, len(text), _BLOCK_BYTES)))
+    for first, last in pairwise([*firsts[firsts < len(starts)], len(starts)]):
+        low, high = starts[first], starts[last] if last < len(starts) else len(text)
+        lattice = build_lattice(text[low:high], tables)
+        total, scale = forward(lattice, chance, len(tables))
+        stops = lattice.cuts[1:]
+        logs = np.log(np.maximum(total[stops], 1e-300)) + scale[stops]
+        scores.append(np.add.reduceat(logs, np.searchsorted(lattice.cuts, starts[first:last] - low), axis=0))
+    return np.concatenate(scores)
 
 
 def fit_pieces(words: list[bytes], counts: np.ndarray, pieces: list[bytes]) -> np.ndarray:
