@@ -7,19 +7,19 @@ time, non-null and non-empty with only finite values, and has its run's
 expected length: the most frequent non-empty length of the run (ties to the
 larger).
 
-State is small and lives in a snapshot per micro-batch: for every open round
-its first send time, late count and per-length partial sums; for every run
-its length counts; the rounds already emitted; and the latest send time seen
-(the stream's clock).  A round is emitted exactly once, when the clock has
-passed its on-time window by ``final_after_ms``, or when the job flushes at
-the end of its input.  Rows of a round that was already emitted are not
-counted again.
+State lives in a snapshot per micro-batch: for every round its first send
+time, late count and per-length sums; for every run its length counts; and the
+latest send time seen (the stream's clock).  It grows with the number of rounds,
+not of rows.  A round is first emitted when the clock has passed its on-time
+window by ``final_after_ms``, or when the job flushes at the end of its input.
+When later rows raise its late count or change its run's expected length, it is
+emitted again, and the new row replaces the old one.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlab.functions.parsing import all_finite
@@ -30,7 +30,7 @@ from vectorlab.streaming.common import SnapshotTable, run_to_completion
 KEY = ["run_name", "round"]
 STATE_DDL = (
     "kind string, run_name string, round int, len int, first_sent_at timestamp, "
-    "n_late bigint, total array<double>, n bigint, clock timestamp"
+    "n_late bigint, emitted boolean, total array<double>, n bigint, clock timestamp"
 )
 OUTPUT_DDL = "run_name string, round int, total array<double>, n_contrib bigint, n_late bigint"
 
@@ -47,6 +47,7 @@ def _state_rows(kind: str, df: DataFrame) -> DataFrame:
         "len": F.lit(None).cast("int"),
         "first_sent_at": F.lit(None).cast("timestamp"),
         "n_late": F.lit(None).cast("bigint"),
+        "emitted": F.lit(None).cast("boolean"),
         "total": F.lit(None).cast("array<double>"),
         "n": F.lit(None).cast("bigint"),
         "clock": F.lit(None).cast("timestamp"),
@@ -69,6 +70,12 @@ def _sum_arrays(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _expected_lengths(lens: DataFrame, name: str) -> DataFrame:
+    """The most frequent length of each run (ties to the larger), as column ``name``."""
+    best = F.max(F.struct("n", "len"))["len"]
+    return lens.groupBy("run_name").agg(best.alias(name))
+
+
 def _step(
     spark: SparkSession,
     prev: DataFrame,
@@ -79,18 +86,19 @@ def _step(
 ) -> tuple[DataFrame, DataFrame]:
     """One micro-batch: returns (rows to emit, next state)."""
     kind = F.col("kind")
-    rounds_prev = prev.filter(kind == "round").select(*KEY, "first_sent_at", "n_late")
+    rounds_prev = prev.filter(kind == "round").select(*KEY, "first_sent_at", "n_late", "emitted")
     sums_prev = prev.filter(kind == "sum").select(*KEY, "len", "total", "n")
     lens_prev = prev.filter(kind == "len").select("run_name", "len", "n")
-    done_prev = prev.filter(kind == "done").select(*KEY)
     clock_prev = prev.filter(kind == "clock").select("clock")
 
-    rows = batch.select(*KEY, "sent_at", "features").join(done_prev, KEY, "left_anti")
+    rows = batch.select(*KEY, "sent_at", "features")
     firsts = rows.groupBy(*KEY).agg(F.min("sent_at").alias("_bmin"))
     rounds = rounds_prev.join(firsts, KEY, "full").select(
         *KEY,
         F.least("first_sent_at", "_bmin").alias("first_sent_at"),
         F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
+        F.coalesce("emitted", F.lit(False)).alias("emitted"),
+        F.col("_bmin").isNotNull().alias("_touched"),
     )
     tagged = rows.join(rounds.select(*KEY, "first_sent_at"), KEY)
     late = _micros("sent_at") > _micros("first_sent_at") + F.lit(late_after_ms * 1000)
@@ -102,13 +110,12 @@ def _step(
         *KEY, F.size(f).alias("len"), F.col("features").alias("total"), F.lit(1).cast("bigint").alias("n")
     )
     sums = _sum_arrays(on_time.unionByName(sums_prev), [*KEY, "len"])
-    # Length counts see every row, including rows of rounds already emitted.
     batch_lens = batch.filter(non_empty).groupBy("run_name", F.size(f).alias("len")).agg(
         F.count(F.lit(1)).alias("n")
     )
     lens = batch_lens.unionByName(lens_prev).groupBy("run_name", "len").agg(F.sum("n").alias("n"))
     rounds = rounds.join(late_counts, KEY, "left").select(
-        *KEY, "first_sent_at", (F.col("n_late") + F.coalesce("_late", F.lit(0))).alias("n_late")
+        *KEY, "first_sent_at", (F.col("n_late") + F.coalesce("_late", F.lit(0))).alias("n_late"), "emitted", "_touched"
     )
     # The stream's clock: the latest send time seen so far, one value.
     seen = rows.agg(F.max("sent_at").alias("t")).unionByName(
@@ -123,13 +130,13 @@ def _step(
         final_flag = F.lit(False)
     else:
         final_flag = _micros("first_sent_at") + horizon < F.unix_micros(F.lit(clock_value).cast("timestamp"))
-    rounds = rounds.withColumn("_final", final_flag)
+    rounds = rounds.withColumn("_final", F.col("emitted") | final_flag)
 
-    top = Window.partitionBy("run_name").orderBy(F.desc("n"), F.desc("len"))
-    expected = lens.withColumn("_r", F.row_number().over(top)).filter("_r = 1").select(
-        "run_name", F.col("len").alias("_expected")
-    )
-    finals = rounds.filter("_final")
+    expected = _expected_lengths(lens, "_expected")
+    lengths = expected.join(_expected_lengths(lens_prev, "_before"), "run_name", "left")
+    changed = lengths.select("run_name", (~F.col("_expected").eqNullSafe(F.col("_before"))).alias("_changed"))
+    finals = rounds.filter("_final").join(changed, "run_name", "left")
+    finals = finals.filter(~F.col("emitted") | F.col("_touched") | F.coalesce("_changed", F.lit(False)))
     chosen = sums.join(expected, "run_name").filter(F.col("len") == F.col("_expected")).select(
         *KEY, "total", F.col("n").alias("n_contrib")
     )
@@ -139,18 +146,23 @@ def _step(
         F.coalesce("n_contrib", F.lit(0)).cast("bigint").alias("n_contrib"),
         "n_late",
     )
-    still_open = rounds.filter(~F.col("_final")).select(*KEY, "first_sent_at", "n_late")
-    open_sums = sums.join(still_open.select(*KEY), KEY, "left_semi")
+    known = rounds.select(*KEY, "first_sent_at", "n_late", F.col("_final").alias("emitted"))
     next_state = (
-        _state_rows("round", still_open)
-        .unionByName(_state_rows("sum", open_sums))
+        _state_rows("round", known)
+        .unionByName(_state_rows("sum", sums))
         .unionByName(_state_rows("len", lens))
-        .unionByName(_state_rows("done", done_prev.unionByName(finals.select(*KEY))))
         .unionByName(_state_rows("clock", clock.filter(F.col("clock").isNotNull())))
     )
     return emit, next_state
 
 
+def latest_round_totals(emitted: DataFrame) -> DataFrame:
+    """The newest row of every round that the job wrote to its output."""
+    row = F.struct("total", "n_contrib", "n_late")
+    newest = emitted.groupBy(*KEY).agg(F.max_by(row, "batch_id").alias("_row"))
+    return newest.select(*KEY, "_row.total", "_row.n_contrib", "_row.n_late")
+
+
 def streaming_round_totals(
     stream: DataFrame,
     output_path: str,
@@ -160,7 +172,7 @@ def streaming_round_totals(
     final_after_ms: int = 86_400_000,
     flush: bool = True,
 ) -> DataFrame:
-    """Sum on-time valid contributions per round from a stream; emit each round once.
+    """Sum on-time valid contributions per round from a stream; one row per round.
 
     Returns ``run_name, round, total, n_contrib, n_late`` for every emitted
     round.  With ``flush`` the result also has the rounds still open when the available
@@ -191,8 +203,9 @@ def streaming_round_totals(
             rows.unpersist()
 
     run_to_completion(stream, process, checkpoint)
+    # The output has no files, and so no schema of its own, until a round is emitted.
     stored = (
-        spark.read.parquet(output_path).select("run_name", "round", "total", "n_contrib", "n_late")
+        latest_round_totals(spark.read.schema(f"{OUTPUT_DDL}, batch_id bigint").parquet(output_path))
         if path_exists(spark, output_path)
         else spark.createDataFrame([], OUTPUT_DDL)
     )
