@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorlab.operators import clustering as km
+from vectorlab.operators.nearest import CenterIndex, nearest
 from vectorlab.plans import clustering as plans
 from vectorlab.plans.common import dataset_inputs, run_config
 
@@ -219,6 +220,28 @@ def test_arrow_and_native_assignment_agree(spark):
     assert sorted(map(tuple, native.collect())) == sorted(map(tuple, arrow.collect()))
 
 
+@pytest.mark.parametrize("dim, k", [(1, 600), (3, 2000), (20, 700)])
+def test_indexed_search_equals_all_distances(dim, k):
+    rng = np.random.default_rng(dim)
+    centers = rng.normal(size=(k, dim)).round(1)  # rounded, so that distances tie
+    centers[k // 2 :: 7] = centers[3]
+    centers[5] = 1e9
+    data = np.vstack([rng.normal(size=(5000, dim)).round(1), centers[:50], np.full((1, dim), 1e9)])
+    found, sq = CenterIndex(centers).find(data)
+    expected, expected_sq = nearest(data, centers)
+    assert found.tolist() == expected.tolist() and sq.tolist() == expected_sq.tolist()
+
+
+def test_a_hundred_thousand_centers(spark):
+    rng = np.random.default_rng(8)
+    centers, data = rng.normal(size=(100_000, 3)), rng.normal(size=(300, 3))
+    got = km.assign_clusters(points(spark, data.tolist()), centers).collect()
+    for row in got:
+        sq = np.cumsum((centers - np.array(row["features"])) ** 2, axis=1)[:, -1]
+        assert (row["cluster_id"], row["sq_dist"]) == (sq.argmin(), sq.min())
+    assert len(got) == 300
+
+
 def test_null_points_get_no_cluster_by_either_method(spark):
     df = spark.createDataFrame([(1, [9.0]), (2, None), (3, [1.0])], "row int, features array<double>")
     for method in ("native", "arrow"):

@@ -8,6 +8,7 @@ change which center is nearest.)
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -45,11 +46,9 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
             f"{len(centers)} centers hold {total} values, more than the "
             f"{MAX_CENTER_VALUES} that can be shipped with a query plan"
         )
-    if not centers:
-        return F.array().cast("array<array<double>>")
-    return F.array(
-        *[F.array(*[F.lit(float(v)) for v in c]).cast("array<double>") for c in centers]
-    )
+    # One text, which Spark turns into one constant when it plans the query: an expression for
+    # each value would make plans of many centers too large.
+    return F.from_json(F.lit(json.dumps([list(map(float, c)) for c in centers])), "array<array<double>>")
 
 
 def nearest_center(features: Column | str, centers: Sequence[Sequence[float]]) -> Column:

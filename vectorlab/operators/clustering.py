@@ -46,6 +46,9 @@ from vectorlab.operators.kernels import (
     cluster_statistics,
 )
 
+# Coordinates of all centers up to which the native expression assigns points faster.
+NATIVE_CENTER_VALUES = 1024
+
 CENTERS_SCHEMA = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType(), False),
@@ -98,22 +101,23 @@ def assign_clusters(
     points: DataFrame,
     centers: DataFrame | Sequence[Sequence[float]] | np.ndarray,
     features: str = "features",
-    method: str = "native",
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``cluster_id`` and ``sq_dist`` of every point's nearest center.
 
     Ties go to the lowest cluster id.  No centers is an error, and a point whose
     length differs from the centers' fails the query; a null point gets a null
     cluster and distance.  ``method`` is ``native`` (a JVM expression that Catalyst
-    can optimize around) or ``arrow`` (a NumPy kernel over Arrow batches, faster
-    for thousands of center values).  Both give the same assignment.
+    can optimize around), ``arrow`` (a NumPy kernel over Arrow batches with an index
+    of the centers) or ``auto``, which takes the first for up to
+    ``NATIVE_CENTER_VALUES`` coordinates.  Both give the same assignment.
     """
     c = collect_centers(centers)
     if len(c) == 0:
         raise ValueError("at least one center is needed to assign points")
-    if method not in ("native", "arrow"):
-        raise ValueError("method must be native or arrow")
-    if method == "arrow":
+    if method not in ("auto", "native", "arrow"):
+        raise ValueError("method must be auto, native or arrow")
+    if method == "arrow" or (method == "auto" and c.size > NATIVE_CENTER_VALUES):
         return assign_batches(points, c, features)
     best = nearest_center(F.col(features), c.tolist())
     # The assignment leaves through a one-row generator.  Filters that later

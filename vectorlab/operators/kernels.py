@@ -5,10 +5,6 @@ squared-distance statistics of the points nearest to it.  The kernel computes
 these per partition with NumPy over Arrow batches and emits at most
 one small row per cluster and partition, so points never leave their partition and
 only the per-cluster partial sums are shuffled and combined by Spark.
-
-Distances are sums of squared differences accumulated left to right, which is
-the same order the native ``squared_distance`` expression uses, and ties go to
-the lowest cluster id in both.
 """
 
 from __future__ import annotations
@@ -23,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from vectorlab.operators.nearest import CenterIndex
+
 STATS_SCHEMA = (
     "grp string, cluster_id int, part int, total array<double>, n bigint, sse double, max_sq double"
 )
@@ -39,20 +37,6 @@ _STATS_ARROW = pa.schema(
 )
 
 
-def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index and squared distance of each row's nearest center (ties: lowest index)."""
-    n = points.shape[0]
-    best = np.zeros(n, dtype=np.int32)
-    best_sq = np.full(n, np.inf)
-    for j in range(centers.shape[0]):
-        diff = points - centers[j]
-        sq = np.cumsum(diff * diff, axis=1)[:, -1] if points.shape[1] else np.zeros(n)
-        closer = sq < best_sq
-        best[closer] = j
-        best_sq[closer] = sq[closer]
-    return best, best_sq
-
-
 def matrix(features: pa.Array, dim: int) -> np.ndarray:
     lengths = pc.list_value_length(features)
     if len(features) and (
@@ -64,9 +48,9 @@ def matrix(features: pa.Array, dim: int) -> np.ndarray:
 
 
 class _Accumulator:
-    def __init__(self, centers: np.ndarray):
-        k, d = centers.shape
-        self.centers = centers
+    def __init__(self, index: CenterIndex):
+        k, d = index.centers.shape
+        self.index = index
         self.sums = np.zeros((k, d))
         self.counts = np.zeros(k, dtype=np.int64)
         self.sse = np.zeros(k)
@@ -75,8 +59,8 @@ class _Accumulator:
     def add(self, points: np.ndarray) -> None:
         if points.shape[0] == 0:
             return
-        k, d = self.centers.shape
-        best, best_sq = nearest(points, self.centers)
+        k, d = self.index.centers.shape
+        best, best_sq = self.index.find(points)
         self.counts += np.bincount(best, minlength=k)
         self.sse += np.bincount(best, weights=best_sq, minlength=k)
         np.maximum.at(self.max_sq, best, best_sq)
@@ -109,20 +93,22 @@ def rows_by_label(labels: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _stats_kernel(centers: Mapping[str, np.ndarray], group_col: str | None, features: str):
+    indexes = {g: CenterIndex(c) for g, c in centers.items()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[str, _Accumulator] = {}
         for batch in batches:
             feats = batch.column(features)
             # Without a group column every center set sees every point.
-            groups = dict.fromkeys(centers) if group_col is None else rows_by_label(batch.column(group_col))
+            groups = dict.fromkeys(indexes) if group_col is None else rows_by_label(batch.column(group_col))
             for g, idx in groups.items():
-                if g not in centers:
+                if g not in indexes:
                     raise ValueError(f"no centers were given for group {g!r}")
                 part = feats if idx is None else feats.take(pa.array(idx))
                 acc = accs.get(g)
                 if acc is None:
-                    acc = accs[g] = _Accumulator(centers[g])
-                acc.add(matrix(part, centers[g].shape[1]))
+                    acc = accs[g] = _Accumulator(indexes[g])
+                acc.add(matrix(part, indexes[g].centers.shape[1]))
         number = TaskContext.get().partitionId()
         rows = [row for g, acc in accs.items() for row in acc.rows(g, number)]
         yield pa.RecordBatch.from_pylist(rows, schema=_STATS_ARROW)
@@ -154,7 +140,8 @@ def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features
 
     The same distances and tie rule as the native expression, computed with
     NumPy over Arrow batches; worth it when ``k * d`` is large, where the
-    native expression evaluates ``k * d`` lambda calls per row.
+    native expression evaluates ``k * d`` lambda calls per row.  Many centers
+    are searched through an index, which is built here and sent with the task.
     """
     schema = T.StructType(
         list(df.schema.fields)
@@ -163,14 +150,14 @@ def assign_batches(df: DataFrame, centers: np.ndarray, features: str = "features
             T.StructField("sq_dist", T.DoubleType()),
         ]
     )
-    dim = centers.shape[1]
+    dim, index = centers.shape[1], CenterIndex(centers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             feats = batch.column(features)
             # Null points take no part and get a null cluster.
             known = feats.is_valid()
-            best, best_sq = nearest(matrix(feats.filter(known), dim), centers)
+            best, best_sq = index.find(matrix(feats.filter(known), dim))
             row = pc.if_else(known, pc.subtract(pc.cumulative_sum(known.cast(pa.int64())), 1), None)
             found = [pa.array(best, pa.int32()).take(row), pa.array(best_sq, pa.float64()).take(row)]
             yield pa.RecordBatch.from_arrays(
