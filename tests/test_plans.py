@@ -43,8 +43,11 @@ def test_top_keys_take_ordered(spark, sf001):
 
 def test_parsing_runs_once_per_line(spark, sf001):
     plan = plan_of(ingest.read_vectors(spark, sf001))
-    assert plan.count("forall(") == 1
-    assert plan.count("transform(split(") == 1
+    # Lines of reloaded files are read apart from the others, and no line by both scans.
+    assert plan.count("FileScan") == 2
+    for branch in plan.split("Union")[1].split("FileScan")[:2]:
+        assert branch.count("forall(") == 1
+        assert branch.count("transform(split(") == 1
 
 
 def test_cost_is_one_aggregate_over_unshuffled_points(spark, sf001):

@@ -21,6 +21,9 @@ from vectorlab.functions.parsing import (
 
 LINE_KEY = ["file_path", "line_no"]
 
+# Reloaded files whose names a query plan may hold; with more, all lines are de-duplicated alike.
+MAX_RELOADED_FILES = 10_000
+
 
 def with_parsed(df: DataFrame, col: str = "line") -> DataFrame:
     """Add ``status`` and ``features`` columns parsed from a text column.
@@ -45,10 +48,30 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``: repeated loads of a file count once.
 
     Rows that share ``(file_path, line_no)`` are copies of one line, so any one
-    of them stands for the line.  Spark removes copies inside each partition
-    before the shuffle on the key, and parsing runs after it, once per line.
+    of them stands for the line.  Only the lines of files with copies are shuffled;
+    those of files that were loaded once stay where they are read.  Finding the
+    files starts a job that reads the keys alone.
+    """
+    files = [r["file_path"] for r in reloaded_files(df).limit(MAX_RELOADED_FILES + 1).collect()]
+    if not files:
+        return df
+    if len(files) > MAX_RELOADED_FILES:
+        return df.dropDuplicates(LINE_KEY)
+    again = F.coalesce(F.col("file_path").isin([f for f in files if f is not None]), F.lit(True))
+    return df.where(~again).union(df.where(again).dropDuplicates(LINE_KEY))
+
+
+def reloaded_files(df: DataFrame) -> DataFrame:
+    """``file_path`` of every file that has a ``(file_path, line_no)`` more than once.
+
+    Line numbers are marked in bitmaps, one for each stretch of a file; a stretch with more
+    rows than marks has copies.  Partitions send their bitmaps instead of all keys.
     """
-    return df.dropDuplicates(LINE_KEY)
+    marks = F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))
+    stretches = df.groupBy("file_path", F.bitmap_bucket_number("line_no").alias("stretch")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.bitmap_count(marks).alias("n_lines")
+    )
+    return stretches.where(F.col("n_rows") > F.col("n_lines")).select("file_path").distinct()
 
 
 def default_dataset(point_lines: DataFrame) -> str:
@@ -80,7 +103,11 @@ def read_vectors(
     lines = point_lines
     if dataset is not None:
         lines = lines.filter(F.col("dataset") == F.lit(dataset))
-    parsed = with_parsed(distinct_lines(lines.select(*LINE_KEY, "line")))
+    return _valid_vectors(distinct_lines(lines.select(*LINE_KEY, "line")), partitions)
+
+
+def _valid_vectors(lines: DataFrame, partitions: int | None) -> DataFrame:
+    parsed = with_parsed(lines)
     out = parsed.filter(F.col("status") == F.lit(STATUS_OK)).select(*LINE_KEY, "features")
     if partitions is not None:
         if partitions < 1:
@@ -145,7 +172,7 @@ def parse_vectors(df: DataFrame, col: str = "line", on_error: str = "keep") -> D
 
 def read_vector_file(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read point text files into ``file_path, line_no, features`` (valid lines only)."""
-    return read_vectors(read_text_lines(spark, path), None, partitions)
+    return _valid_vectors(read_text_lines(spark, path), partitions)
 
 
 def read_center_file(spark: SparkSession, path: str) -> DataFrame:
