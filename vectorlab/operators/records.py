@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -135,6 +135,50 @@ def last_match_elapsed(
     )
 
 
+HOUR_MS = 3_600_000
+
+
+def load_by_hour(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per group and full UTC hour: ``keys, hour_start, n_records, run_ms, busy_ms, peak``.
+
+    A row runs from ``start`` up to, but not including, ``end`` (epoch milliseconds); rows that
+    do not end after they start are left out.  ``run_ms`` adds up their running times within
+    the hour, ``busy_ms`` is how long at least one ran, and ``peak`` the most at one moment.
+
+    Starts and ends are first added up for each millisecond.  So the ordered window over an
+    hour holds at most one row for each of its milliseconds, however many rows the group has.
+    """
+    keys = list(keys)
+    since, until, hour = F.col("_since"), F.col("_until"), F.col("_hour")
+
+    def hour_of(ms: Column) -> Column:
+        return ms - F.pmod(ms, F.lit(HOUR_MS))
+
+    running = df.select(*keys, F.col(start).alias("_since"), F.col(end).alias("_until")).where(until > since)
+    hours = running.select("*", F.explode(F.sequence(hour_of(since), hour_of(until - 1), F.lit(HOUR_MS))).alias("_hour"))
+    turns = F.array(
+        F.struct((F.greatest(since, hour) - hour).alias("_at"), F.lit(1).alias("_change"), F.lit(1).alias("_new")),
+        F.struct((F.least(until, hour + HOUR_MS) - hour).alias("_at"), F.lit(-1).alias("_change"), F.lit(0).alias("_new")),
+    )
+    moments = hours.select(*keys, "_hour", F.inline(turns)).groupBy(*keys, "_hour", "_at").agg(
+        F.sum("_change").alias("_change"), F.sum("_new").alias("_new")
+    )
+    by_time = Window.partitionBy(*keys, "_hour").orderBy("_at")
+    levels = moments.select(
+        *keys,
+        "_hour",
+        "_new",
+        F.sum("_change").over(by_time).alias("_level"),
+        (F.lead("_at").over(by_time) - F.col("_at")).alias("_ms"),
+    )
+    return levels.groupBy(*keys, "_hour").agg(
+        F.sum("_new").alias("n_records"),
+        F.sum(F.col("_level") * F.col("_ms")).alias("run_ms"),
+        F.sum(F.when(F.col("_level") > 0, F.col("_ms"))).alias("busy_ms"),
+        F.max("_level").alias("peak"),
+    ).select(*keys, F.timestamp_millis("_hour").alias("hour_start"), "n_records", "run_ms", "busy_ms", "peak")
+
+
 def mean_elapsed(df: DataFrame, col: str = "elapsed_ms") -> DataFrame:
     """One row: ``n, total_ms, mean_ms`` with the mean truncated toward zero."""
     return df.agg(

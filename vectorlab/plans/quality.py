@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from vectorlab.operators.quality import silhouettes
 from vectorlab.plans.ingest import distinct_parsed
-from vectorlab.plans.jobs import fit_all_datasets, split_points
+from vectorlab.plans.jobs import fit_all_datasets, fitted_centers, split_points
 
 
 def clustering_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,14 +17,10 @@ def clustering_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cluster's points (null for an empty one) and over all points of the dataset. Values near 1
     mean well separated clusters; with fewer than two clusters that have points, both are null.
     """
-    centers: dict[str, list] = {}
-    for name, _, center, *_ in fit_all_datasets(spark, tables_dir):
-        if center is not None:
-            centers.setdefault(name, []).append(center)
+    fitted = fitted_centers(fit_all_datasets(spark, tables_dir))
     schema = "dataset string, cluster_id int, n_points long, silhouette double, dataset_silhouette double"
-    if not centers:
+    if not fitted:
         return spark.createDataFrame([], schema)
-    fitted = {name: np.array(rows) for name, rows in centers.items()}
     good, _ = split_points(distinct_parsed(spark, tables_dir), {name: c.shape[1] for name, c in fitted.items()})
     points = good.select("dataset", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
