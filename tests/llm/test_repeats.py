@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vectorlab.llm import exact_copies, near_copies, repeated_bytes, repeated_words
+from vectorlab.llm import exact_copies, near_copies, repeated_bytes, repeated_words, rolling
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, key string, row long"
@@ -72,6 +73,16 @@ def test_repeated_bytes(documents, rows, monkeypatch, in_memory):
         assert row.n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_long_words_of_two_letters_are_told_apart():
+    # Made-up words: in each half of one stands the opposite of the other, at every scale.
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    text = np.frombuffer(f"{one} {other} {one}".encode(), np.uint8)
+    first, second, third = rolling.word_hashes(text, *rolling.word_bounds(text))
+    assert first == third != second
+
+
 def test_exact_copies(documents, rows):
     groups = defaultdict(list)
     for name, text, *_ in rows:

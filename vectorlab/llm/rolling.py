@@ -9,6 +9,7 @@ positions with a few array operations.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
+#: Bytes up to which a word is hashed with the polynomial.
+LONG_WORD = 64
+
 _BLOCK = 1 << 20
 
 
@@ -72,7 +76,11 @@ def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word; long texts are worked through in blocks of words."""
+    """A 64-bit hash of each word; long texts are worked through in blocks of words.
+
+    Long words of few letters can be built so that different ones have equal polynomials
+    modulo 2**64. So words of more than ``LONG_WORD`` bytes are hashed with BLAKE2.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
@@ -87,7 +95,11 @@ def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         terms[offset >= np.repeat(lengths, gaps)] = 0
         out[first:last] = np.add.reduceat(terms, begins)
         first = last
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = blake2b(text[starts[i] : ends[i]], digest_size=8).digest()
+        out[i] = int.from_bytes(digest, "little")
+    return out
 
 
 def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
