@@ -29,7 +29,6 @@ def clustering_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         points.unpersist()
     rows = []
     for name, judged in sorted(found.items()):
-        whole = float(judged.sums.sum() / judged.counts.sum()) if judged.defined else None
         for j, (n, total) in enumerate(zip(judged.counts.tolist(), judged.sums.tolist())):
-            rows.append((name, j, n, total / n if judged.defined and n else None, whole))
+            rows.append((name, j, n, total / n if judged.defined and n else None, judged.mean))
     return spark.createDataFrame(rows, schema)
