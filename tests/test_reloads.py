@@ -13,10 +13,13 @@ SCHEMA = "file_path string, line_no long, line string"
 @pytest.fixture
 def loaded(spark, tmp_path):
     def write(rows):
-        spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/lines")
+        spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(f"{tmp_path}/lines")
         return spark.read.parquet(f"{tmp_path}/lines")
 
-    return write
+    # As with a large table, more tasks read the lines than there are cores.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    yield write
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def file_lines(name, numbers):
@@ -45,3 +48,9 @@ def test_reloaded_lines_count_once(loaded, monkeypatch, most):
     if most > 1:
         once, again = plan_of(kept).split("Union")[1].split("FileScan")[:2]
         assert "Exchange" not in once and "Exchange" in again
+
+
+def test_small_tables_are_spread_over_all_cores(spark):
+    df = spark.createDataFrame(file_lines("a", [1, 1, 2]), SCHEMA).coalesce(2)
+    kept = src.distinct_lines(df)
+    assert "Exchange" in plan_of(kept) and kept.count() == 2

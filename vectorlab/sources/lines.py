@@ -50,8 +50,11 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     Rows that share ``(file_path, line_no)`` are copies of one line, so any one
     of them stands for the line.  Only the lines of files with copies are shuffled;
     those of files that were loaded once stay where they are read.  Finding the
-    files starts a job that reads the keys alone.
+    files starts a job that reads the keys alone.  A table that is read by fewer tasks
+    than there are cores is shuffled whole, which also spreads the work that follows.
     """
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        return df.dropDuplicates(LINE_KEY)
     files = [r["file_path"] for r in reloaded_files(df).limit(MAX_RELOADED_FILES + 1).collect()]
     if not files:
         return df
