@@ -51,13 +51,14 @@ def _is_slot(word: Column) -> Column:
     return template_word(word).isin("0", "A", "U")
 
 
-def _windows(rows: DataFrame, at: str) -> DataFrame:
-    """A row with position and template hash for every window of the column ``words``."""
+def _windows(rows: DataFrame, at: str, given: str) -> DataFrame:
+    """A row with position, template hash and words for every window of the column ``words``."""
     hashed = rows.withColumn("_template", F.transform("words", lambda w: F.xxhash64(template_word(w))))
     opened = hashed.select("*", F.posexplode("_template").alias(at, "_first"))
     rest = [F.get("_template", F.col(at) + i) for i in range(1, WINDOW)]
     whole = opened.where(F.col(at) <= F.size("_template") - WINDOW)
-    return whole.withColumn("hash", F.xxhash64("_first", *rest)).drop("_first", "_template")
+    window = F.slice("words", F.col(at) + 1, WINDOW).alias(given)
+    return whole.select(*[c for c in rows.columns if c != "words"], at, F.xxhash64("_first", *rest).alias("hash"), window)
 
 
 def _sized(side: DataFrame) -> DataFrame:
@@ -77,35 +78,29 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = benchmark.where("item_id is not null").select("item_id", "text", F.lit(True).alias("written"))
     # Copies in small letters show no names; the few questions are put in both forms.
     asked = asked.unionByName(asked.select("item_id", F.lower("text").alias("text"), F.lit(False).alias("written")))
-    items = _windows(asked.select("item_id", "written", text_words("text").alias("words")), "item_at").select(
-        "item_id", "item_at", "written", "hash", F.slice("words", F.col("item_at") + 1, WINDOW).alias("item_words")
-    )
+    items = _windows(asked.select("item_id", "written", text_words("text").alias("words")), "item_at", "item_words")
     plain = F.size(F.filter("item_words", lambda w: ~_is_slot(w)))
     # A run passes over windows of little more than slots, as no document is compared with those.
     counted = F.max("written").over(Window.partitionBy("item_id", "item_at"))
     place = F.dense_rank().over(Window.partitionBy("item_id", "counted").orderBy("item_at"))
     items = items.where(plain >= PLAIN_WORDS).withColumn("counted", counted)
     items = items.withColumn("place", F.when(F.col("counted"), place)).drop("written", "counted").distinct().checkpoint()
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    hashes = _windows(texts.select("doc_id", text_words("text").alias("words")), "doc_at").drop("words")
+    texts = documents.where("doc_id is not null").select("doc_id", text_words("text").alias("words"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
-    met = hashes.join(_sized(items), "hash")
+    # The words that fill the slots come along with each match, so that texts are read once and
+    # the matches, whose number grows with the documents, stay where they are grouped.
+    met = _windows(texts, "doc_at", "doc_words").join(_sized(items), "hash")
     by_document = (
         met.groupBy("doc_id", "item_id")
-        .agg(F.collect_set(F.struct("doc_at", "item_at", "place", "item_words")).alias("met"), F.countDistinct("item_at").alias("n"))
+        .agg(F.collect_set(F.struct("doc_at", "item_at", "place", "item_words", "doc_words")).alias("met"), F.countDistinct("item_at").alias("n"))
         .join(_sized(sizes.checkpoint()), "item_id")
         .where((F.col("n") >= LEAST_SHARE * F.col("n_windows")) | (F.col("n") >= LONG_RUN))
-        .drop("n")
-        .checkpoint()
     )
-
-    # Only documents that may hold a question are read again, for what fills their slots.
-    again = texts.join(_sized(by_document), "doc_id").withColumn("words", text_words("text"))
-    window = again.select("doc_id", "item_id", "n_windows", "words", F.explode("met").alias("met")).select(
+    window = by_document.select("doc_id", "item_id", "n_windows", F.explode("met").alias("met")).select(
         "doc_id", "item_id", "n_windows", "met.item_at", "met.place", (F.col("met.doc_at") - F.col("met.item_at")).alias("shift"),
         F.arrays_zip(
             F.transform("met.item_words", F.lower).alias("asked"),
-            F.transform(F.slice("words", F.col("met.doc_at") + 1, WINDOW), F.lower).alias("given"),
+            F.transform("met.doc_words", F.lower).alias("given"),
             F.transform("met.item_words", _is_slot).alias("slot"),
         ).alias("pairs"),
     )

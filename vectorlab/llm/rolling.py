@@ -52,7 +52,11 @@ def powers(n: int) -> np.ndarray:
 
 
 def texts(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """The UTF-8 bytes of each value of a string column, without copying; null is empty."""
+    """The UTF-8 bytes of each value of a string column, without copying; null is empty.
+
+    What earlier batches held goes back to the system first, as workers wait long for their next task.
+    """
+    pa.default_memory_pool().release_unused()
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     for chunk in chunks:
         if not len(chunk):
