@@ -195,6 +195,16 @@ def test_changed_questions_are_found(spark):
     assert {r.doc_id for r in left.collect()} == {None, 4, 5, 6}
 
 
+def test_what_is_sent_to_all_executors_does_not_grow_with_the_documents(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(decontamination, "_sized", lambda side: sent.append(side.count()) or side)
+    asked = "Tom has 3 apples and gives 2 apples to Joe. How many apples does Tom have after 3 days?"
+    documents = spark.createDataFrame([(i, f"So. {asked}") for i in range(300)], "doc_id long, text string")
+    found = decontamination.find_questions(documents, spark.createDataFrame([(1, asked)], "item_id long, text string"))
+    assert found.count() == 300
+    assert max(sent) < 50
+
+
 def test_short_questions_are_found_inside_texts(spark):
     asked = ["What is the capital of France?", "¿Cuál es la capital de Francia?", '"Who wrote the first long novel?"']
     rows = [(i, f"Some words before. {text} And some words after it.") for i, text in enumerate(asked)]
