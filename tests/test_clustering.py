@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vectorlab.operators import clustering as km
+from vectorlab.operators.kernels import in_few_tasks
 from vectorlab.operators.nearest import CenterIndex, nearest
 from vectorlab.plans import clustering as plans
 from vectorlab.plans.common import dataset_inputs, run_config
@@ -286,3 +287,18 @@ def test_requested_partitions_change_no_result(spark, sf001):
     assert np.allclose(plain.centers, spread.centers, rtol=1e-12)
     assert plain.sizes.tolist() == spread.sizes.tolist()
     assert plain.iterations == spread.iterations
+
+
+def test_repeated_passes_run_in_few_tasks(spark):
+    many = spark.range(400).repartition(200)
+    assert in_few_tasks(many).rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_nearest_measures_what_is_too_close_to_call():
+    rng = np.random.default_rng(3)
+    rows = np.round(rng.normal(1e6, 2, (5000, 3)))
+    centers = np.append(rows[:9], rows[:2], axis=0)
+    apart = ((rows[:, None] - centers[None]) ** 2).sum(axis=2)
+    best, sq = nearest(rows, centers)
+    assert best.tolist() == apart.argmin(axis=1).tolist()
+    assert sq.tolist() == apart.min(axis=1).tolist()
