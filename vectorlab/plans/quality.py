@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from vectorlab.operators.kernels import in_few_tasks
 from vectorlab.operators.quality import silhouettes
 from vectorlab.plans.ingest import distinct_parsed
 from vectorlab.plans.jobs import fit_all_datasets, fitted_centers, split_points
@@ -22,7 +23,7 @@ def clustering_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not fitted:
         return spark.createDataFrame([], schema)
     good, _ = split_points(distinct_parsed(spark, tables_dir), {name: c.shape[1] for name, c in fitted.items()})
-    points = good.select("dataset", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    points = in_few_tasks(good.select("dataset", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         found = silhouettes(points, fitted, "dataset")
     finally:
