@@ -78,6 +78,7 @@ def test_boundaries(sizes):
     ends = np.cumsum(sizes)
     read = token_files.Boundaries(token_files.pack_boundaries(ends))
     assert [read.select(i) for i in range(len(ends))] == ends.tolist()
+    assert read.ends().tolist() == ends.tolist()
 
 
 def test_personal_data_as_written():

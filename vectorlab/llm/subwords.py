@@ -28,11 +28,11 @@ SPLIT_PATTERN = (
 #: Words after which an encoder forgets those that it has not met since the last time.
 MAX_KNOWN_WORDS = 100_000
 #: New words that are encoded at once; the library needs some hundred bytes for each token.
-_LEARNED_AT_ONCE = 20_000
+_LEARNED_AT_ONCE = 5_000
 #: Longer words are encoded each time they occur.
 MAX_KNOWN_BYTES = 64
 #: Bytes of text that are cut into words at once.
-_GROUP_BYTES = 4 << 20
+_GROUP_BYTES = 2 << 20
 
 
 def byte_characters() -> list[str]:

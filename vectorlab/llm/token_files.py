@@ -62,6 +62,12 @@ class Boundaries:
         at = np.arange(i * self.low, (i + 1) * self.low)
         return int(((self.lows[at >> 3] >> (at & 7)) & 1).astype(np.int64) @ (1 << np.arange(self.low)))
 
+    def ends(self) -> np.ndarray:
+        """The ends of all documents, read in one go."""
+        at = np.flatnonzero(np.unpackbits(self.unary, bitorder="little"))[: self.n]
+        bits = np.unpackbits(self.lows, count=self.n * self.low, bitorder="little").reshape(self.n, self.low)
+        return (at - np.arange(self.n) << self.low) + bits @ (1 << np.arange(self.low))
+
     def select(self, i: int) -> int:
         """The end of document i, found from the nearest stored position."""
         seen, at = i - i % SELECT_STEP, int(self.samples[i // SELECT_STEP])
@@ -133,8 +139,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda name: batch.column(name)[row].as_py()
-                boundaries = Boundaries(get("boundaries"))
-                ends = np.array([boundaries.select(i) for i in range(boundaries.n)])
+                ends = Boundaries(get("boundaries")).ends()
                 starts = np.append(0, ends[:-1])
                 ids = np.frombuffer(get("ids"), dtype=f"<u{get('id_bytes')}").astype("<u4")
                 yield pa.RecordBatch.from_arrays(
