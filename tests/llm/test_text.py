@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -47,6 +49,29 @@ def test_codec_equals_tiktoken_and_decodes(spark, texts):
         assert bytes(found[i].raw) == text.encode()
 
 
+def test_known_words_take_little_memory():
+    encoder = subwords.WordEncoder(token_codec.rank_definition())
+    column = pa.array([f"made{i}up word{i}" for i in range(40_000)])
+    tracemalloc.start()
+    for _ in encoder.encode(column):
+        pass
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 4_000_000
+
+
+def test_forgotten_words_are_encoded_again(texts, monkeypatch):
+    definition = token_codec.rank_definition()
+    column = pa.array(texts[:2000])
+    once = np.concatenate([ids for ids, _ in subwords.WordEncoder(definition).encode(column)])
+    monkeypatch.setattr(subwords, "MAX_KNOWN_WORDS", 50)
+    monkeypatch.setattr(subwords, "_GROUP_BYTES", 500)
+    encoder = subwords.WordEncoder(definition)
+    for _ in range(2):
+        assert np.array_equal(np.concatenate([ids for ids, _ in encoder.encode(column)]), once)
+    assert len(encoder.known) < 1000
+
+
 def test_offsets_cover_split_characters():
     table = [b"a", "é".encode()[:1], "é".encode()[1:], b"b"]
     assert token_codec.character_spans("aéb", [0, 1, 2, 3], table) == [(0, 1), (1, 2), (1, 2), (2, 3)]

@@ -56,7 +56,8 @@ def texts(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
 
     What earlier batches held goes back to the system first, as workers wait long for their next task.
     """
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     for chunk in chunks:
         if not len(chunk):

@@ -3,7 +3,7 @@
 Files of merges or ranks are read where the job is started and travel with the
 task, so executors need no copy of them. Text repeats most of its words, and no token of
 these vocabularies spans the end of a word; each distinct word is therefore encoded once
-and its ids kept.
+and its ids kept, in a few arrays: as Python objects they would take ten times the memory.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vectorlab.llm.rolling import texts
 
@@ -32,7 +33,7 @@ _LEARNED_AT_ONCE = 5_000
 #: Longer words are encoded each time they occur.
 MAX_KNOWN_BYTES = 64
 #: Bytes of text that are cut into words at once.
-_GROUP_BYTES = 2 << 20
+_GROUP_BYTES = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -136,8 +137,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        # The known words, how many ids each has, all their ids, and which were met lately.
+        self.known = pa.array([], pa.large_binary())
+        self.counts, self.ids, self.met = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
         self.sizes = np.array([len(t) for t in token_bytes(definition)])
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -166,28 +168,45 @@ class WordEncoder:
         offsets = pa.py_buffer(np.append(starts, len(text)))
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(text)])
         words = words.dictionary_encode()
-        found = self._ids(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), np.int32)
+        ids, starts_of, sizes = self._ids(words.dictionary)
         # Each word's ids, one after another.
         which = words.indices.to_numpy()
         count = sizes[which]
         ends = np.cumsum(count)
-        shift = (np.cumsum(sizes) - sizes)[which] - (ends - count)
+        shift = starts_of[which] - (ends - count)
         total = np.append(0, ends)[np.searchsorted(starts, first)]
         return ids[np.repeat(shift, count) + np.arange(ends[-1])], np.diff(total)
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        found = {w: self.older[w] for w in words if w in self.older}
-        new = [w for w in words if w not in self.known and w not in found]
+    def _ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and for each of these distinct words where its ids begin there and how many it has."""
+        place = pc.index_in(words, value_set=self.known)
+        new = words.filter(place.is_null())
+        counts, ids = [self.counts], [self.ids]
         for start in range(0, len(new), _LEARNED_AT_ONCE):
-            some = new[start : start + _LEARNED_AT_ONCE]
-            found.update(zip(some, self._learn([w.decode() for w in some])))
-        ids = [found[w] if w in found else self.known[w] for w in words]
-        self.known.update((w, i) for w, i in found.items() if len(w) <= MAX_KNOWN_BYTES)
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        return ids
+            some = self._learn([w.decode() for w in new.slice(start, _LEARNED_AT_ONCE).to_pylist()])
+            counts.append(np.fromiter(map(len, some), np.int64, len(some)) // 4)
+            ids.append(np.frombuffer(b"".join(some), np.int32))
+        at = place.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.counts, self.ids = np.concatenate(counts), np.concatenate(ids)
+        self.met = np.append(self.met, np.zeros(len(new), bool))
+        self.met[at] = True
+        found = self.ids, (np.cumsum(self.counts) - self.counts)[at], self.counts[at]
+        self._forget()
+        return found
+
+    def _forget(self) -> None:
+        """Drop long words and, once enough words were met, all others."""
+        kept = pc.binary_length(self.known).to_numpy() <= MAX_KNOWN_BYTES
+        full = np.count_nonzero(self.met) > MAX_KNOWN_WORDS
+        if full:
+            kept &= self.met
+        if not kept.all():
+            self.known, self.ids = self.known.filter(pa.array(kept)), self.ids[np.repeat(kept, self.counts)]
+            self.counts, self.met = self.counts[kept], self.met[kept]
+        if full:
+            self.met[:] = False
 
     def _learn(self, words: list[str]) -> list[bytes]:
         """The ids of new words; those that no token can join are encoded as one text."""
