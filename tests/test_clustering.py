@@ -10,6 +10,7 @@ from vectorlab.operators import clustering as km
 from vectorlab.operators.kernels import in_few_tasks
 from vectorlab.operators.nearest import CenterIndex, nearest
 from vectorlab.plans import clustering as plans
+from vectorlab.plans import jobs
 from vectorlab.plans.common import dataset_inputs, run_config
 
 
@@ -302,3 +303,18 @@ def test_nearest_measures_what_is_too_close_to_call():
     best, sq = nearest(rows, centers)
     assert best.tolist() == apart.argmin(axis=1).tolist()
     assert sq.tolist() == apart.min(axis=1).tolist()
+
+
+def test_parsed_lines_take_no_memory_during_the_iterations(spark, sf001, monkeypatch):
+    cached = lambda: {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before, during = cached(), []
+
+    def loop(*args):
+        during.append(len(cached() - before))
+        return lloyd(*args)
+
+    lloyd = km._lloyd_loop
+    monkeypatch.setattr(km, "_lloyd_loop", loop)
+    jobs.kmeans_text_job(spark, sf001)
+    jobs.kmeans_all_datasets_job(spark, sf001)
+    assert during == [1, 1]  # the packed points alone
