@@ -17,8 +17,10 @@ WINDOW, PLAIN_WORDS = 5, 2
 LEAST_SHARE = 0.8
 #: Windows in a row that are enough whatever their share; together they span 13 words or more.
 LONG_RUN = 9
-#: Rows up to which the smaller side of a join is sent to all executors.
+#: Rows of ids or hashes up to which the smaller side of a join is sent to all executors.
 BROADCAST_ROWS = 500_000
+#: The same for the windows of questions, whose words take about 200 bytes a row.
+BROADCAST_WINDOWS = 100_000
 
 UNITS = (
     "mm cm m km inches inch feet foot ft yards yard miles mile mg g kg grams gram pounds pound lbs lb "
@@ -66,6 +68,19 @@ def _sized(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
 
 
+def _with_questions(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows of documents joined to the checkpointed windows of questions that have their hash.
+
+    The words of many questions do not fit into the memory of one process. Then only the hashes
+    are sent out, and the few windows that have one of them are moved to where the words are.
+    """
+    if items.count() <= BROADCAST_WINDOWS:
+        return windows.join(_sized(items), "hash")
+    asked = items.select("hash").distinct().checkpoint()
+    # Shuffled words are small when compressed, which alone would get them sent out after all.
+    return windows.join(_sized(asked), "hash", "left_semi").join(items.hint("merge"), "hash")
+
+
 def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents hold which benchmark questions.
 
@@ -89,7 +104,7 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     # The words that fill the slots come along with each match, so that texts are read once and
     # the matches, whose number grows with the documents, stay where they are grouped.
-    met = _windows(texts, "doc_at", "doc_words").join(_sized(items), "hash")
+    met = _with_questions(_windows(texts, "doc_at", "doc_words"), items)
     by_document = (
         met.groupBy("doc_id", "item_id")
         .agg(F.collect_set(F.struct("doc_at", "item_at", "place", "item_words", "doc_words")).alias("met"), F.countDistinct("item_at").alias("n"))
