@@ -291,3 +291,12 @@ def test_words_of_many_questions_are_not_sent_to_all_executors(spark, monkeypatc
     monkeypatch.setattr(decontamination, "_sized", lambda side: sent.append(side.columns) or side)
     assert sorted(decontamination.find_questions(documents, benchmark).collect()) == expected
     assert sent == [["hash"], ["item_id", "n_windows"]]
+
+
+def test_token_sizes_are_those_of_the_parsed_definition():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, "é".encode(): 257, b"abab": 258}
+    tokenizer = Tokenizer.from_str(subwords.definition_from_ranks(ranks))
+    tokenizer.add_special_tokens(["abab", "<end>"])
+    sizes = subwords.token_sizes(tokenizer)
+    assert sizes.tolist() == [len(t) for t in subwords.token_bytes(tokenizer.to_str())]
+    assert sizes[256:259].tolist() == [2, 2, 4]

@@ -14,6 +14,7 @@ import os
 import sys
 from collections.abc import Iterator
 from types import ModuleType
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ import pyarrow.compute as pc
 
 from vectorlab.llm.rolling import texts
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: How the rank files' vocabulary cuts text before byte pairs are merged.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,6 +101,20 @@ def token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The number of bytes of each id, as ``token_bytes`` has them, but read from the tokenizer.
+
+    Workers keep an encoder each, and the parsed definition would take more memory than the vocabulary.
+    """
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    special = {number: x.content for number, x in tokenizer.get_added_tokens_decoder().items()}
+    sizes = np.zeros(max([*vocabulary.values(), *special]) + 1, np.int64)
+    for token, number in vocabulary.items():
+        # Each character of other tokens stands for a byte.
+        sizes[number] = len(special[number].encode()) if number in special else len(token)
+    return sizes
+
+
 # What a byte says about its character: surely no white space, and surely a letter or digit.
 # Some characters of two or three bytes are white space, so their first bytes leave it open.
 _SOLID = np.array([b > 0x20 and b not in (0x7F, 0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
@@ -140,7 +158,7 @@ class WordEncoder:
         # The known words, how many ids each has, all their ids, and which were met lately.
         self.known = pa.array([], pa.large_binary())
         self.counts, self.ids, self.met = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
-        self.sizes = np.array([len(t) for t in token_bytes(definition)])
+        self.sizes = token_sizes(self.tokenizer)
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a string column, for some texts at a time: all ids, and how many each text has.
