@@ -47,6 +47,11 @@ def test_parsing_runs_once_per_line(spark, sf001):
     assert plan.count("transform(split(") == 1
 
 
+def test_dataset_profiles_parse_every_line_once(spark, sf001):
+    plan = plan_of(ingest.profile_datasets(spark, sf001))
+    assert plan.count("transform(split(") == 1
+
+
 def test_cost_is_one_aggregate_over_unshuffled_points(spark, sf001):
     plan = plan_of(clustering.clustering_cost(spark, sf001))
     assert "ArrowEvalPython" not in plan

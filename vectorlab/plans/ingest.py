profile_datasets: parse the point lines once

Symptom: profile_datasets read and parsed every point line three times, for the dataset names, the status counts and the most frequent length.
Evidence: On a million lines it read 5,030,670 rows in a plan with 10 exchanges, and its tasks ran for 696 seconds per GB (635 of them JVM CPU).
Fix: Lines are counted once per dataset, status and length, and the whole profile is made of these few counts.
Effect: at 1 GB of input CPU 479 -> 231 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.96 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1892 -> 767 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 5.41 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 406 -> 231 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlab.functions.parsing import STATUS_BLANK, STATUS_INVALID, STATUS_NULL, STATUS_OK
@@ -185,54 +185,48 @@ def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dataset: parse-status counts and actual lengths against the declared dimension."""
+    """Per dataset: parse-status counts and actual lengths against the declared dimension.
+
+    The lines are parsed once and counted per dataset, status and length; the profile is made of
+    these few counts. Lines without a dataset name count for no dataset.
+    """
     parsed = src.with_parsed(
         src.distinct_lines(
             read_table(spark, tables_dir, "point_lines").select("dataset", "file_path", "line_no", "line")
         )
     )
-    status = F.col("status")
-    dim = F.when(status == F.lit(STATUS_OK), F.size("features"))
-    counts = parsed.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(status == F.lit(STATUS_OK)).alias("n_ok"),
-        F.count_if(status == F.lit(STATUS_BLANK)).alias("n_blank"),
-        F.count_if(status.isin(STATUS_INVALID, STATUS_NULL)).alias("n_invalid"),
-        F.min(dim).alias("min_dim"),
-        F.max(dim).alias("max_dim"),
-    )
-    # The most frequent length: count per (dataset, length), then keep the top one.
-    lengths = (
-        parsed.filter(status == F.lit(STATUS_OK))
-        .groupBy("dataset", F.size("features").alias("dim"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = Window.partitionBy("dataset").orderBy(F.desc("n"), F.asc("dim"))
-    modes = lengths.withColumn("_r", F.row_number().over(top)).filter("_r = 1").select(
-        "dataset", F.col("dim").alias("mode_dim")
-    )
+    status, dim, n = F.col("status"), F.col("dim"), F.col("n")
+    length = F.when((status == F.lit(STATUS_OK)) & F.col("dataset").isNotNull(), F.size("features"))
+    counts = parsed.groupBy("dataset", "status", length.alias("dim")).agg(F.count("dataset").alias("n"))
     configs = read_table(spark, tables_dir, "vector_datasets").select("dataset", "declared_dim")
-    names = counts.select("dataset").union(configs.select("dataset")).distinct()
+    # Every configured dataset adds a count of zero, so that those without lines are listed too.
+    configured = configs.select("dataset", F.lit(STATUS_OK), F.lit(None).cast("int"), F.lit(0).cast("bigint"))
+    lines_with = lambda *which: F.sum(F.when(status.isin(*which), n).otherwise(F.lit(0)))
+    profiles = counts.union(configured).groupBy("dataset").agg(
+        F.sum("n").alias("n_lines"),
+        lines_with(STATUS_OK).alias("n_ok"),
+        lines_with(STATUS_BLANK).alias("n_blank"),
+        lines_with(STATUS_INVALID, STATUS_NULL).alias("n_invalid"),
+        F.min("dim").alias("min_dim"),
+        F.max("dim").alias("max_dim"),
+        # The most frequent length, ties to the smaller.
+        F.max_by("dim", F.when(dim.isNotNull(), F.struct(n, -dim))).alias("mode_dim"),
+    )
     declared = F.col("declared_dim")
-    return (
-        names.join(counts, "dataset", "left")
-        .join(modes, "dataset", "left")
-        .join(configs, "dataset", "left")
-        .select(
-            "dataset",
-            F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-            F.coalesce("n_ok", F.lit(0)).cast("bigint").alias("n_ok"),
-            F.coalesce("n_blank", F.lit(0)).cast("bigint").alias("n_blank"),
-            F.coalesce("n_invalid", F.lit(0)).cast("bigint").alias("n_invalid"),
-            F.col("min_dim").cast("int").alias("min_dim"),
-            F.col("max_dim").cast("int").alias("max_dim"),
-            F.col("mode_dim").cast("int").alias("mode_dim"),
-            declared.cast("int").alias("declared_dim"),
-            F.when(
-                declared.isNotNull() & F.col("mode_dim").isNotNull(),
-                (declared == F.col("min_dim")) & (declared == F.col("max_dim")),
-            ).alias("matches_declared"),
-        )
+    return profiles.join(configs, "dataset", "left").select(
+        "dataset",
+        "n_lines",
+        "n_ok",
+        "n_blank",
+        "n_invalid",
+        "min_dim",
+        "max_dim",
+        "mode_dim",
+        declared.cast("int").alias("declared_dim"),
+        F.when(
+            declared.isNotNull() & F.col("mode_dim").isNotNull(),
+            (declared == F.col("min_dim")) & (declared == F.col("max_dim")),
+        ).alias("matches_declared"),
     )
 
 
