@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from vectorlab.session import list_dir, path_exists, remove_own
 
 LINE_KEY = ["file_path", "line_no"]
+#: The columns by which written rows are found again.
+WRITTEN_KEYS = "file_path string, line_no bigint, file_date string, batch_id int"
 
 
 def file_date(col: str = "file_path"):
@@ -33,6 +35,11 @@ def file_date(col: str = "file_path"):
     return F.when(found == F.lit(""), F.lit("none")).otherwise(found)
 
 
+def file_dates(dated: DataFrame) -> list[str]:
+    """The distinct values of ``file_date``."""
+    return [r["file_date"] for r in dated.select("file_date").distinct().collect()]
+
+
 def run_to_completion(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -66,17 +73,22 @@ class OncePerKeySink:
             n.startswith("file_date=") for n in list_dir(self.spark, self.path)
         )
 
-    def fresh(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``rows`` without keys that an earlier batch already wrote."""
-        dated = rows.withColumn("file_date", file_date())
+    def fresh(self, rows: DataFrame, batch_id: int, dates: Sequence[str] | None = None) -> DataFrame:
+        """``rows`` without keys that an earlier batch already wrote.
+
+        Rows that have their ``file_date`` already come with the ``dates`` that occur in them, so that
+        they are not read again to find these.
+        """
+        dated = rows.withColumn("file_date", file_date()) if dates is None else rows
         if not self._exists():
             return dated
-        dates = [r["file_date"] for r in dated.select("file_date").distinct().collect()]
+        dates = file_dates(dated) if dates is None else dates
         if not dates:
             return dated
         earlier = (
-            self.spark.read.parquet(self.path)
-            .filter(F.col("file_date").cast("string").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
+            self.spark.read.schema(WRITTEN_KEYS)
+            .parquet(self.path)
+            .filter(F.col("file_date").isin(dates) & (F.col("batch_id") < F.lit(batch_id)))
             .select(*LINE_KEY)
         )
         return dated.join(earlier, LINE_KEY, "left_anti")

@@ -21,7 +21,14 @@ from vectorlab.functions.vectors import nearest_center
 from vectorlab.operators.clustering import coordinate_sums
 from vectorlab.operators.kernels import cluster_statistics
 from vectorlab.sources.lines import with_parsed
-from vectorlab.streaming.common import LINE_KEY, OncePerKeySink, SnapshotTable, run_to_completion
+from vectorlab.streaming.common import (
+    LINE_KEY,
+    OncePerKeySink,
+    SnapshotTable,
+    file_date,
+    file_dates,
+    run_to_completion,
+)
 
 POINT_LINE_SCHEMA = T.StructType(
     [
@@ -72,14 +79,19 @@ def incremental_point_ingest(
     quarantine = OncePerKeySink(spark, quarantine_path, QUARANTINE_COLUMNS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = _parse_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Only lines that may go to quarantine keep their text.
+        text = F.when(F.col("status") != F.lit(STATUS_OK), F.col("line"))
+        parsed = _parse_batch(batch).withColumns({"line": text, "file_date": file_date()})
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Found once for both tables; nothing was written before the first batch.
+            dates = file_dates(parsed) if batch_id else []
             good = parsed.filter(F.col("status") == F.lit(STATUS_OK)).withColumn(
                 "dim", F.size("features")
             )
-            points.write(points.fresh(good, batch_id), batch_id)
+            points.write(points.fresh(good, batch_id, dates), batch_id)
             bad = parsed.withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
-            quarantine.write(quarantine.fresh(bad, batch_id), batch_id)
+            quarantine.write(quarantine.fresh(bad, batch_id, dates), batch_id)
         finally:
             parsed.unpersist()
 
