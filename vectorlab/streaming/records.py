@@ -38,7 +38,12 @@ def streaming_last_match(
 
     def process(changed: DataFrame, batch_id: int) -> None:
         prev = snapshots.before(batch_id)
-        merged = changed if prev is None else prev.join(changed, GROUP_KEY, "left_anti").unionByName(changed)
+        merged = changed
+        if prev is not None:
+            # One join reads the changed groups once; reading them again would run the aggregation again.
+            # A changed group's latest match is never older than the one before.
+            both = prev.withColumnRenamed("last", "before").join(changed, GROUP_KEY, "full_outer")
+            merged = both.select(*GROUP_KEY, F.coalesce("last", "before").alias("last"))
         snapshots.write(merged, batch_id)
 
     query = latest.writeStream.outputMode("update").foreachBatch(process).option(
